@@ -77,6 +77,12 @@ def read_latest(
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_all(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A table to which every finished run added a part, such as a stream's batches."""
+    parts = (f"{folder}/{name}" for folder in finished_runs(spark, output_dir))
+    return spark.read.parquet(*(part for part in parts if files.exists(spark, part)))
+
+
 class Run:
     """The output folder of one run. Leaving the ``with`` block without an error publishes it."""
 
