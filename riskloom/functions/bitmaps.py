@@ -48,4 +48,5 @@ def _interpolation(n_source: int, n_target: int) -> np.ndarray:
 def resize(pixels: np.ndarray, side: int) -> np.ndarray:
     """Stretch an image to ``side`` by ``side`` with the outer edges aligned. Values stay 0-255."""
     _, height, width = pixels.shape
-    return _interpolation(height, side) @ pixels.astype(np.float32, order="C") @ _interpolation(width, side).T
+    values = pixels.astype(np.float32, order="C")
+    return _interpolation(height, side) @ values @ _interpolation(width, side).T

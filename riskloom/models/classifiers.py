@@ -44,7 +44,7 @@ class Logistic:
         return []
 
     def log_odds(self) -> Column:
-        terms = (f"double('{weight}') * features[{i}]" for i, weight in enumerate(self.coefficients))
+        terms = (f"double('{w}') * features[{i}]" for i, w in enumerate(self.coefficients))
         return F.expr(" + ".join([f"double('{self.intercept}')", *terms]))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:

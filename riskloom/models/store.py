@@ -121,7 +121,8 @@ class ModelFolder:
         unsaved = [uid for uid in forests if not files.exists(self.spark, self.forest_path(uid))]
         in_parallel(self.spark, lambda uid: forests[uid].save(self.forest_path(uid)), unsaved)
         for name, document in documents.items():
-            files.write_json(self.spark, f"{self.path}/{name}{_MODEL_SUFFIX}", document, indent=None)
+            path = f"{self.path}/{name}{_MODEL_SUFFIX}"
+            files.write_json(self.spark, path, document, indent=None)
 
     def saved_names(self) -> list[str]:
         names = files.list_names(self.spark, self.path)
@@ -175,7 +176,13 @@ def load_coefficient_table(spark: SparkSession, path: str) -> RiskModel:
 
 
 def load_model(spark: SparkSession, path: str, threshold: float | None = None) -> RiskModel:
-    """The model at a path: a training job's output, one of its runs, or a coefficient table."""
-    folder = ModelFolder(spark, latest_run(spark, path) or path)
+    """The model at a path: a coefficient table, a training job's output or one of its runs.
+
+    A path that holds the outputs of several training jobs is searched in the order of preference.
+    """
+    outputs = [path, *(f"{path}/{name}" for name in FOLDER_PREFERENCE)]
+    runs = (latest_run(spark, output) for output in outputs)
+    found = path if files.is_file(spark, path) else next(filter(None, runs), path)
+    folder = ModelFolder(spark, found)
     model = folder.load_best() if folder.saved_names() else load_coefficient_table(spark, path)
     return model if threshold is None else replace(model, threshold=threshold)

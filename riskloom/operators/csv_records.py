@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import strict_number
-from riskloom.operators.layout import join_lookup, spread, where_computed
+from riskloom.operators.layout import explode_computed, join_lookup, spread
 
 # Each type can hold all values of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
@@ -91,13 +91,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """
     header_rows = headers(lines)
     layouts = header_rows.select("file_path", F.size("column_names").alias("n_columns"))
-    complete = where_computed(_data_lines(lines, layouts, "inner"), F.expr("size(fields) = n_columns"))
+    if_complete = F.expr("if(size(fields) = n_columns, fields, NULL)")
+    complete = _data_lines(lines, layouts, "inner").withColumn("fields", if_complete)
     value = F.col("value")
     width = F.when(value == "", None)
     for rank, data_type in enumerate(WIDENING_TYPES[:-1]):
         width = width.when(strict_number(value, data_type).isNotNull(), rank)
     observed = (
-        complete.selectExpr("file_path", "posexplode(fields) AS (place, field)")
+        explode_computed(complete, "fields", "place", "field")
         .withColumn("value", F.trim("field"))
         .groupBy("file_path", "place")
         .agg(

@@ -16,6 +16,9 @@ from riskloom.functions.text import plain_number
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The characters that a JSON number, boolean, list or object can start with.
+_NON_STRING_STARTS = "-0123456789tf[{"
+
 
 class Kind(Enum):
     NUMBER = "a JSON number, as a double"
@@ -24,53 +27,64 @@ class Kind(Enum):
     OBJECT = "a JSON object, as JSON text"
 
 
-def _enveloped(text: Column | str, layout: str) -> Column:
-    """Parse a text as the ``body`` of an envelope, whose last field says that it was read whole.
+def _with_envelope(rows: DataFrame, text: str, layout: str) -> DataFrame:
+    """Parse a text as the ``body`` of an ``_envelope``, whose last field says it was read whole.
 
     On its own, ``from_json`` ignores whatever follows the first value, and it takes an object for
     a list of one.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"read_whole":true}'))
-    return F.from_json(envelope, f"body {layout}, read_whole boolean", _STRICT)
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
+    parsed = F.from_json(wrapped, f"body {layout}, whole boolean", _STRICT)
+    return rows.withColumn("_envelope", parsed)
 
 
-def with_parsed(rows: DataFrame, text: Column | str, layout: str, name: str) -> DataFrame:
-    """Add a text parsed under a declared layout; null if it is broken or of another shape."""
-    return (
-        rows.withColumn("_envelope", _enveloped(text, layout))
-        .withColumn(name, F.expr("if(_envelope.read_whole, _envelope.body, NULL)"))
-        .drop("_envelope")
-    )
+def _from_body(path: str = "") -> Column:
+    return F.expr(f"if(_envelope.whole, _envelope.body{path}, NULL)")
+
 
+def with_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the elements of a JSON list as variants; null if the text is anything else."""
+    parsed = _with_envelope(rows, text, "array<variant>")
+    return parsed.withColumn(name, _from_body()).drop("_envelope")
 
-def _typed(value: Column, kind: Kind) -> Column:
+
+def _field(text: str, name: str, kind: Kind) -> Column:
+    """Read as a string, a value of any type comes out as its JSON text: 3 looks just like "3".
+
+    Its first character nearly always settles the matter. Only the doubtful cases are parsed again
+    as a variant, whose type is exact but several times as costly to inspect.
+    """
+    value = _from_body(f".`{name}`")
     if kind is Kind.NUMBER:
         return value
-    json_type = F.schema_of_variant(value)
+    exact = F.from_json(text, f"`{name}` variant", _STRICT)[name]
+    json_type = F.schema_of_variant(exact)
     if kind is Kind.OBJECT:
-        return F.when(json_type.startswith("OBJECT"), value.cast("string"))
-    text = F.when(json_type == "STRING", value.cast("string"))
+        return F.when(value.startswith("{") & json_type.startswith("OBJECT"), value)
+    is_plain = value.isNull() | ~F.ascii(value).isin(*map(ord, _NON_STRING_STARTS))
     if kind is Kind.TEXT:
-        return text
+        return F.when(is_plain | (json_type == "STRING"), value)
     is_number = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return text.when(is_number, plain_number(value.try_cast("double")))
+    as_number = plain_number(value.try_cast("double"))
+    doubtful = F.when(json_type == "STRING", value).when(is_number, as_number)
+    return F.when(is_plain | (F.octet_length(value) == 1), value).otherwise(doubtful)
 
 
 def with_fields(
-    rows: DataFrame, text: Column | str, fields: Mapping[str, Kind], flag: str | None = None
+    rows: DataFrame, text: str, fields: Mapping[str, Kind], flag: str | None = None
 ) -> DataFrame:
-    """Add one column per declared field, parsing each text once and skipping all other keys.
+    """Add one column per declared field of the column ``text``, skipping all other keys.
 
     ``flag`` names an optional column that tells whether the text is a JSON object.
     """
     if not fields:
         return rows
     members = (
-        f"`{name}`: {'double' if kind is Kind.NUMBER else 'variant'}"
+        f"`{name}`: {'double' if kind is Kind.NUMBER else 'string'}"
         for name, kind in fields.items()
     )
-    columns = {name: _typed(F.col(f"_document.`{name}`"), kind) for name, kind in fields.items()}
+    columns = {name: _field(text, name, kind) for name, kind in fields.items()}
     if flag:
-        columns[flag] = F.col("_document").isNotNull()
-    parsed = with_parsed(rows, text, f"struct<{', '.join(members)}>", "_document")
-    return parsed.withColumns(columns).drop("_document")
+        columns[flag] = _from_body().isNotNull()
+    parsed = _with_envelope(rows, text, f"struct<{', '.join(members)}>")
+    return parsed.withColumns(columns).drop("_envelope")

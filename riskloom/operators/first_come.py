@@ -55,7 +55,8 @@ def granted_claims(
 
 def _earliest_for_all_fields(claims: DataFrame, fields: Sequence[str]) -> DataFrame:
     wishes = claims.select(
-        F.struct(*claims.columns).alias("claim"), F.posexplode(F.array(*fields)).alias("field", "value")
+        F.struct(*claims.columns).alias("claim"),
+        F.posexplode(F.array(*fields)).alias("field", "value"),
     )
     earliest = wishes.groupBy("field", "value").agg(F.min("claim").alias("claim"))
     return earliest.groupBy("claim").count().where(F.col("count") == len(fields)).select("claim.*")

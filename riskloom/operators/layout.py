@@ -20,16 +20,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer for an input too small to fill them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    useful = max(cores, estimated_bytes(rows) // MIN_BYTES_PER_TASK)
+    return min(useful, _settings(rows).numShufflePartitions())
 
 
 def spread(rows: DataFrame, *keys: str, bytes_per_task: int = MIN_BYTES_PER_TASK) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work.
 
     A table below one Parquet row group is scanned by a single task. Larger tables already come in
-    many splits and are returned as they are, without a shuffle.
+    many splits and are returned as they are, without a shuffle. ``keys`` must identify a row.
     """
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
@@ -45,6 +51,16 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
 
 
+def explode_computed(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
+    """Replace an array that was costly to compute by one row per element, with its position.
+
+    Before a plain ``explode`` Catalyst adds a filter on the array's size, which is pushed down and
+    computes the array twice more. It doesn't before an outer one.
+    """
+    exploded = rows.select("*", F.posexplode_outer(array).alias(position, element))
+    return exploded.where(F.col(position).isNotNull()).drop(array)
+
+
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -63,7 +79,7 @@ def join_lookup(
     ``keys_like`` names a cheaper frame with much the same keys to take the sample from.
     """
     keys = list(keys)
-    if _fits_broadcast(table):
+    if estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold():
         return rows.join(table, keys, how)
 
     fingerprint = F.xxhash64(*keys)
@@ -74,7 +90,7 @@ def join_lookup(
     if not hot_keys:
         return rows.join(table, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _settings(rows).numShufflePartitions()
     salts = F.when(fingerprint.isin(hot_keys), 2 * partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.documents import Kind, with_fields, with_parsed
+from riskloom.operators.documents import Kind, with_elements, with_fields
 from riskloom.operators.layout import spread
 
 DEFAULT_THRESHOLD = 0.5
@@ -36,14 +36,14 @@ def metrics_entries(folders: DataFrame) -> DataFrame:
     A folder without elements keeps one row of nulls. ``unreadable`` is true if it has a metrics
     file that isn't a JSON list. An element only counts as an entry if it has a ``model_name``.
     """
-    listed = with_parsed(spread(folders, "run_id"), "metrics_json", "array<variant>", "elements")
+    listed = with_elements(spread(folders, "run_id", "folder_name"), "metrics_json", "elements")
     elements = listed.select(
         *(name for name in folders.columns if name != "metrics_json"),
         F.expr("metrics_json IS NOT NULL AND elements IS NULL AS unreadable"),
         F.posexplode_outer("elements").alias("list_pos", "element"),
     )
-    entries = with_fields(elements, F.to_json("element"), _ENTRY_FIELDS)
-    return entries.withColumn("list_pos", F.col("list_pos") + 1).drop("element")
+    texts = elements.withColumns({"list_pos": F.col("list_pos") + 1, "entry": F.to_json("element")})
+    return with_fields(texts, "entry", _ENTRY_FIELDS).drop("element", "entry")
 
 
 def _load_order(model_name: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import first_largest
 from riskloom.functions.numbers import ratio
+from riskloom.operators.layout import explode_computed
 
 CLASS_RATES = ("precision_score", "recall_score", "f1")
 
@@ -116,6 +117,5 @@ def classification_report(matrix: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def one_vs_rest_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """A binary problem per ``class_index``: its probability as ``score``, against all others."""
-    return rows.selectExpr(
-        *by, "true_class", "posexplode(probabilities) AS (class_index, score)"
-    ).selectExpr(*by, "class_index", "score", "true_class <=> class_index AS positive")
+    per_class = explode_computed(rows, "probabilities", "class_index", "score")
+    return per_class.selectExpr(*by, "class_index", "score", "true_class = class_index AS positive")

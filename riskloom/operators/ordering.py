@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.layout import shuffle_width
 from riskloom.operators.small import count_by, small_frame
 from riskloom.session import cut_lineage
 
@@ -25,9 +26,12 @@ _POSITION_BITS = 33
 def range_slices(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Tag rows with the number of their slice, which never decreases along ``by`` and ``order``.
 
+    Each slice is a partition of its own, so windows and groupings within slices shuffle no further.
     Spark samples the slice bounds afresh for each use, so use the result once or checkpoint it.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    n_slices = shuffle_width(rows)
+    in_ranges = rows.repartitionByRange(n_slices, *by, *order)
+    return in_ranges.withColumn(SLICE, F.spark_partition_id()).repartitionById(n_slices, SLICE)
 
 
 def running_totals(

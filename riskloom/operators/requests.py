@@ -39,9 +39,9 @@ def parse_payloads(requests: DataFrame, feature_names: Sequence[str] = ()) -> Da
 
 
 def distinct_requests(requests: DataFrame, feature_names: Sequence[str] = ()) -> DataFrame:
-    """Parse, then drop copies: the shuffle carries typed values instead of JSON text."""
-    payloads = spread(requests.select("request_id", "payload"), "request_id")
-    return parse_payloads(payloads, feature_names).distinct()
+    """Drop copies first, which happens before the shuffle, so that each request is parsed once."""
+    payloads = requests.select("request_id", "payload").distinct()
+    return parse_payloads(spread(payloads, "request_id"), feature_names)
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 
 def answer_or_error(verdict: Column, response: Column) -> list[Column]:
-    """``verdict`` and ``response`` for a usable request; ``error`` and the payload for any other."""
+    """``verdict`` and ``response`` for a usable request; ``error`` and payload for any other."""
     is_usable = F.col("status") == OK
     return [
         F.when(is_usable, verdict).alias("verdict"),

@@ -1,8 +1,9 @@
 """Exact ROC curves, AUCs and thresholds for score tables of any size.
 
-All functions take rows of ``score`` and ``positive`` (a boolean) and work per group of ``by``, which
-must name at least one column. Ties are counted together before anything is ordered, and the order
-is spread over range slices, so neither one large model nor one common score lands in a single task.
+All functions take rows of ``score`` and ``positive`` (a boolean) and work per group of ``by``,
+which must name at least one column. Ties are counted together before anything is ordered, and the
+order is spread over range slices, so neither one large model nor one common score lands in a single
+task.
 """
 
 from __future__ import annotations

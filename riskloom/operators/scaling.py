@@ -39,7 +39,10 @@ class Scaler:
     ) -> Scaler:
         """``sample`` chooses the deviation with divisor n-1 instead of n."""
         found = [moments.get(name, _NO_VALUES) for name in names]
-        deviations = [m.sample_deviation or 0.0 if sample else m.population_deviation for m in found]
+        deviations = [
+            (column.sample_deviation or 0.0) if sample else column.population_deviation
+            for column in found
+        ]
         return cls(list(names), [m.mean for m in found], deviations, mute_constants)
 
     @classmethod

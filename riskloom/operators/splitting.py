@@ -1,8 +1,9 @@
 """Samples, hold-out sets and folds of exact size that depend only on keys, labels and a seed.
 
-A random deal orders each class by a hash of the key and cuts that order into blocks. Only the hashes
-at the cuts have to be known, and a few counting passes over key and label find them. The rows are
-then assigned by a comparison, so they are never sorted or shuffled, however large a class is.
+A random deal orders each class by a hash of the key and cuts that order into blocks. Only the
+hashes at the cuts have to be known, and a few counting passes over key and label find them. The
+rows are then assigned by a comparison, so they are never sorted or shuffled, however large a class
+is.
 """
 
 from __future__ import annotations

@@ -1,12 +1,12 @@
 """Merging backlogs of sign-ups and role changes into the accounts table.
 
-Both jobs publish the whole table as ``app_users``. They start from the one last published in
+The merges publish the whole table as ``app_users``. They start from the one last published in
 ``output_dir``, or else from the stored one, so they can take turns on the same folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import derived_uuid
@@ -17,7 +17,7 @@ from riskloom.session import cut_lineage
 from riskloom.sources.runs import Run, latest_run, read_latest
 from riskloom.sources.tables import read_table
 
-__all__ = ["register_accounts", "apply_role_changes"]
+__all__ = ["validate_sign_ups", "register_accounts", "apply_role_changes"]
 
 UNIQUE_FIELDS = ("username", "email")
 CALL_ORDER = ("called_at", "call_id")
@@ -35,7 +35,25 @@ def _current_accounts(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def _distinct_calls(spark: SparkSession, tables_dir: str, kind: str, *fields: str) -> DataFrame:
     calls = read_table(spark, tables_dir, "account_calls").where(F.col("call_kind") == kind)
-    return cut_lineage(calls.select(*CALL_ORDER, *fields).distinct())
+    return calls.select(*CALL_ORDER, *fields).distinct()
+
+
+def validate_sign_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sign-ups that the registration page would have turned back, with a message per field."""
+
+    def is_blank(name: str) -> Column:
+        return ~F.coalesce(name, F.lit("")).rlike(r"\S")
+
+    is_address = F.col("email").rlike(r"\S@\S+\.\S")
+    messages = _distinct_calls(spark, tables_dir, "register", *UNIQUE_FIELDS).withColumns(
+        {
+            "username": F.when(is_blank("username"), "Username is required"),
+            "email": F.when(is_blank("email"), "Email is required").when(
+                ~is_address, "Email is invalid"
+            ),
+        }
+    )
+    return messages.unpivot("call_id", list(UNIQUE_FIELDS), "field_name", "message").dropna()
 
 
 def register_accounts(
@@ -47,7 +65,7 @@ def register_accounts(
     applies. Accepted calls become accounts; on a rerun they find themselves there and add nothing.
     """
     accounts = _current_accounts(spark, tables_dir, output_dir)
-    calls = _distinct_calls(spark, tables_dir, "register", *UNIQUE_FIELDS)
+    calls = cut_lineage(_distinct_calls(spark, tables_dir, "register", *UNIQUE_FIELDS))
     is_complete = F.expr("coalesce(username != '' AND email != '', false)")
     is_too_long = (F.length("username") > MAX_USERNAME) | (F.length("email") > MAX_EMAIL)
     unclaimed = cut_lineage(without_taken(calls.where(is_complete), accounts, UNIQUE_FIELDS))
@@ -77,7 +95,8 @@ def _ahead_of(calls: DataFrame, accepted: DataFrame) -> DataFrame:
     for name in UNIQUE_FIELDS:
         taken = accepted.select(name, turn.alias("taken_at"))
         ahead = join_lookup(ahead, taken, [name], "left", keys_like=calls)
-        ahead = ahead.where(F.col("taken_at").isNull() | (turn < F.col("taken_at"))).drop("taken_at")
+        is_in_time = F.col("taken_at").isNull() | (turn < F.col("taken_at"))
+        ahead = ahead.where(is_in_time).drop("taken_at")
     return ahead
 
 
@@ -89,7 +108,7 @@ def apply_role_changes(
     Calls for unknown users or with overlong roles change nothing and go to ``refused_changes``.
     """
     accounts = _current_accounts(spark, tables_dir, output_dir)
-    calls = _distinct_calls(spark, tables_dir, "set_role", "user_id", "new_role")
+    calls = cut_lineage(_distinct_calls(spark, tables_dir, "set_role", "user_id", "new_role"))
     is_overlong = F.coalesce(F.length("new_role") > MAX_ROLE, F.lit(False))
     latest = F.max_by("new_role", F.struct(*CALL_ORDER)).alias("new_role")
     changes = calls.where(~is_overlong).groupBy("user_id").agg(latest, F.count("*").alias("n"))

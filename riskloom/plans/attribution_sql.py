@@ -16,7 +16,8 @@ FROM (
     SELECT id, list(contribution ORDER BY feature_pos, feature_name) AS contributions,
         sum(slope * (x - scaler_mean)) + coalesce(
             (SELECT coefficient FROM served_model WHERE feature_name = 'intercept'), 0) AS log_odds,
-        first(feature_name ORDER BY abs(contribution) DESC, feature_pos, feature_name) AS top_feature
+        first(feature_name ORDER BY abs(contribution) DESC, feature_pos, feature_name)
+            AS top_feature
     FROM {_TERMS} GROUP BY id)"""
 
 LINEAR_FEATURE_RANKING = f"""

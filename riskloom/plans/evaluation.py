@@ -14,6 +14,7 @@ from riskloom.operators import binary_metrics, calibration, roc
 from riskloom.operators.ordering import is_first
 from riskloom.operators.small import hold, small_frame
 from riskloom.schemas import LABEL
+from riskloom.session import cut_lineage
 from riskloom.sources.runs import Run
 from riskloom.sources.tables import read_table
 
@@ -26,6 +27,7 @@ __all__ = [
     "cross_validated_auc",
     "probability_band_outcomes",
     "soft_vote",
+    "evaluate_soft_vote",
     "isotonic_calibration",
     "sigmoid_calibration",
 ]
@@ -138,6 +140,13 @@ def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def evaluate_soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ensemble measured like its members: confusion counts, rates and exact AUC."""
+    votes = soft_vote(spark, tables_dir).where(F.col(LABEL).isin(0, 1))
+    scores = votes.selectExpr("'ensemble' model_name", "probability score", f"{LABEL} = 1 positive")
+    return binary_metrics.evaluate(cut_lineage(scores), BY_MODEL)
+
+
 def isotonic_calibration(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

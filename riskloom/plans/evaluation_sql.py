@@ -69,3 +69,14 @@ SELECT patient_id, count(*)::INT AS n_models, avg(probability) AS probability,
     (avg(votes.probability) > 0.5)::INT AS prediction, max(cardio) AS cardio
 FROM (SELECT DISTINCT * FROM holdout_scores WHERE isfinite(probability)) votes
 GROUP BY patient_id"""
+
+_VOTES = """(
+SELECT 'ensemble' AS model_name, list_avg(list_sort(list(probability))) AS score,
+    max(cardio) = 1 AS positive
+FROM (SELECT DISTINCT * FROM holdout_scores WHERE isfinite(probability))
+GROUP BY patient_id HAVING max(cardio) IN (0, 1))"""
+
+ENSEMBLE_METRICS = f"""
+SELECT model_name, tp, fp, fn, tn, {BINARY_RATES}, auc
+FROM (SELECT model_name, {_confusion("score > 0.5")} FROM {_VOTES} GROUP BY model_name)
+JOIN {auc_by("model_name", _VOTES)} USING (model_name)"""

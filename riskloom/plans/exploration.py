@@ -23,6 +23,7 @@ __all__ = [
     "explore_patients",
     "sample_patients",
     "describe_patients_approx",
+    "profile_text_columns",
     "feature_histograms",
     "scaled_feature_histograms",
     "feature_density_curves",
@@ -84,7 +85,8 @@ def _column_summary(
         missing_pct = 100 * n_missing / n_rows if n_rows else None
         line = [name, data_type, n_rows, n_rows - n_missing, n_missing, missing_pct]
         if name in moments:
-            line += [moments[name].mean, moments[name].sample_deviation, *percentiles[name].at[::25]]
+            extremes_and_quartiles = percentiles[name].at[::25]
+            line += [moments[name].mean, moments[name].sample_deviation, *extremes_and_quartiles]
         return line
 
     return small_frame(
@@ -131,6 +133,23 @@ def describe_patients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def profile_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each text column: its gaps, its number of spellings, the commonest, and their lengths."""
+    patients = read_table(spark, tables_dir, "patients")
+    columns = [name for name, data_type in patients.dtypes if data_type == "string"]
+    spellings = patients.unpivot([], columns, "column_name", "text").groupBy("column_name", "text")
+    figures = {
+        "n_missing": "sum(if(text IS NULL, count, 0))",
+        "n_distinct": "count(text)",
+        "commonest": "min_by(text, struct(text IS NULL, -count, text))",
+        "min_length": "min(length(text))",
+        "max_length": "max(length(text))",
+        "mean_length": "try_divide(sum(count * length(text)), sum(if(text IS NULL, 0, count)))",
+    }
+    per_column = spellings.count().groupBy("column_name")
+    return per_column.agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+
+
 def feature_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The non-empty bars of each numeric column's density histogram, with data-driven bins."""
     counts = cut_lineage(summaries.value_counts(_charted_patients(spark, tables_dir), CHARTED))

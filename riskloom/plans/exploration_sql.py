@@ -28,6 +28,14 @@ SELECT column_name, data_type, n_rows, n_present, n_rows - n_present AS n_missin
 FROM ({_FILLED_COUNTS}) LEFT JOIN present USING (column_name)
 GROUP BY column_name, data_type, n_rows, n_present"""
 
+TEXT_PROFILE = """
+SELECT column_name, count(*) - count(text) AS n_missing, count(DISTINCT text) AS n_distinct,
+    first(text ORDER BY n DESC, text) AS commonest, min(length(text))::INT AS min_length,
+    max(length(text))::INT AS max_length, avg(length(text)) AS mean_length
+FROM (SELECT *, count(text) OVER (PARTITION BY column_name, text) AS n FROM patients
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (bp_category, bp_category_encoded)))
+GROUP BY column_name"""
+
 HISTOGRAMS = f"""
 WITH {_CELLS},
 spread AS (
@@ -80,6 +88,6 @@ SELECT column_a, column_b, count(a) AS n,
     if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS r
 FROM (SELECT column_a, unnest(listed) AS column_b
     FROM (SELECT listed, unnest(listed) AS column_a FROM names))
-LEFT JOIN (SELECT * FROM present one(id, column_a, a) JOIN present other(id, column_b, b) USING (id))
+LEFT JOIN (SELECT * FROM present one(id, column_a, a) JOIN present two(id, column_b, b) USING (id))
     USING (column_a, column_b)
 GROUP BY column_a, column_b"""

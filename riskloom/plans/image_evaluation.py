@@ -10,6 +10,7 @@ from riskloom.operators import multiclass, roc
 from riskloom.operators.ordering import is_first
 from riskloom.operators.small import hold
 from riskloom.plans.images import write_test_evaluation
+from riskloom.session import cut_lineage
 from riskloom.sources.runs import Run
 from riskloom.sources.tables import read_table
 
@@ -46,7 +47,10 @@ def image_class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame
     outputs = read_table(spark, tables_dir, "image_logits")
     tests = outputs.where((F.col("phase") == "test") & multiclass.has_usable_logits(N_CLASSES))
     key = ["image_id", "fold", "epoch_no"]
-    chances = (F.when(p < NEGLIGIBLE, 0.0).otherwise(p) for p in elements("probabilities", N_CLASSES))
+    chances = (
+        F.when(chance < NEGLIGIBLE, 0.0).otherwise(chance)
+        for chance in elements("probabilities", N_CLASSES)
+    )
     return multiclass.with_softmax(tests.dropDuplicates(key), N_CLASSES).select(
         *key,
         "true_class",
@@ -124,7 +128,7 @@ def evaluate_image_test_set(
     best_fold = [row.fold for row in validations.orderBy(F.desc("accuracy"), "fold").take(1)]
     tests = outputs.where((F.col("phase") == "test") & F.col("fold").isin(best_fold))
     with Run(spark, output_dir) as run:
-        report = write_test_evaluation(run, _of_last_epochs(tests), N_CLASSES)
+        report = write_test_evaluation(run, cut_lineage(_of_last_epochs(tests)), N_CLASSES)
     return report.selectExpr(
         "class_label", "fold AS best_fold", "support", *multiclass.CLASS_RATES, "accuracy"
     )

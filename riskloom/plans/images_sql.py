@@ -12,6 +12,6 @@ classes AS (
     SELECT class_name, (row_number() OVER (ORDER BY class_name) - 1)::INT AS class_index
     FROM images WHERE split = 'train' GROUP BY class_name)
 SELECT file_path, split, class_name, class_index, n_bytes,
-    if(split = 'train', ntile(5) OVER (PARTITION BY split, class_name ORDER BY file_path), NULL)::INT
+    if(split = 'test', NULL, ntile(5) OVER (PARTITION BY split, class_name ORDER BY file_path))::INT
         AS fold
 FROM images LEFT JOIN classes USING (class_name)"""

@@ -18,19 +18,24 @@ from riskloom.operators.prediction_log import newest_first, of_known_users, with
 from riskloom.operators.requests import parse_payloads, usable
 from riskloom.session import cut_lineage
 from riskloom.sources import files
-from riskloom.sources.runs import Run, output_folder
+from riskloom.sources.runs import Run, output_folder, read_latest
 from riskloom.sources.tables import append_missing, read_as, read_table, table_path
 
 __all__ = [
     "append_prediction_log",
     "export_prediction_log",
     "user_prediction_history",
+    "history_of_user",
     "lookup_predictions",
     "result_pages",
     "risk_explanation_text",
     "factor_explanation_text",
+    "factor_advice_text",
 ]
 
+_YES_OR_NO = ("smoke", "alco", "active")
+_LEVELS_WITH_MESSAGE = (*RISK_LEVELS, "Very High")
+
 
 def append_prediction_log(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
@@ -56,15 +61,17 @@ def append_prediction_log(
     return (
         after.join(before, "user_id", "left")
         .fillna({"n_before": 0})
-        .selectExpr("user_id", "n_before", "n_after - n_before n_added", "n_after", "last_created_at")
+        .withColumn("n_added", F.col("n_after") - F.col("n_before"))
+        .select("user_id", "n_before", "n_added", "n_after", "last_created_at")
     )
 
 
 def _log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_model(spark, table_path(tables_dir, "served_model"))
-    requests = spread(read_table(spark, tables_dir, "score_requests"), "request_id")
-    signed_in = of_known_users(requests.distinct(), read_table(spark, tables_dir, "app_users"), requests)
-    kept_whole = signed_in.withColumn("patient_data", F.col("payload"))
+    requests = read_table(spark, tables_dir, "score_requests")
+    accounts = read_table(spark, tables_dir, "app_users")
+    signed_in = of_known_users(requests.distinct(), accounts, keys_like=requests)
+    kept_whole = spread(signed_in, "request_id").withColumn("patient_data", F.col("payload"))
     scored = model.score(usable(parse_payloads(kept_whole, model.feature_names)))
     return assessment.decide(scored, model.threshold).withColumns(
         {
@@ -97,7 +104,7 @@ def user_prediction_history(
 ) -> DataFrame:
     """Every user's predictions numbered newest first, however long the history.
 
-    Each written file is sorted by user and position, so a filter on one user skips nearly all of it.
+    The table is written sorted by user and position, so a filter on one user skips most of it.
     """
     log = with_logged_fields(read_table(spark, tables_dir, "predictions"), ["risk_level", "cardio"])
     histories = numbered(cut_lineage(log), newest_first(), "history_pos", by=["user_id"]).select(
@@ -112,6 +119,12 @@ def user_prediction_history(
         return run.write("histories", histories.sortWithinPartitions("user_id", "history_pos"))
 
 
+def history_of_user(spark: SparkSession, output_dir: str, user_id: str) -> DataFrame:
+    """One user's history in order, from the output of :func:`user_prediction_history`."""
+    histories = read_latest(spark, output_dir, "histories")
+    return histories.where(F.col("user_id") == user_id).orderBy("history_pos")
+
+
 def lookup_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer a backlog of calls for stored results by id, in any case, found or not.
 
@@ -135,7 +148,7 @@ def result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored prediction as its result page shows it, with the coded answers as words."""
     answers = {
         "gender": wording.choice_label(F.col("gender"), "Female", "Male"),
-        **{name: wording.choice_label(F.col(name), "Yes", "No") for name in ("smoke", "alco", "active")},
+        **{name: wording.choice_label(F.col(name), "Yes", "No") for name in _YES_OR_NO},
         **{name: wording.scale_label(F.col(name)) for name in ("cholesterol", "gluc")},
     }
     log = spread(read_table(spark, tables_dir, "predictions"), "prediction_id")
@@ -151,7 +164,7 @@ def result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "prediction_id",
         F.when(F.col("cardio") == 1, "Present").otherwise("Absent").alias("cardio_status"),
         percent_text(100 * F.col("probability"), 2).alias("probability_text"),
-        F.when(level.isin(*RISK_LEVELS, "Very High"), level).otherwise("Other").alias("message_key"),
+        F.when(level.isin(*_LEVELS_WITH_MESSAGE), level).otherwise("Other").alias("message_key"),
         F.when(F.col("model_type") != "", F.upper("model_type")).alias("model_label"),
         *(label.alias(name) for name, label in answers.items()),
     )
@@ -172,12 +185,22 @@ def risk_explanation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    answers = ["smoke", "alco", "active", "cholesterol", "gluc", "bp_category"]
+    return assessment.with_findings(_with_known_level(spark, tables_dir, answers))
+
+
 def factor_explanation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older, itemised reason for every stored prediction: a phrase per habit or concern."""
-    answers = ["smoke", "alco", "active", "cholesterol", "gluc", "bp_category"]
     level, found = F.col("risk_level"), F.col("findings")
-    return assessment.with_findings(_with_known_level(spark, tables_dir, answers)).select(
+    return _with_findings(spark, tables_dir).select(
         "prediction_id",
         wording.itemised_reason(level, found).alias("reason"),
         F.size(wording.itemised_phrases(level, found)).alias("n_phrases"),
     )
+
+
+def factor_advice_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older, itemised advice for every stored prediction: an action per concern."""
+    advice = wording.itemised_advice(F.col("risk_level"), F.col("findings"))
+    return _with_findings(spark, tables_dir).select("prediction_id", advice.alias("advice"))

@@ -87,7 +87,8 @@ FROM (
              if(bp = 'Normal', 'maintaining normal blood pressure', NULL),
              if(cholesterol = 1, 'having normal cholesterol levels', NULL),
              if(gluc = 1, 'having normal glucose levels', NULL)],
-            [if(bp IN ('Hypertension Stage 1', 'Hypertension Stage 2'), 'high blood pressure', NULL),
+            [if(bp IN ('Hypertension Stage 1', 'Hypertension Stage 2'),
+                 'high blood pressure', NULL),
              if(cholesterol > 1, 'elevated cholesterol levels', NULL),
              if(gluc > 1, 'high glucose levels', NULL),
              if(smoke = 1, 'smoking habits', NULL),
@@ -96,3 +97,20 @@ FROM (
             lambda phrase: phrase IS NOT NULL) AS phrases
     FROM {LOG})
 WHERE risk_level IN ('Low', 'Moderate', 'High')"""
+
+ITEMISED_ADVICE = f"""
+SELECT prediction_id, if(risk_level = 'Low',
+    'Keep up the good habits, monitor your health regularly, and enroll in health exams regularly.',
+    rtrim('Consider the following actions: ' || concat_ws(', ',
+        if(bp IN ('Hypertension Stage 1', 'Hypertension Stage 2'),
+            'monitor and manage your blood pressure', NULL),
+        if(cholesterol > 1, 'reduce cholesterol intake', NULL),
+        if(gluc > 1, 'monitor your glucose levels', NULL),
+        if(smoke = 1, 'consider quitting smoking', NULL),
+        if(alco = 1, 'limit alcohol intake', NULL),
+        if(active = 0, 'increase physical activity', NULL)))) AS advice
+FROM (
+    SELECT prediction_id, {_LEVEL} AS risk_level, {text("d", "bp_category")} AS bp,
+        {each(_STATED, ("smoke", "alco", "active", "cholesterol", "gluc"))}
+    FROM {LOG})
+WHERE risk_level IN ('Low', 'Moderate', 'High')"""

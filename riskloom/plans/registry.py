@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import display_name
+from riskloom.models.store import load_model
 from riskloom.operators.layout import where_computed
 from riskloom.operators.model_registry import METRICS, metrics_entries, served_models
 from riskloom.operators.ordering import is_first
+from riskloom.operators.small import small_frame
 from riskloom.sources.runs import Run
 from riskloom.sources.tables import read_table
 
-__all__ = ["resolve_served_model", "model_leaderboard", "model_metric_comparison"]
+__all__ = ["resolve_served_model", "model_leaderboard", "model_metric_comparison", "describe_model"]
 
 FOLDER = ["run_id", "folder_name"]
 COMPARED_MODELS = (
@@ -37,7 +39,8 @@ def resolve_served_model(
     """
     served = served_models(read_table(spark, tables_dir, "model_folders"))
     with Run(spark, output_dir) as run:
-        loadable, broken = run.write_routed("served_models", served, F.col("saved_name").isNotNull())
+        has_model = F.col("saved_name").isNotNull()
+        loadable, broken = run.write_routed("served_models", served, has_model)
         run.report(runs_without_model=broken.count())
     return loadable.union(broken)
 
@@ -50,7 +53,8 @@ def model_leaderboard(
     On a tie the later entry is marked. Files that can't be read are reported as the rejected part
     of ``leaderboard``.
     """
-    entries = where_computed(_entries(spark, tables_dir), F.expr("model_name IS NOT NULL OR unreadable"))
+    is_listed = F.expr("model_name IS NOT NULL OR unreadable")
+    entries = where_computed(_entries(spark, tables_dir), is_listed)
     is_best = is_first([F.desc("auc"), F.desc("list_pos")], FOLDER) & F.col("auc").isNotNull()
     board = entries.select(
         *FOLDER,
@@ -90,3 +94,14 @@ def model_metric_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("*", F.posexplode(F.lit(list(METRICS))).alias("place", "metric"))
         .select(*FOLDER, "metric", *(F.get(name, "place").alias(name) for name in COMPARED_MODELS))
     )
+
+
+def describe_model(spark: SparkSession, model_path: str) -> DataFrame:
+    """What scoring would load from a path: model type, threshold, features and importances."""
+    model = load_model(spark, model_path)
+    importances = model.importances
+    return small_frame(
+        spark,
+        [(model.model_type, model.threshold, x, importances.get(x)) for x in model.feature_names],
+        "model_type string, threshold double, feature_name string, importance double",
+    )

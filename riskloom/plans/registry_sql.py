@@ -16,7 +16,8 @@ SELECT run_id, folder_name, list_pos::INT AS list_pos, {text("e", "model_name")}
     {each(number("e", "@") + ' AS "@"', (*_METRICS, "optimal_threshold", "training_time"))},
     if(json_type(e, '$.best_params') = 'OBJECT', e ->> '$.best_params', NULL) AS best_params
 FROM (SELECT *, unnest(elements) AS e, generate_subscripts(elements, 1) AS list_pos
-    FROM (SELECT *, json_extract({document("metrics_json")}, '$[*]') AS elements FROM model_folders))
+    FROM (SELECT *, json_extract({document("metrics_json")}, '$[*]') AS elements
+        FROM model_folders))
 WHERE model_name IS NOT NULL)"""
 
 SERVED_MODELS = f"""

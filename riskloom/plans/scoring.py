@@ -60,7 +60,8 @@ def score_requests(
         "risk_factors_count", "risk_level", "model_probability", "probability", "prediction"
     )
     response = assessment.response(model.model_type, model.importances)
-    return _write_responses(assessment.decide(scored, model.threshold), verdict, response, output_dir)
+    decided = assessment.decide(scored, model.threshold)
+    return _write_responses(decided, verdict, response, output_dir)
 
 
 def score_requests_batch(
@@ -104,9 +105,9 @@ def align_request_features(
     names = load_model(spark, table_path(tables_dir, "served_model")).feature_names
     expected_keys = F.lit([*names, KEY, LABEL, "bp_category"])
     extra_keys = F.sort_array(F.array_except(F.json_object_keys("payload"), expected_keys))
-    requests = spread(read_table(spark, tables_dir, "score_requests"), "request_id")
-    requests = requests.select("request_id", "payload", extra_keys.alias("extra_keys"))
-    parsed = payloads.usable(payloads.parse_payloads(requests, names)).distinct()
+    requests = read_table(spark, tables_dir, "score_requests").select("request_id", "payload")
+    requests = spread(requests.distinct(), "request_id").withColumn("extra_keys", extra_keys)
+    parsed = payloads.usable(payloads.parse_payloads(requests, names))
     gaps = (F.when(payloads.stated_feature(parsed, name).isNull(), name) for name in names)
     return parsed.select(
         "request_id",
@@ -147,7 +148,8 @@ def risk_levels_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     assessed = assessment.apply_rules(read_table(spark, tables_dir, "patients")).select(
         age_band(F.col("age_years")).alias("age_band"), "risk_level", "risk_factors_count", LABEL
     )
-    cells = small_frame(spark, product(AGE_BANDS, RISK_LEVELS), "age_band string, risk_level string")
+    every_pair = product(AGE_BANDS, RISK_LEVELS)
+    cells = small_frame(spark, every_pair, "age_band string, risk_level string")
     return (
         assessed.unionByName(cells, allowMissingColumns=True)
         .groupBy("age_band", "risk_level")

@@ -46,7 +46,8 @@ _MERGED_KEYS = "prediction_id string, user_id string, created_on date"
 
 def _overall(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """All figures in one row, from one scan that is grouped only by pressure category."""
-    parsed = with_logged_fields(log, [*OUTCOME_FIELDS, "bp_category"], [*FACTOR_FIELDS, "age_years"])
+    result, patient = [*OUTCOME_FIELDS, "bp_category"], [*FACTOR_FIELDS, "age_years"]
+    parsed = with_logged_fields(log, result, patient)
     levels = {level: level.lower() for level in RISK_LEVELS}
     per_category = (
         of_known_users(parsed, accounts)
@@ -57,7 +58,7 @@ def _overall(log: DataFrame, accounts: DataFrame) -> DataFrame:
             *counts_of(OUTCOME_COUNTS | FACTOR_COUNTS),
             *counts_of({name: f"band = '{band}'" for band, name in AGE_COLUMNS.items()}),
             probability_sum(),
-            *(probability_sum(f"sum_{x}", f"risk_level = '{level}'") for level, x in levels.items()),
+            *(probability_sum(f"sum_{levels[x]}", f"risk_level = '{x}'") for x in RISK_LEVELS),
         )
     )
     categories = F.expr("sort_array(collect_list(struct(category, total AS n))) AS bp_categories")
@@ -103,7 +104,8 @@ def summarise_log(
     Returns totals, risk levels, pressure categories, ages, risk factors and mean probabilities as
     one row, and writes them as the nested document ``statistics.json``.
     """
-    log, accounts = read_as(spark, log_path, "predictions"), read_as(spark, accounts_path, "app_users")
+    log = read_as(spark, log_path, "predictions")
+    accounts = read_as(spark, accounts_path, "app_users")
     figures = hold(_overall(log, accounts))
     with Run(spark, output_dir) as run:
         run.write_json("statistics.json", _nested(*as_documents(figures)))
@@ -203,9 +205,9 @@ def _merge(delivery: DataFrame, accounts: DataFrame, output_dir: str) -> DataFra
     """
     spark = delivery.sparkSession
     delivery = delivery.withColumn("created_on", F.col("created_at").cast("date"))
-    fresh = of_known_users(with_logged_fields(delivery, OUTCOME_FIELDS), accounts).drop("created_at")
+    parsed = with_logged_fields(delivery, OUTCOME_FIELDS).drop("created_at")
     earlier = _merged_before(delivery, output_dir)
-    fresh = fresh.join(earlier, "prediction_id", "left_anti")
+    fresh = of_known_users(parsed, accounts).join(earlier, "prediction_id", "left_anti")
     with Run(spark, output_dir) as run:
         clustered = fresh.hint("rebalance", "created_on").sortWithinPartitions("created_on")
         fresh = run.write("merged_rows", clustered)

@@ -54,7 +54,8 @@ def start_statistics(
         run.write("statistics", _merged(so_far.union(additions)))
 
     log = stream_as(spark, log_path, "predictions")
-    return start(log.writeStream.foreachBatch(as_runs(output_dir, publish)), output_dir, every_seconds)
+    sink = log.writeStream.foreachBatch(as_runs(output_dir, publish))
+    return start(sink, output_dir, every_seconds)
 
 
 def _sums_by_item(log: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -78,13 +78,15 @@ def _spoilt_json(dice: random.Random, document: dict) -> str:
     if dice.random() < 0.08:
         return dice.choice(BROKEN_JSON)
     kept = {key: value for key, value in document.items() if dice.random() > 0.03}
-    return json.dumps({k: dice.choice(WRONG_VALUES) if dice.random() < 0.06 else v for k, v in kept.items()})
+    wrong = {key: dice.choice(WRONG_VALUES) for key in kept if dice.random() < 0.06}
+    return json.dumps(kept | wrong)
 
 
 def _patients(dice):
     for number in range(400):
         row = _answers(dice)
-        row |= {"cardio": dice.choice([0, 0, 0, 0, 1, 1, 1, 2]), "bp_category_encoded": dice.choice(LEVELS)}
+        row["cardio"] = dice.choice([0, 0, 0, 0, 1, 1, 1, 2])
+        row["bp_category_encoded"] = dice.choice(LEVELS)
         row = {name: None if dice.random() < 0.01 else value for name, value in row.items()}
         if number % 29 == 0:
             row[dice.choice(["weight", "bmi"])] = dice.choice([nan, inf, -inf])
@@ -141,10 +143,11 @@ def _form_entries(dice):
         "active": ["1", "1", "0"],
         "bp_category": ["Normal", "Normal", "Elevated", " "],
     }
-    slips = [None, "", "  ", "NaN", "Infinity", "٤٥", "-4", ".5", "17.999", "1e999", "e5", "-", "221"]
+    slips = [None, "", "  ", *"NaN Infinity ٤٥ -4 .5 17.999 1e999 e5 - 221".split()]
     for number in range(300):
         row = {k: dice.choice(slips if dice.random() < 0.06 else v) for k, v in typed.items()}
-        row |= {"entry_id": number, "user_id": dice.choice([*USERS, None]), "submitted_at": _moment(dice)}
+        user = dice.choice([*USERS, None])
+        row |= {"entry_id": number, "user_id": user, "submitted_at": _moment(dice)}
         yield from [row] * dice.choice([1, 1, 1, 3])
 
 
@@ -167,7 +170,8 @@ def _predictions(dice):
         }
         user = USERS[0] if number % 3 == 0 else dice.choice([*USERS[1:-2], "nobody"])
         documents = (_spoilt_json(dice, result), _spoilt_json(dice, _answers(dice)))
-        yield (f"id-{dice.getrandbits(20):05x}-{number}", user, *documents, dice.choice([None, *[_moment(dice)] * 9]))
+        key = f"id-{dice.getrandbits(20):05x}-{number}"
+        yield (key, user, *documents, dice.choice([None, *[_moment(dice)] * 9]))
 
 
 def _account_calls(dice, prediction_ids):
@@ -176,11 +180,15 @@ def _account_calls(dice, prediction_ids):
             "call_id": 1_000 - number,
             "called_at": _moment(dice),
             "call_kind": dice.choice(["register", "set_role", "get_prediction", "Register"]),
-            "username": dice.choice([f"name{dice.randrange(40)}"] * 6 + ["Name1", "", None, "é" * 100, "x" * 101]),
+            "username": dice.choice(
+                [f"name{dice.randrange(40)}"] * 6 + ["Name1", "", None, "é" * 100, "x" * 101]
+            ),
             "email": dice.choice([f"{dice.randrange(40)}@example.org"] * 6 + ["", None, "y" * 256]),
             "user_id": dice.choice([*USERS[:-1], "nobody", "USER-1", None]),
             "new_role": dice.choice(["admin", "Admin", "", None, "é" * 20, "x" * 21]),
-            "prediction_id": dice.choice([*prediction_ids[:3], prediction_ids[3].upper(), f" {prediction_ids[4]}", None]),
+            "prediction_id": dice.choice(
+                [*prediction_ids[:3], prediction_ids[3].upper(), f" {prediction_ids[4]}", None]
+            ),
         }
         yield from [call] * dice.choice([1, 1, 2])
 
@@ -200,24 +208,29 @@ def _holdout_scores(dice):
         }
         for model, score in scores.items():
             yield from [(patient, model, 1 + patient**2 % 7, label, score)] * (1 + patient % 2)
-    yield from [(900, "informed", 9, 1, 0.25), (900, "Twin", 9, 1, 0.25), (901, "tied", 9, None, 0.5)]
+    yield from [(900, "informed", 9, 1, 0.25), (900, "Twin", 9, 1, 0.25)]
+    yield (901, "tied", 9, None, 0.5)
 
 
 def _model_folders(dice):
-    models = ["logistic_regression", "random_forest", "ensemble", "ensemble_calibrated", "tuned_RF_v2"]
-    saved = ["ensemble_model", *(f"{kind}_model_{m}" for kind in ("best", "calibrated") for m in models)]
+    models = "logistic_regression random_forest ensemble ensemble_calibrated tuned_RF_v2".split()
+    saved = ["ensemble_model"]
+    saved += [f"{kind}_model_{model}" for kind in ("best", "calibrated") for model in models]
 
     def entry():
-        figures = ("accuracy", "precision", "recall", "f1", "auc", "optimal_threshold", "training_time")
+        figures = "accuracy precision recall f1 auc optimal_threshold training_time".split()
         fields = {name: dice.choice([0.5, 0.75, 0.75, 1, None, "0.9"]) for name in figures}
         fields["model_name"] = dice.choice([*models, "étude__b_", "", None, 7])
-        fields["best_params"] = dice.choice([{"c": 0.1, "deep": {"x": None}}, {}, [1], "text", None])
+        nested = {"c": 0.1, "deep": {"x": None}}
+        fields["best_params"] = dice.choice([nested, {}, [1], "text", None])
         return dice.choice([fields] * 8 + [None, 3, [fields], json.dumps(fields)])
 
     for run in range(80):
-        for folder in dice.sample(["models_improved", "models_3_colabs", "models", "old"], 1 + run % 3):
+        folders = ["models_improved", "models_3_colabs", "models", "old"]
+        for folder in dice.sample(folders, 1 + run % 3):
             listed = json.dumps([entry() for _ in range(dice.randrange(6))], indent=2)
-            text = dice.choice([listed] * 6 + [None, None, listed[:-2], "null", json.dumps(entry())])
+            unusable = [None, None, listed[:-2], "null", json.dumps(entry())]
+            text = dice.choice([listed] * 6 + unusable)
             yield (run, folder, text, dice.choice([None, [None], *[dice.sample(saved, 3)] * 4]))
 
 
@@ -235,7 +248,7 @@ def _image_files():
     for name, count in {"mole": 13, "Scar": 3, "écaille": 5, "rust ring": 6}.items():
         yield from ((f"train/{name}/{number}.bmp", content) for number in range(count))
     others = ["train/mole/deep/er/a.JPEG", "train/mole/Z.webp", "test/mole/a.png", "test/new/a.tif"]
-    skipped = ["train/a.bmp", "train/notes/a.txt", "train/mole/a.bmp.bak", "Train/mole/a.bmp", "a.bmp"]
+    skipped = "train/a.bmp train/notes/a.txt train/mole/a.bmp.bak Train/mole/a.bmp a.bmp".split()
     yield from ((path, None) for path in (*others, *skipped))
 
 
@@ -246,7 +259,8 @@ def _image_logits(dice):
             phase = ("train", "val", "test")[image % 3] if fold < 3 else "val"
             logits = [dice.uniform(-2, 2) + 2 * (c == label) for c in range(9)]
             broken = [None, [], logits[:8], [*logits, 0], [nan, *logits[1:]], [*logits[1:], None]]
-            extreme = [[1.0] * 9, [3000.0 * (c == image % 9) for c in range(9)], [-inf, *logits[1:]]]
+            huge = [3000.0 * (c == image % 9) for c in range(9)]
+            extreme = [[1.0] * 9, huge, [-inf, *logits[1:]]]
             row = (image, fold, epoch, phase, label, dice.choice([logits] * 40 + broken + extreme))
             yield from [row] * dice.choice([1, 1, 2])
 

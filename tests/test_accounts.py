@@ -42,7 +42,8 @@ def test_sign_ups_end_as_if_handled_one_at_a_time(spark, request, tables):
 
 def test_an_overlong_sign_up_only_exists_once_its_address_is_taken(spark, tmp_path):
     wishes = ["x" * 101, "ada", "x" * 101]
-    calls = [(n, datetime(2026, 1, 1), "register", x, "a@example.org") for n, x in enumerate(wishes)]
+    moment = datetime(2026, 1, 1)
+    calls = [(n, moment, "register", name, "a@example.org") for n, name in enumerate(wishes)]
     tables = write_tables(tmp_path, account_calls=calls, app_users=[])
     statuses = sorted(accounts.register_accounts(spark, tables).collect())
     assert [row.status for row in statuses] == ["too_long", "accepted", "exists"]
@@ -50,7 +51,8 @@ def test_an_overlong_sign_up_only_exists_once_its_address_is_taken(spark, tmp_pa
 
 @pytest.mark.parametrize("max_replayed", [700, 10_000])
 def test_a_long_chain_alternates_between_granted_and_refused(spark, as_if_large, max_replayed):
-    chain = spark.range(2_000).selectExpr("id", "string(id DIV 2) name", "string((id + 1) DIV 2) mail")
+    links = ("string(id DIV 2) AS name", "string((id + 1) DIV 2) AS mail")
+    chain = spark.range(2_000).selectExpr("id", *links)
     granted = granted_claims(chain, ["name", "mail"], ["id"], max_replayed).collect()
     assert sorted(row.id for row in granted) == list(range(0, 2_000, 2))
 
@@ -61,7 +63,8 @@ def test_both_jobs_maintain_one_table_and_can_be_rerun(spark, awkward, tmp_path)
     def table():
         return sorted(read_latest(spark, output, "app_users").drop("n_changes").collect())
 
-    n_accepted = accounts.register_accounts(spark, awkward, output).where("status = 'accepted'").count()
+    statuses = accounts.register_accounts(spark, awkward, output)
+    n_accepted = statuses.where("status = 'accepted'").count()
     existing = [tuple(user.values()) for user in read_rows(awkward, "app_users")]
     added = [row for row in table() if row not in existing]
     assert len(table()) == len(existing) + n_accepted

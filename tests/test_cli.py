@@ -24,5 +24,7 @@ def test_help_is_available(job, capsys):
 
 
 def test_a_job_runs_and_writes_its_result(spark, tiny_tables, tmp_path):
-    cli.main(["sample_patients", "--tables-dir", tiny_tables, "--fraction", "1", "--result", f"{tmp_path}/all"])
-    assert spark.read.parquet(f"{tmp_path}/all").count() == spark.read.parquet(f"{tiny_tables}/patients.parquet").count()
+    options = ["--tables-dir", tiny_tables, "--fraction", "1", "--result", f"{tmp_path}/all"]
+    cli.main(["sample_patients", *options])
+    patients = spark.read.parquet(f"{tiny_tables}/patients.parquet")
+    assert spark.read.parquet(f"{tmp_path}/all").count() == patients.count()

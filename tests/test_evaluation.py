@@ -37,7 +37,11 @@ def test_the_auc_interval_holds_however_the_scores_crowd(spark, as_if_large):
         "tied": signal.round(1),
         "beyond one": signal * 50 - 20,
     }
-    rows = [(m, s, p) for m, scores in models.items() for s, p in zip(scores.tolist(), labels.tolist())]
+    rows = [
+        (model, score, label)
+        for model, scores in models.items()
+        for score, label in zip(scores.tolist(), labels.tolist())
+    ]
     scores = spark.createDataFrame(rows, "model string, score double, positive boolean")
     results = roc.bounded_auc(scores, ["model"]).collect()
     assert len(results) == len(models)
@@ -54,7 +58,7 @@ def test_no_auc_interval_without_both_classes(spark, awkward):
 
 
 def isotonic_by_definition(scores, labels):
-    """At each distinct score, the largest over starts of the smallest over ends of a range's mean."""
+    """At each distinct score: the largest, over starts, of the smallest mean, over ends."""
     knots, group = np.unique(scores, return_inverse=True)
     hits, sizes = (np.cumsum([0, *np.bincount(group, weights)]) for weights in (labels, None))
     return knots, [
@@ -64,7 +68,9 @@ def isotonic_by_definition(scores, labels):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample_tables"])
-def test_isotonic_curves_average_the_least_squares_maps(spark, as_if_large, request, tmp_path, tables):
+def test_isotonic_curves_average_the_least_squares_maps(
+    spark, as_if_large, request, tmp_path, tables
+):
     tables_dir, grid = request.getfixturevalue(tables), np.arange(101) / 100
     maps = {
         group: np.interp(grid, *isotonic_by_definition(*columns))
@@ -100,7 +106,8 @@ def test_sigmoids_reach_the_minimum_of_the_cross_entropy(spark, request, tables)
 
 
 @pytest.mark.parametrize(
-    "job", [evaluation.roc_auc_approx, evaluation.isotonic_calibration, evaluation.sigmoid_calibration]
+    "job",
+    [evaluation.roc_auc_approx, evaluation.isotonic_calibration, evaluation.sigmoid_calibration],
 )
 def test_no_scores_give_no_rows(spark, empty, job):
     assert job(spark, empty).collect() == []

@@ -21,7 +21,10 @@ def test_bitmaps_round_trip_and_resizing_keeps_their_means(height, width, top_do
     resized = resize(decoded, 128)
     upper_half = np.repeat(decoded, 2, axis=1)[:, :height]
     assert resized.mean(axis=(1, 2)) == pytest.approx(decoded.mean(axis=(1, 2)), abs=0.01 * 255)
-    assert resized[:, :64].mean(axis=(1, 2)) == pytest.approx(upper_half.mean(axis=(1, 2)), abs=255 / 4 / height + 1)
+    blur_across_the_middle = 255 / 4 / height + 1
+    assert resized[:, :64].mean(axis=(1, 2)) == pytest.approx(
+        upper_half.mean(axis=(1, 2)), abs=blur_across_the_middle
+    )
 
 
 def test_resizing_interpolates_linearly_between_pixel_centres():
@@ -40,20 +43,23 @@ def test_unreadable_files_are_quarantined_with_a_reason(spark, tmp_path):
         "not an uncompressed 24-bit bitmap": bitmap(flag, depth=32),
         "the bitmap has no pixels": bitmap(flag[:0]),
     }
-    files = [("flag.BMP", bitmap(flag)), ("notes.txt", b""), *((f"{k}.bmp", v) for k, v in broken.items())]
+    files = [("flag.BMP", bitmap(flag)), ("notes.txt", b"")]
+    files += [(f"{reason}.bmp", content) for reason, content in broken.items()]
     tables, output = write_tables(tmp_path, image_files=files), str(tmp_path / "output")
 
     good, *others = sorted(images.decode_resize_images(spark, tables, output).collect())
     assert good[:5] == ("flag.BMP", True, 5, 16, [0.5, 0.0, 0.5])
     assert good.top_means == pytest.approx([1, 0, 0], abs=0.02)
     assert [row[1:] for row in others] == [(False, *[None] * 5)] * len(broken)
-    assert dict(read_latest(spark, output, "unreadable").collect()) == {f"{k}.bmp": k for k in broken}
+    reasons = dict(read_latest(spark, output, "unreadable").collect())
+    assert reasons == {f"{reason}.bmp": reason for reason in broken}
     stored = read_latest(spark, output, "images").where("problem IS NULL").first().pixels
     assert np.frombuffer(stored, np.uint8).reshape(3, 128, 128)[:, 0, 0].tolist() == [255, 0, 0]
 
 
 def test_sample_images_keep_their_means_when_resized(spark, sample_tables):
-    contents = {row["file_path"]: row["file_bytes"] for row in read_rows(sample_tables, "image_files")}
+    files = read_rows(sample_tables, "image_files")
+    contents = {file["file_path"]: file["file_bytes"] for file in files}
     for row in images.decode_resize_images(spark, sample_tables).where("readable").collect():
         upper_half = np.repeat(decode_bitmap(contents[row.file_path]), 2, axis=1)[:, : row.height]
         assert row.resized_means == pytest.approx(row.channel_means, abs=0.01)
@@ -82,7 +88,8 @@ def tree(tmp_path) -> Path:
     for folder, (shade, count) in shades.items():
         (tmp_path / folder).mkdir(parents=True)
         for number in range(count):
-            (tmp_path / folder / f"{number}.bmp").write_bytes(bitmap(np.full((4, 4, 3), shade + number)))
+            content = bitmap(np.full((4, 4, 3), shade + number))
+            (tmp_path / folder / f"{number}.bmp").write_bytes(content)
     return tmp_path
 
 

@@ -4,17 +4,20 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from riskloom.models import boosting, shapley
+from riskloom.models import boosting, scans, shapley
 from riskloom.models.classifiers import VECTOR, Calibrated, Logistic, SoftVote
 from riskloom.models.families import fit_forests, fit_on_all_rows
+from riskloom.models.logistic import fit_logistic
 from riskloom.models.search import grid_search
 from riskloom.models.store import ModelFolder, load_model
 from riskloom.models.training_set import Fit, TrainingSet
 from riskloom.operators.calibration import Isotonic, Sigmoid
 from riskloom.operators.scaling import Scaler
+from riskloom.plans.registry import describe_model
+from riskloom.sources.runs import Run
 from tests.support import pair_auc
 
 WIDTH = 4
@@ -43,7 +46,7 @@ def data(spark, sample):
 
 @pytest.fixture(scope="module")
 def boosted(data):
-    return fit_on_all_rows(data, "gradient_boosting", **BOOSTING, leaf_penalty=1.0, positive_weight=2.0)
+    return fit_on_all_rows(data, "weighted_boosting", **BOOSTING, positive_weight=2.0)
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +66,21 @@ def leaves_of(model, tree, x):
     return nodes - len(thresholds)
 
 
+@pytest.mark.parametrize(("penalty", "c"), [("l1", 0.01), ("l1", 10.0), ("l2", 0.01)])
+def test_logistic_fits_agree_with_mllibs(data, penalty, c):
+    own, _ = fit_logistic(data, [Fit({"penalty": penalty, "c": c}, fold) for fold in (1, None)])
+    rival = LogisticRegression(
+        featuresCol=VECTOR,
+        labelCol="cardio",
+        regParam=1 / (c * 2_000),
+        elasticNetParam=float(penalty == "l1"),
+        standardization=False,
+        tol=1e-10,
+    ).fit(data.for_mllib(without_fold=1))
+    assert own.coefficients == pytest.approx(rival.coefficients.toArray(), abs=1e-4)
+    assert own.intercept == pytest.approx(rival.intercept, abs=1e-4)
+
+
 def test_every_leaf_is_the_newton_step_given_all_earlier_trees(boosted, data, sample):
     x, labels, _ = sample
     weights, log_odds = 1.0 + labels, np.full(len(x), boosted.base_log_odds)
@@ -80,19 +98,22 @@ def test_every_leaf_is_the_newton_step_given_all_earlier_trees(boosted, data, sa
 def test_boosting_is_as_accurate_as_mllibs_on_unseen_rows(data, sample):
     _, labels, folds = sample
     (own,) = boosting.fit_boosted_trees(data, [Fit(BOOSTING, without_fold=1)])
-    estimator = GBTClassifier(featuresCol=VECTOR, labelCol="cardio", maxIter=20, stepSize=0.3, maxDepth=3)
+    estimator = GBTClassifier(
+        featuresCol=VECTOR, labelCol="cardio", maxIter=20, stepSize=0.3, maxDepth=3
+    )
     rival = estimator.fit(data.for_mllib(without_fold=1))
-    scored = sorted(rival.transform(data.rows.withColumn(VECTOR, array_to_vector("features"))).collect())
-    rival_auc = pair_auc(labels[folds == 1], [row.probability[1] for row in scored if row.fold == 1])
+    vectors = data.rows.withColumn(VECTOR, array_to_vector("features"))
+    scored = sorted(rival.transform(vectors.where("fold = 1")).collect())
+    rival_auc = pair_auc(labels[folds == 1], [row.probability[1] for row in scored])
     assert pair_auc(labels[folds == 1], chances(own, data)[folds == 1]) > max(rival_auc - 0.01, 0.8)
 
 
-def test_shared_scans_merge_trees_and_left_out_rows_change_no_model(spark, data, sample, monkeypatch):
+def test_other_fits_merge_depth_and_left_out_rows_change_no_model(spark, data, sample, monkeypatch):
     x, labels, folds = sample
     fit = Fit(BOOSTING | {"n_rounds": 4}, without_fold=2)
     (alone,) = boosting.fit_boosted_trees(data, [fit])
 
-    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(scans, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(boosting, "SCANS_PER_CHECKPOINT", 3)
     flipped = training_set(spark, x, np.where(folds == 2, 1 - labels, labels), folds)
     others = [Fit(BOOSTING | {"n_rounds": 6}, 2), Fit({"n_rounds": 2, "max_depth": 1}, 1)]
@@ -110,6 +131,27 @@ def test_a_larger_forest_extends_the_smaller_one_with_new_trees(data):
     assert chances(large, data) != pytest.approx(chances(small, data))
 
 
+@pytest.mark.parametrize(
+    ("family", "params"),
+    [
+        ("logistic_regression", {"penalty": "l2", "c": 1.0}),
+        ("random_forest", {"n_trees": 10, "max_depth": 4}),
+        ("gradient_boosting", BOOSTING | {"n_rounds": 5}),
+    ],
+)
+def test_balanced_weights_centre_the_probabilities(data, sample, family, params):
+    _, labels, _ = sample
+    p = chances(fit_on_all_rows(data, family, **params, positive_weight="balanced"), data)
+    assert labels.mean() < 0.4
+    assert (p[labels == 0].mean() + p[labels == 1].mean()) / 2 == pytest.approx(0.5, abs=0.02)
+
+
+def test_a_subsampled_tree_learns_from_its_share_of_the_rows(data):
+    fits = [Fit(BOOSTING | {"n_rounds": 1, "subsample": share}) for share in (1.0, 0.7)]
+    whole, part = (sum(model.leaf_covers[0]) for model in boosting.fit_boosted_trees(data, fits))
+    assert part / whole == pytest.approx(0.7, abs=0.04)
+
+
 def test_a_forests_size_is_bounded_at_any_depth(data):
     deep = fit_on_all_rows(data, "random_forest", n_trees=3, max_depth=30, max_leaves=20)
     assert max(tree.numNodes for tree in deep.model.trees) < 2 * 20
@@ -130,7 +172,8 @@ def test_shapley_values_equal_their_definition(spark, boosted, data, sample):
         """The tree's mean output when only the known features are read, and the node's cover."""
         if node >= 7:
             return boosted.leaf_values[tree][node - 7], boosted.leaf_covers[tree][node - 7]
-        (left, on_left), (right, on_right) = (expected(tree, 2 * node + i, row, known) for i in (1, 2))
+        left, on_left = expected(tree, 2 * node + 1, row, known)
+        right, on_right = expected(tree, 2 * node + 2, row, known)
         feature, cover = boosted.split_features[tree][node], on_left + on_right
         if feature in known:
             return (left if row[feature] <= boosted.thresholds[tree][node] else right), cover
@@ -157,7 +200,7 @@ def test_shapley_values_equal_their_definition(spark, boosted, data, sample):
 def test_a_forests_shapley_values_add_up_to_its_probability(spark, forest, data, tmp_path):
     folder = ModelFolder(spark, str(tmp_path))
     folder.save({"forest": forest})
-    leaves = shapley.forest_leaves(spark, folder.forest_path(forest.model.uid), 5, WIDTH)
+    leaves = shapley.forest_leaves(spark, forest, folder.forest_path(forest.model.uid))
     explained = forest.score(data.rows, "p").select("p", shapley.shapley_values(spark, leaves))
     for chance, values in explained.collect():
         assert leaves.base_value + sum(values) == pytest.approx(chance, abs=1e-9)
@@ -175,7 +218,8 @@ def test_nested_models_reload_with_the_same_probabilities(spark, boosted, forest
     with pytest.raises(FileNotFoundError, match="scaler"):
         load_model(spark, str(tmp_path))
     folder.save_scaler(Scaler.identity("abcd"))
-    assert chances(load_model(spark, str(tmp_path)).classifier, data).tolist() == chances(model, data).tolist()
+    reloaded = load_model(spark, str(tmp_path)).classifier
+    assert chances(reloaded, data).tolist() == chances(model, data).tolist()
 
 
 def test_a_model_with_the_wrong_feature_names_is_refused(spark, tmp_path):
@@ -192,3 +236,17 @@ def test_a_model_with_the_wrong_feature_names_is_refused(spark, tmp_path):
     (swapped / "feature_names.json").write_text(json.dumps(["bmi", "age"]))
     with pytest.raises(ValueError, match="feature names"):
         ModelFolder(spark, str(swapped)).load("fitting")
+
+
+def test_the_preferred_output_and_its_best_loadable_model_are_served(spark, boosted, tmp_path):
+    metrics = [("random_forest", 0.8, 0.4), ("gradient_boosting", 0.7, 0.6)]
+    for name, saved in [("models", "random_forest"), ("models_improved", "gradient_boosting")]:
+        with Run(spark, str(tmp_path / name)) as run:
+            folder = ModelFolder(spark, run.folder)
+            folder.save({f"best_model_{saved}": boosted})
+            folder.save_scaler(Scaler.identity("abcd"))
+            columns = ["model_name", "auc", "optimal_threshold"]
+            folder.save_metrics(spark.createDataFrame(metrics, columns))
+    assert describe_model(spark, str(tmp_path)).collect() == [
+        ("gradient_boosting", 0.4, *feature) for feature in zip("abcd", boosted.importances)
+    ]

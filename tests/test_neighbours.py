@@ -36,7 +36,8 @@ def nearest(points, k=5):
 def search(spark, points, **options):
     ids = [5 * number - 7 for number in range(len(points))]
     frame = spark.createDataFrame(list(zip(ids, points.tolist())), "id bigint, point array<double>")
-    return reported_distances(neighbours.nearest_neighbours(frame, **options).collect(), ids, points)
+    rows = neighbours.nearest_neighbours(frame, **options).collect()
+    return reported_distances(rows, ids, points)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,8 @@ def test_the_search_is_exact(spark, as_if_large, difficult_points):
 
 def test_the_search_stays_exact_when_cells_are_sharded(spark, difficult_points, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_CELLS", 5)
-    assert search(spark, difficult_points, max_group=100) == pytest.approx(nearest(difficult_points))
+    found = search(spark, difficult_points, max_group=100)
+    assert found == pytest.approx(nearest(difficult_points))
 
 
 def test_slack_bounds_the_error_of_every_distance(spark, difficult_points):
@@ -75,7 +77,8 @@ def test_few_points_get_all_the_neighbours_there_are(spark, n_points):
 def test_points_visit_only_a_small_share_of_the_cells():
     points = np.random.default_rng(0).uniform(size=(3_000, 3))
     partition = cells.learn(points, max_size=60, min_size=6)
-    visits = sum(len(rows) for _, rows in cells.within_reach(partition, points, nearest(points)[:, -1]))
+    radius = nearest(points)[:, -1]
+    visits = sum(len(rows) for _, rows in cells.within_reach(partition, points, radius))
     assert len(partition.cuts) >= 50
     assert visits / len(points) < 4
 
@@ -115,7 +118,8 @@ def test_synthetic_patients_lie_between_near_neighbours(spark, sample_tables, mi
     assert 0.44 < np.mean([row.gap for row in rows]) < 0.56
     assert len({row.base_id for row in rows}) >= min(len(rows), len(ids)) / 2
 
-    balanced = Counter(row.cardio for row in read_latest(spark, str(tmp_path), "balanced").collect())
+    written = read_latest(spark, str(tmp_path), "balanced").collect()
+    balanced = Counter(row.cardio for row in written)
     assert balanced[0] == balanced[1] == len(ids) + len(rows)
 
 

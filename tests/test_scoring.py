@@ -62,7 +62,8 @@ def test_legacy_responses_itemise_their_reasons(spark, tables, tmp_path):
     assert (middling["probability"], middling["risk_level"]) == (0.45, "Moderate")
     assert middling["advice"].endswith("intake, limit alcohol intake, increase physical activity")
     assert silent["reason"] == "Based on your input data, including lack of physical activity"
-    assert silent["input_summary"] == dict(age_years=0, bmi=0, bp_category="Unknown", cholesterol=0, glucose=0)
+    zeros = dict.fromkeys(["age_years", "bmi", "cholesterol", "glucose"], 0)
+    assert silent["input_summary"] == zeros | {"bp_category": "Unknown"}
 
 
 def test_scoring_fails_without_a_model_or_with_too_few_features(spark, tables, tmp_path):
@@ -81,7 +82,8 @@ def test_accepted_forms_can_be_scored_as_requests(spark, awkward, tmp_path):
 
 
 def test_the_log_gets_every_request_once_however_often_the_job_runs(spark, awkward, tmp_path):
-    fixed = {name: read_rows(awkward, name) for name in ("predictions", "app_users", "served_model")}
+    unchanging = ("predictions", "app_users", "served_model")
+    fixed = {name: read_rows(awkward, name) for name in unchanging}
     requests, output = read_rows(awkward, "score_requests"), str(tmp_path / "output")
     tables = write_tables(tmp_path, score_requests=requests[:400], **fixed)
     prediction_log.append_prediction_log(spark, tables, output)
@@ -93,7 +95,8 @@ def test_the_log_gets_every_request_once_however_often_the_job_runs(spark, awkwa
     stored = {tuple(row.values()) for row in fixed["predictions"]}
     log = set(read_table(spark, output, "predictions").collect())
     assert stored < log
-    assert len({uuid.UUID(row.prediction_id) for row in log - stored}) == sum(r.n_added for r in counts)
+    new_ids = {uuid.UUID(row.prediction_id) for row in log - stored}
+    assert len(new_ids) == sum(row.n_added for row in counts)
     sent = {(row["user_id"], row["payload"], row["received_at"]) for row in requests}
     for row in log - stored:
         assert (row.user_id, row.patient_data, row.created_at) in sent
@@ -107,6 +110,12 @@ def test_the_export_is_written_newest_first(spark, as_if_large, awkward, tmp_pat
     assert len(parts) > 1 and places == list(range(1, n_rows + 1))
 
 
+def test_one_users_whole_history_can_be_fetched_in_order(spark, awkward, tmp_path):
+    prediction_log.user_prediction_history(spark, awkward, str(tmp_path))
+    history = prediction_log.history_of_user(spark, str(tmp_path), "user-0").collect()
+    assert [row.history_pos for row in history] == list(range(1, 201))
+
+
 def test_deliveries_may_overlap_repeat_and_come_late(spark, awkward, tmp_path):
     log, accounts = read_rows(awkward, "predictions"), table_path(awkward, "app_users")
     for number, rows in enumerate([log[400:], log[:5], log[:450], log[400:]]):

@@ -69,7 +69,8 @@ def test_profiles_are_the_same_across_snapshots(spark, awkward, tables, tmp_path
     rows, output = read_rows(awkward, "predictions"), str(tmp_path / "output")
     for delivery in (rows[:500], rows[500:502], rows[502:598], rows[598:]):
         log_path = table_path(write_tables(tables, predictions=delivery), "predictions")
-        profiles.start_user_profiles(spark, log_path, output, batches_per_snapshot=2).awaitTermination()
+        query = profiles.start_user_profiles(spark, log_path, output, batches_per_snapshot=2)
+        query.awaitTermination()
     assert [path.parent.name for path in tmp_path.glob("output/*/snapshot")] == ["run-000003"]
     current = profiles.read_profiles(spark, output)
     assert_matches_sql(current, awkward, streams_sql.USER_PROFILES, ["user_id"])

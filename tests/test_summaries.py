@@ -63,8 +63,9 @@ def test_a_measure_without_any_value_stays_null(spark, tmp_path, job):
 def test_qq_points_and_their_quartile_line(spark, awkward):
     values = finite_column(read_rows(awkward, "patients"), "weight")
     rows = exploration.normal_qq_points(spark, awkward).where("column_name = 'weight'").collect()
-    assert [row.sample_quantile for row in rows] == pytest.approx(np.percentile(values, range(1, 100)))
-    assert [NormalDist().cdf(row.normal_quantile) * 100 for row in rows] == pytest.approx(range(1, 100))
+    percents = range(1, 100)
+    assert [row.sample_quantile for row in rows] == pytest.approx(np.percentile(values, percents))
+    assert [NormalDist().cdf(row.normal_quantile) * 100 for row in rows] == pytest.approx(percents)
     assert rows[49].normal_quantile == 0
     for row in (rows[24], rows[74]):
         on_line = row.line_intercept + row.line_slope * row.normal_quantile
@@ -72,7 +73,8 @@ def test_qq_points_and_their_quartile_line(spark, awkward):
 
 
 def test_correlation_survives_large_offsets_and_spots_locally_constant_columns(spark):
-    values = [(1e12 + n, -2.0 * n, 0.1 if n < 30 else 7.0, 1.0 * n if n < 30 else None) for n in range(60)]
+    values = [(1e12 + n, -2.0 * n, 0.1, 1.0 * n) for n in range(30)]
+    values += [(1e12 + n, -2.0 * n, 7.0, None) for n in range(30, 60)]
     rows = spark.createDataFrame(values, ["offset", "falling", "step", "early"])
     pairs = pairwise_correlations(rows, rows.columns, column_moments(rows, rows.columns)).collect()
     found = {(a, b): (n, r) for a, b, n, r in pairs}
@@ -82,13 +84,14 @@ def test_correlation_survives_large_offsets_and_spots_locally_constant_columns(s
 
 def test_the_exploration_writes_the_data_of_every_chart(spark, tiny_tables, tmp_path):
     exploration.explore_patients(spark, tiny_tables, str(tmp_path))
-    sizes = {"summary": 17, "label_shares": 2, "density_curves": 3_000, "qq_points": 1_485, "correlations": 225}
+    sizes = dict(summary=17, label_shares=2, density_curves=3000, qq_points=1485, correlations=225)
     assert {name: read_latest(spark, str(tmp_path), name).count() for name in sizes} == sizes
     bars = read_latest(spark, str(tmp_path), "histograms").toPandas()
     areas = (bars.density * (bars.bin_end - bars.bin_start)).groupby(bars.column_name).sum()
     assert areas.tolist() == pytest.approx([1] * 15)
     first_ids = sorted(patient["id"] for patient in read_rows(tiny_tables, "patients"))[:5]
-    assert [row["id"] for row in read_json(tmp_path, "run-000001/report.json")["first_rows"]] == first_ids
+    shown = read_json(tmp_path, "run-000001/report.json")["first_rows"]
+    assert [row["id"] for row in shown] == first_ids
 
 
 def test_assembled_features_unpack_to_the_same_values(spark, tiny_tables):

@@ -57,7 +57,8 @@ def test_logistic_fits_reach_their_minimum(spark, request, tables):
 
 def test_no_logistic_fit_without_both_classes(spark, tmp_path):
     patients = [{"id": n, "cardio": 1, **dict.fromkeys(MEASURES, n)} for n in range(5)]
-    assert tuning.fit_logistic_regression(spark, write_tables(tmp_path, patients=patients)).isEmpty()
+    tables = write_tables(tmp_path, patients=patients)
+    assert tuning.fit_logistic_regression(spark, tables).isEmpty()
 
 
 @pytest.mark.parametrize("family", GRIDS)
@@ -69,10 +70,12 @@ def test_tuning_picks_the_better_candidate_and_generalises(spark, sample_tables,
     assert 0.7 < winner.cv_auc < 0.9 and 0.7 < pair_auc(held_out.cardio, held_out.probability) < 0.9
     assert all(winner[name] == values[-1] for name, values in GRIDS[family].items())
     weak, strong = read_json(tmp_path, "run-000001/candidates.json")
-    assert weak["mean_auc"] < np.mean(list(strong["fold_aucs"].values())) == pytest.approx(winner.cv_auc)
+    assert np.mean(list(strong["fold_aucs"].values())) == pytest.approx(winner.cv_auc)
+    assert weak["mean_auc"] < winner.cv_auc
     assert load_model(spark, str(tmp_path)).feature_names == list(FEATURES)
     if family == "weighted_boosting":
-        assert 0.45 < scored[scored.split == "train"].groupby("cardio").probability.mean().mean() < 0.55
+        class_means = scored[scored.split == "train"].groupby("cardio").probability.mean()
+        assert 0.45 < class_means.mean() < 0.55
 
 
 def assert_metrics_describe_the_written_scores(spark, metrics, output):
@@ -87,7 +90,8 @@ def assert_metrics_describe_the_written_scores(spark, metrics, output):
 
 
 def test_the_ensemble_job_saves_what_scoring_needs(spark, sample_tables, tmp_path):
-    output, candidates = str(tmp_path), [f"{tmp_path}/absent", table_path(sample_tables, "patients")]
+    output = str(tmp_path)
+    candidates = [f"{tmp_path}/absent", table_path(sample_tables, "patients")]
     metrics = training.train_ensemble(spark, candidates, output, GRIDS).collect()
     assert [row.model_name for row in metrics] == [*GRIDS, "ensemble"]
     assert json.loads(metrics[0].best_params)["c"] == 1.0 and metrics[-1].best_params is None
@@ -99,14 +103,17 @@ def test_the_ensemble_job_saves_what_scoring_needs(spark, sample_tables, tmp_pat
     assert len(folder.saved_names()) == 10
     patients = trainable(read_table(spark, sample_tables, "patients"))
     patients = patients.where("bp_category = 'Elevated' AND bp_category_encoded = 'Elevated'")
-    reloaded = folder.load("ensemble_model").score(patients).toPandas().join(by_model, "id", "inner")
+    rescored = folder.load("ensemble_model").score(patients).toPandas()
+    reloaded = rescored.join(by_model, "id", "inner")
     assert len(reloaded) and reloaded.model_probability.tolist() == reloaded.ensemble.tolist()
 
     served, (best,) = load_model(spark, output), (row for row in metrics if row.is_best)
     sigmoid = served.classifier.calibrator
     assert served.model_type == best.model_name
-    assert served.threshold == pytest.approx(1 / (1 + np.exp(-sigmoid.slope * best.optimal_threshold - sigmoid.intercept)))
-    assert scoring.score_requests(spark, table_path(sample_tables, "score_requests"), output).count() > 2_000
+    log_odds = sigmoid.slope * best.optimal_threshold + sigmoid.intercept
+    assert served.threshold == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    requests = table_path(sample_tables, "score_requests")
+    assert scoring.score_requests(spark, requests, output).count() > 2_000
 
 
 def test_calibrated_models_predict_the_real_disease_rate(spark, sample_tables, tmp_path):
@@ -127,7 +134,8 @@ def test_served_boosting_tells_risky_from_healthy_requests(spark, sample_tables)
     scored = requests.join(scores, "request_id", "full").toPandas()
     assert scored.probability.between(0, 1).all() and scored.status.notna().all()
     complete = scored.dropna(subset=MEASURES)
-    risky, healthy = complete.query("age_years >= 55 and ap_hi >= 140"), complete.query("age_years < 45 and ap_hi < 120")
+    risky = complete.query("age_years >= 55 and ap_hi >= 140")
+    healthy = complete.query("age_years < 45 and ap_hi < 120")
     assert risky.probability.mean() - healthy.probability.mean() >= 0.4
 
 
@@ -138,22 +146,27 @@ def test_tree_attributions_add_up_and_favour_real_risk_factors(spark, sample_tab
     for row in rows:
         assert row.base_value + sum(row.contributions) == pytest.approx(row.model_output, abs=1e-9)
         assert row.top_feature == FEATURES[np.argmax(np.abs(row.contributions))]
-    leaders = read_latest(spark, str(tmp_path), "feature_ranking").where("importance_rank = 1").collect()
+    ranking = read_latest(spark, str(tmp_path), "feature_ranking")
+    leaders = ranking.where("importance_rank = 1").collect()
     assert {row.feature_name for row in leaders} <= {"ap_hi", "age", "age_years"}
 
 
-def test_selection_keeps_informative_features_whatever_the_file_layout(spark, sample_tables, tmp_path):
+def test_selection_keeps_informative_features_in_any_file_layout(spark, sample_tables, tmp_path):
     ranked = selection.select_features_by_importance(spark, sample_tables).collect()
     selected = {row.feature_name for row in ranked if row.selected}
-    assert len(selected) == 7 and {"ap_hi", "age"} <= selected and not {"alco", "active", "gender"} & selected
+    assert len(selected) == 7
+    assert {"ap_hi", "age"} <= selected and not {"alco", "active", "gender"} & selected
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
-    read_table(spark, sample_tables, "patients").repartition(3).write.parquet(f"{tmp_path}/patients.parquet")
+    shuffled = read_table(spark, sample_tables, "patients").repartition(3)
+    shuffled.write.parquet(f"{tmp_path}/patients.parquet")
     assert selection.select_features_by_importance(spark, str(tmp_path)).collect() == ranked
 
 
 def test_elimination_drops_the_weakest_features_first(spark, sample_tables, tmp_path):
-    rows = selection.recursive_feature_elimination(spark, sample_tables, str(tmp_path), 12).collect()
+    ranked = selection.recursive_feature_elimination(spark, sample_tables, str(tmp_path), 12)
+    rows = ranked.collect()
     assert [row.ranking for row in rows] == [*[1] * 12, 2, 3] and rows[-1].feature_name == "alco"
     assert sum(row.importance for row in rows if row.selected) == pytest.approx(1)
-    assert read_json(tmp_path, "run-000001/feature_names.json") == [row.feature_name for row in rows[:12]]
+    saved = read_json(tmp_path, "run-000001/feature_names.json")
+    assert saved == [row.feature_name for row in rows[:12]]
