@@ -43,3 +43,8 @@ def display_name(name: Column | str) -> Column:
         lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))),
     )
     return F.array_join(words, " ")
+
+
+def unescaped_path(uri: Column | str) -> Column:
+    """A file's URI with its %-escapes undone. Unlike in a web form, '+' stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.arrays import from_matrix
 from riskloom.functions.bitmaps import decode_bitmap, resize
 from riskloom.operators.layout import join_lookup, spread
 from riskloom.operators.ordering import numbered
@@ -105,11 +106,29 @@ def resized_images(files: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
     )
 
 
-def pixel_features(files: DataFrame, side: int) -> DataFrame:
-    """``file_path`` and ``features``, the resized pixels from 0 to 1, of every readable bitmap."""
+def _thumbnail(pixels: np.ndarray, side: int) -> np.ndarray:
+    return resize(pixels, side).astype(float).ravel() / 255
 
-    def describe(pixels: np.ndarray) -> dict[str, Any]:
-        return {"features": resize(pixels, side).astype(float).ravel() / 255}
 
-    described = _map_bitmaps(files, describe, "features array<double>")
+def bitmap_features(files: DataFrame, side: int) -> DataFrame:
+    """``file_path`` and ``features``, the resized pixels from 0 to 1, of every readable bitmap."""
+    described = _map_bitmaps(
+        files, lambda pixels: {"features": _thumbnail(pixels, side)}, "features array<double>"
+    )
     return described.where("problem IS NULL").drop("problem")
+
+
+def decoded_features(decoded: DataFrame, side: int) -> DataFrame:
+    """The same features from an ``image`` column of Spark's image source."""
+
+    def as_rgb(image: pa.StructScalar) -> np.ndarray:
+        height, width = image["height"].as_py(), image["width"].as_py()
+        stored = np.frombuffer(image["data"].as_buffer(), np.uint8).reshape(height, width, -1)
+        # Spark stores grey, or blue, green, red and perhaps opacity.
+        return stored.transpose(2, 0, 1)[[0, 0, 0] if stored.shape[2] == 1 else [2, 1, 0]]
+
+    @F.arrow_udf("array<double>")
+    def features(batch: pa.Array) -> pa.Array:
+        return from_matrix(np.array([_thumbnail(as_rgb(image), side) for image in batch]))
+
+    return decoded.select("file_path", features("image").alias("features"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.small import small_frame
+
 ROW_GROUP_BYTES = 128 * 2**20
 MIN_BYTES_PER_TASK = 128 * 2**10
 
@@ -72,8 +74,8 @@ def join_lookup(
     """Join rows whose keys may be badly skewed to a table with one row per key.
 
     A table within the session's broadcast threshold is left to the planner to broadcast. Otherwise
-    a sample of the keys finds the hot ones; their rows are salted over all shuffle partitions and
-    only their table rows are replicated. The sample steers the layout, never the result.
+    a sample of the keys finds the hot ones; their rows are salted over many partitions and only
+    their table rows are replicated. The sample steers the layout, never the result.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Where ``rows`` are costly to compute,
     ``keys_like`` names a cheaper frame with much the same keys to take the sample from.
@@ -82,16 +84,27 @@ def join_lookup(
     if estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold():
         return rows.join(table, keys, how)
 
-    fingerprint = F.xxhash64(*keys)
-    all_keys = (rows if keys_like is None else keys_like).select(fingerprint.alias("key"))
-    sample = all_keys.sample(fraction=min(1.0, SIGHTINGS_OF_HOT_KEY / hot_key_rows), seed=0)
-    frequent = sample.groupBy("key").count().where(F.col("count") >= SIGHTINGS_OF_HOT_KEY)
-    hot_keys = [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    fingerprint = F.xxhash64(*keys).alias("_fingerprint")
+    hot_keys = _salts_of_hot_keys((keys_like or rows).select(fingerprint), hot_key_rows)
     if not hot_keys:
         return rows.join(table, keys, how)
-
-    partitions = _settings(rows).numShufflePartitions()
-    salts = F.when(fingerprint.isin(hot_keys), 2 * partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salts = F.broadcast(small_frame(rows.sparkSession, hot_keys, "_fingerprint bigint, _salts int"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", fingerprint).join(salts, "_fingerprint", "left")
+        return marked.fillna({"_salts": 1}).select(*side.columns, salt.alias("_salt"))
+
+    scattered = with_salt(rows, F.pmod(F.hash(*rows.columns), "_salts"))
+    replicated = with_salt(table, F.expr("explode(sequence(0, _salts - 1))"))
+    return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(fingerprints: DataFrame, hot_key_rows: int) -> list[tuple[int, int]]:
+    """The most frequent keys, each with a number of salts in proportion to its rows."""
+    sample = fingerprints.sample(fraction=min(1.0, SIGHTINGS_OF_HOT_KEY / hot_key_rows), seed=0)
+    frequent = sample.groupBy(*sample.columns).count().where(F.col("count") >= SIGHTINGS_OF_HOT_KEY)
+    most = 4 * _settings(fingerprints).numShufflePartitions()
+    return [
+        (fingerprint, min(4 * sightings // SIGHTINGS_OF_HOT_KEY, most))
+        for fingerprint, sightings in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    ]

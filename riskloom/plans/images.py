@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import first_largest
@@ -15,7 +15,7 @@ from riskloom.operators import images, multiclass, roc
 from riskloom.operators.small import collect_small, count_by, hold
 from riskloom.operators.splitting import TEST, TRAIN
 from riskloom.session import cut_lineage, in_parallel
-from riskloom.sources.image_folders import read_image_folders
+from riskloom.sources.image_folders import list_image_files, read_decoded_images
 from riskloom.sources.runs import Run
 from riskloom.sources.tables import read_table
 
@@ -28,7 +28,7 @@ __all__ = [
 ]
 
 N_FOLDS = 5
-FEATURE_SIDE = 6
+THUMBNAIL_SIDE = 6
 REGULARISATION = 0.02
 
 
@@ -39,18 +39,18 @@ def index_image_folders(
 
     Writes the index and the class list. Content isn't checked.
     """
-    return _index(read_table(spark, tables_dir, "image_files"), output_dir)
+    files = read_table(spark, tables_dir, "image_files")
+    n_bytes = F.zeroifnull(F.length("file_bytes")).cast("bigint").alias("n_bytes")
+    return _index(files.select("file_path", n_bytes), output_dir)
 
 
 def index_image_tree(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Like :func:`index_image_folders`, for real files below ``root/train`` and ``root/test``."""
-    return _index(read_image_folders(spark, f"{root}/{TRAIN}", f"{root}/{TEST}"), output_dir)
+    return _index(list_image_files(spark, f"{root}/{TRAIN}", f"{root}/{TEST}"), output_dir)
 
 
 def _index(files: DataFrame, output_dir: str | None) -> DataFrame:
-    size = F.col("n_bytes") if "n_bytes" in files.columns else F.zeroifnull(F.length("file_bytes"))
     listed = files.where(images.has_extension(images.IMAGE_EXTENSIONS))
-    listed = listed.select("file_path", size.cast("bigint").alias("n_bytes"))
     labelled = cut_lineage(images.in_class_folders(listed))
     with Run(files.sparkSession, output_dir) as run:
         classes = run.write("classes", images.class_list(labelled))
@@ -77,27 +77,33 @@ def decode_resize_images(
 
 
 def train_image_classifier(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, side: int = THUMBNAIL_SIDE
 ) -> DataFrame:
     """Train one classifier per fold, keep the best fold's, and classify the test images with it.
 
-    The classifier is a softmax regression on thumbnail pixels. Writes each fold's metrics and
-    confusion matrix, the chosen model, and the test report, confusion matrix and ROC curves.
+    The classifier is a softmax regression on the pixels of thumbnails with the given side. Writes
+    each fold's metrics and confusion matrix, the chosen model, and the test report, confusion
+    matrix and ROC curves.
     """
-    return _train(read_table(spark, tables_dir, "image_files"), output_dir)
+    files = images.in_class_folders(read_table(spark, tables_dir, "image_files"))
+    return _train(images.bitmap_features(files, side), output_dir)
 
 
 def train_on_image_folders(
-    spark: SparkSession, train_dir: str, test_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    train_dir: str,
+    test_dir: str,
+    output_dir: str | None = None,
+    side: int = THUMBNAIL_SIDE,
 ) -> DataFrame:
-    """Like :func:`train_image_classifier`, for two real folders of class folders."""
-    return _train(read_image_folders(spark, train_dir, test_dir), output_dir)
+    """Like :func:`train_image_classifier`, for real folders of JPEG, PNG or BMP files by class."""
+    decoded = read_decoded_images(spark, train_dir, test_dir)
+    return _train(images.decoded_features(decoded, side), output_dir)
 
 
-def _train(files: DataFrame, output_dir: str | None) -> DataFrame:
-    spark = files.sparkSession
-    decoded = images.pixel_features(images.in_class_folders(files), FEATURE_SIDE)
-    labelled = cut_lineage(images.in_class_folders(decoded))
+def _train(thumbnails: DataFrame, output_dir: str | None) -> DataFrame:
+    spark = thumbnails.sparkSession
+    labelled = cut_lineage(images.in_class_folders(thumbnails))
     classes = hold(images.class_list(labelled))
     names = [row.class_name for row in sorted(classes.collect(), key=lambda row: row.class_index)]
     indexed = images.with_class_and_fold(labelled, classes, N_FOLDS)
@@ -152,7 +158,7 @@ def _classify(examples: DataFrame, model: LogisticRegressionModel, n_classes: in
 
 def _write_fold_results(
     run: Run, training: DataFrame, models: Mapping[int, LogisticRegressionModel], n_classes: int
-):
+) -> Row:
     """Validate each fold's model; return the metrics of the most accurate, the first on ties."""
     validated = (
         _classify(training.where(F.col("fold") == fold), model, n_classes)

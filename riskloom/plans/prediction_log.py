@@ -33,6 +33,7 @@ __all__ = [
     "factor_advice_text",
 ]
 
+_CREATED = "_CREATED"
 _YES_OR_NO = ("smoke", "alco", "active")
 _LEVELS_WITH_MESSAGE = (*RISK_LEVELS, "Very High")
 
@@ -48,8 +49,9 @@ def append_prediction_log(
     """
     log_path = table_path(output_folder(spark, output_dir), "predictions")
     stored = read_table(spark, tables_dir, "predictions")
-    if not files.exists(spark, f"{log_path}/_SUCCESS"):
+    if not files.exists(spark, f"{log_path}/{_CREATED}"):
         append_missing(stored, log_path, "prediction_id")
+        files.write_text(spark, f"{log_path}/{_CREATED}", "")
     append_missing(_log_rows(spark, tables_dir).select(stored.columns), log_path, "prediction_id")
 
     before = stored.groupBy("user_id").agg(F.count("*").alias("n_before"))

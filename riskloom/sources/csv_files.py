@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.text import unescaped_path
 from riskloom.operators.ordering import numbered
 from riskloom.sources import files
 
@@ -22,7 +23,7 @@ def read_csv_lines(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
     if not text.inputFiles():
         raise FileNotFoundError(f"There are no CSV files in {root}")
     lines = text.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        unescaped_path("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+@contextmanager
+def staging_area(spark: SparkSession, table: str) -> Iterator[str]:
+    """A new hidden folder in a table. If the block succeeds, its data files join the table."""
+    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    yield staging
+    file_system, own_folder = _locate(spark, staging)
+    for name in list_names(spark, staging):
+        if not name.startswith("_"):
+            source, target = (_locate(spark, f"{folder}/{name}")[1] for folder in (staging, table))
+            if not file_system.rename(source, target):
+                raise OSError(f"Couldn't move {name} from {staging} into {table}")
+    file_system.delete(own_folder, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails rather than replace one."""
     file_system, location = _locate(spark, path)

@@ -1,26 +1,46 @@
-"""Folder trees of labelled images."""
+"""Folder trees of labelled images. Paths come out as 'train/CLASS/…' and 'test/CLASS/…'."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.text import unescaped_path
 from riskloom.sources import files
 
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+
+
+def _read_both(
+    spark: SparkSession, train_dir: str, test_dir: str, read: Callable[[str], DataFrame]
+) -> DataFrame:
+    def read_split(split: str, folder: str) -> DataFrame:
+        root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder))
+        path = F.regexp_replace("file_path", _SCHEME_AND_HOST, "")
+        below_root = F.substr(path, F.lit(len(root) + 1))
+        return read(folder).withColumn("file_path", F.concat(F.lit(split), below_root))
+
+    return read_split("train", train_dir).unionByName(read_split("test", test_dir))
+
+
+def list_image_files(spark: SparkSession, train_dir: str, test_dir: str) -> DataFrame:
+    """``file_path`` and ``n_bytes`` of every file, from the listing alone: none is opened."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+
+    def read(folder: str) -> DataFrame:
+        return reader.load(folder).selectExpr("path AS file_path", "length AS n_bytes")
+
+    return _read_both(spark, train_dir, test_dir, read)
 
-def read_image_folders(spark: SparkSession, train_dir: str, test_dir: str) -> DataFrame:
-    """Two folders of class folders as ``file_path`` ('train/CLASS/…') and ``file_bytes``.
 
-    ``n_bytes`` comes from the listing, so a job that needs no content opens no file.
-    """
+def read_decoded_images(spark: SparkSession, train_dir: str, test_dir: str) -> DataFrame:
+    """``file_path`` and ``image`` of every file that Spark can decode, such as JPEG and PNG."""
+    reader = spark.read.format("image").options(recursiveFileLookup=True, dropInvalid=True)
 
-    def read(split: str, folder: str) -> DataFrame:
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        below_folder = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 1))
-        return found.select(
-            F.concat(F.lit(split), below_folder).alias("file_path"),
-            F.col("content").alias("file_bytes"),
-            F.col("length").alias("n_bytes"),
-        )
+    def read(folder: str) -> DataFrame:
+        return reader.load(folder).withColumn("file_path", unescaped_path("image.origin"))
 
-    return read("train", train_dir).unionByName(read("test", test_dir))
+    return _read_both(spark, train_dir, test_dir, read)

@@ -1,3 +1,5 @@
+import struct
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -6,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.functions.bitmaps import decode_bitmap, resize
+from riskloom.operators.images import decoded_features
 from riskloom.plans import images
+from riskloom.sources.image_folders import read_decoded_images
 from riskloom.sources.runs import read_latest
 from tests.awkward_tables import bitmap
 from tests.support import read_json, read_rows, write_tables
@@ -80,6 +84,32 @@ def test_the_classifier_learns_the_sample_classes(spark, sample_tables, tmp_path
     assert read_latest(spark, str(tmp_path), "test_report").count() == len(names) + 2
 
 
+def png(pixels: np.ndarray) -> bytes:
+    def chunk(content: bytes) -> bytes:
+        return struct.pack(f">I{len(content)}sI", len(content) - 4, content, zlib.crc32(content))
+
+    height, width, n_channels = pixels.shape
+    header = struct.pack(">IIBB3x", width, height, 8, {3: 2, 4: 6}[n_channels])
+    rows = zlib.compress(b"".join(b"\0" + row.tobytes() for row in pixels.astype(np.uint8)))
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR" + header) + chunk(b"IDAT" + rows) + chunk(b"IEND")
+
+
+def test_all_file_formats_give_the_same_features(spark, tmp_path):
+    pixels = np.random.default_rng(2).integers(0, 256, (9, 7, 4))
+    files = {
+        "train/é +/plain.png": png(pixels[:, :, :3]),
+        "train/é +/with opacity.png": png(pixels),
+        "test/é +/plain.bmp": bitmap(pixels[:, :, :3]),
+    }
+    for path, content in (files | {"test/é +/notes.png": b"plain text"}).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    decoded = read_decoded_images(spark, f"{tmp_path}/train", f"{tmp_path}/test")
+    expected = resize(pixels[:, :, :3].transpose(2, 0, 1), 4).ravel() / 255
+    features = dict(decoded_features(decoded, 4).collect())
+    assert features == dict.fromkeys(files, pytest.approx(expected))
+
+
 @pytest.fixture
 def tree(tmp_path) -> Path:
     """Real folders: two plain classes, one with a single image, and one only among the tests."""
