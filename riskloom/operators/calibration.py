@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.numbers import logistic
-from riskloom.operators.ordering import SLICE, range_slices
 from riskloom.operators.small import collect_small, small_frame
 
 _MAX_NEWTON_PASSES = 200
@@ -47,8 +46,7 @@ class Isotonic:
 
 
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring blocks of scores until their positive rates strictly increase."""
-    blocks = blocks.sort_values("low")
+    """Merge neighbours among ordered blocks of scores until their positive rates rise."""
     pooled: list[tuple[int, int, int]] = []
     for start, (positives, n) in enumerate(zip(blocks.positives.tolist(), blocks.n.tolist())):
         while pooled and pooled[-1][1] * n >= positives * pooled[-1][2]:
@@ -66,14 +64,27 @@ def isotonic_knots(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Adjacent violators may be pooled in any order, so every range slice pools its own scores first.
     Of m rows typically some m^(1/3) blocks remain, and only these meet in the group's last merge.
     """
+    by = list(by)
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = []
+        for batch in batches:
+            groups = pd.concat([*unfinished, batch]).groupby(by, sort=False, dropna=False)
+            pooled = [_pool_violators(group) for _, group in groups]
+            unfinished = pooled[-1:]
+            yield from pooled[:-1]
+        yield from unfinished
+
+    def pooled_within_partitions(blocks: DataFrame) -> DataFrame:
+        return blocks.sortWithinPartitions(*by, "low").mapInPandas(pool, blocks.schema)
+
     ties = (
         scores.groupBy(*by, F.col("score").alias("low"))
         .agg(F.expr("count_if(positive) AS positives"), F.count("*").alias("n"))
         .withColumn("high", F.col("low"))
     )
-    blocks = range_slices(ties, ["low"], by)
-    for keys in ([*by, SLICE], by):
-        blocks = blocks.groupBy(*keys).applyInPandas(_pool_violators, blocks.schema)
+    per_slice = pooled_within_partitions(ties.repartitionByRange(*by, "low"))
+    blocks = pooled_within_partitions(per_slice.repartition(*by))
     return blocks.selectExpr(
         *by, "explode(array_distinct(array(low, high))) AS score", "positives / n AS calibrated"
     )

@@ -47,10 +47,11 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: many slices, and no automatic broadcast."""
+    """Make small inputs take the paths of large ones: many slices and batches, no broadcast."""
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
     with settings(spark, large):
         yield
