@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw, uniform
-from riskloom.operators.layout import join_lookup
+from riskloom.operators.layout import join_lookup, sized
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import numbered
 from riskloom.schemas import KEY, LABEL, SEED
@@ -71,10 +71,11 @@ def synthetic_rows(
         }
     )
     bases = members.select("base_no", KEY, F.col("features").alias("base"))
-    paired = join_lookup(orders, bases, ["base_no"]).join(neighbours, [KEY, "neighbour_rank"])
+    based = join_lookup(orders, bases, ["base_no"], table_rows=n_minority)
+    paired = based.join(sized(neighbours, k * n_minority), [KEY, "neighbour_rank"])
     # All copies of a much repeated record share their neighbours, which makes those hot keys.
     targets = members.select(F.col(KEY).alias("neighbour_id"), F.col("features").alias("target"))
-    segments = join_lookup(cut_lineage(paired), targets, ["neighbour_id"])
+    segments = join_lookup(cut_lineage(paired), targets, ["neighbour_id"], table_rows=n_minority)
     return segments.withColumn("gap", uniform("synthetic_id", "gap", seed)).select(
         "synthetic_id",
         F.col(KEY).alias("base_id"),

@@ -12,6 +12,7 @@ from riskloom.operators.small import small_frame
 ROW_GROUP_BYTES = 128 * 2**20
 MIN_BYTES_PER_TASK = 128 * 2**10
 
+MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 SIGHTINGS_OF_HOT_KEY = 50
@@ -36,7 +37,7 @@ def shuffle_width(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str, bytes_per_task: int = MIN_BYTES_PER_TASK) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work.
 
-    A table below one Parquet row group is scanned by a single task. Larger tables already come in
+    A table that fits one Parquet row group is scanned by a single task. Larger tables come in
     many splits and are returned as they are, without a shuffle. ``keys`` must identify a row.
     """
     size = estimated_bytes(rows)
@@ -63,25 +64,39 @@ def explode_computed(rows: DataFrame, array: str, position: str, element: str) -
     return exploded.where(F.col(position).isNotNull()).drop(array)
 
 
+def sized(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a join side of known size for a broadcast if it is small, else for a shuffle.
+
+    The optimiser counts an array as one element, so it would broadcast large tables of features.
+    """
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    table_rows: int | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join rows whose keys may be badly skewed to a table with one row per key.
 
-    A table within the session's broadcast threshold is left to the planner to broadcast. Otherwise
-    a sample of the keys finds the hot ones; their rows are salted over many partitions and only
-    their table rows are replicated. The sample steers the layout, never the result.
+    A small table is broadcast; it is measured by ``table_rows`` if that is known, else against the
+    session's threshold. For a large one, a sample of the keys finds the hot ones; their rows are
+    salted over many partitions and only their table rows are replicated. The sample steers the
+    layout, never the result.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Where ``rows`` are costly to compute,
     ``keys_like`` names a cheaper frame with much the same keys to take the sample from.
     """
     keys = list(keys)
-    if estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold():
+    if table_rows is None:
+        is_small = estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+    else:
+        is_small, table = table_rows <= MAX_BROADCAST_ROWS, sized(table, table_rows)
+    if is_small:
         return rows.join(table, keys, how)
 
     fingerprint = F.xxhash64(*keys).alias("_fingerprint")

@@ -1,5 +1,6 @@
 """What the jobs on the prediction log return, in DuckDB's SQL."""
 
+from riskloom.functions.wording import ADVICE, REASON_ENDINGS
 from riskloom.plans.scoring_sql import USABLE_REQUESTS
 from riskloom.plans.shared_sql import KNOWN_USER, LOG, each, number, tally, text
 
@@ -53,22 +54,15 @@ SELECT prediction_id, if({number("r", "cardio")} = 1, 'Present', 'Absent') AS ca
 FROM (SELECT *, {each(_ANSWER, ("gender", "smoke", "alco", "active", "cholesterol", "gluc"))}
     FROM {LOG})"""
 
+_WORDING = ", ".join(str((level, REASON_ENDINGS[level], ADVICE[level])) for level in ADVICE)
+
 LEVEL_EXPLANATIONS = f"""
 SELECT prediction_id,
     printf('Based on your input data, including your age (%s), blood pressure (%s), %s',
         {_shown(f"coalesce({number('d', 'age_years')}, 0)")},
         coalesce({text("d", "bp_category")}, 'Unknown'), ending) AS reason,
     'Consider the following actions: ' || actions AS advice
-FROM {LOG} JOIN (VALUES
-    ('Low', 'and other factors, you have a low risk.',
-        'Continue maintaining a healthy lifestyle with regular exercise and a balanced diet.'),
-    ('Moderate', 'and other health indicators, you have a moderate risk.',
-        'Schedule a check-up with your doctor, consider lifestyle modifications, '
-        || 'and monitor your blood pressure regularly.'),
-    ('High', 'cholesterol level, and other risk factors, you have a high risk.',
-        'Consult with a healthcare professional as soon as possible, follow a heart-healthy diet, '
-        || 'exercise regularly, and consider medication if prescribed.')
-) wording(risk_level, ending, actions) ON risk_level = {_LEVEL}"""
+FROM {LOG} JOIN (VALUES {_WORDING}) wording(risk_level, ending, actions) ON risk_level = {_LEVEL}"""
 
 _STATED = f"coalesce({number('d', '@')}, 0) AS @"
 

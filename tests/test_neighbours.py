@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from riskloom.operators import cells, neighbours
+from riskloom.operators import cells, layout, neighbours
 from riskloom.plans import preparation, sampling
 from riskloom.schemas import MEASURES
 from riskloom.sources.runs import read_latest
@@ -123,6 +123,12 @@ def test_synthetic_patients_lie_between_near_neighbours(spark, sample_tables, mi
     assert balanced[0] == balanced[1] == len(ids) + len(rows)
 
 
+def test_oversampling_gives_the_same_rows_by_shuffle_joins(spark, tiny_tables, monkeypatch):
+    expected = sorted(sampling.oversample_minority(spark, tiny_tables).collect())
+    monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 0)
+    assert sorted(sampling.oversample_minority(spark, tiny_tables).collect()) == expected
+
+
 @pytest.mark.parametrize(("n_ill", "n_synthetic"), [(0, 0), (1, 0), (2, 8), (10, 0), (13, 3)])
 def test_oversampling_of_tiny_classes(spark, tmp_path, n_ill, n_synthetic):
     patients = [
