@@ -64,6 +64,8 @@ class Progress(NamedTuple):
 
 
 class BinnedRows:
+    """A training set as checkpointed blocks. ``edges`` holds each feature's bin limits."""
+
     def __init__(self, data: TrainingSet, base_log_odds: Sequence[float]):
         self.edges = edges = _bin_edges(data)
         self.first_slots = np.cumsum([0, *(len(cuts) + 1 for cuts in edges)])

@@ -28,7 +28,13 @@ from riskloom.models.classifiers import (
     SoftVote,
 )
 from riskloom.operators.calibration import Isotonic, Sigmoid
-from riskloom.operators.model_registry import DEFAULT_THRESHOLD, FOLDER_PREFERENCE, served_models
+from riskloom.operators.model_registry import (
+    CALIBRATED_PREFIX,
+    DEFAULT_THRESHOLD,
+    FOLDER_PREFERENCE,
+    PLAIN_PREFIX,
+    served_models,
+)
 from riskloom.operators.requests import aligned_features
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.small import collect_small, small_frame
@@ -82,6 +88,8 @@ class RiskModel:
 
 
 class ModelFolder:
+    """The files of one training run, laid out as described above."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -138,7 +146,8 @@ class ModelFolder:
             return _KINDS[kind](**{name: restore(value) for name, value in part.items()})
 
         document = files.read_json(self.spark, f"{self.path}/{saved_name}{_MODEL_SUFFIX}")
-        return RiskModel(saved_name, self.load_scaler(), restore(document))
+        model_type = saved_name.removeprefix(PLAIN_PREFIX).removeprefix(CALIBRATED_PREFIX)
+        return RiskModel(model_type, self.load_scaler(), restore(document))
 
     def load_best(self) -> RiskModel:
         """The model that the metrics rank first, with its threshold; or the only one saved."""
@@ -176,13 +185,23 @@ def load_coefficient_table(spark: SparkSession, path: str) -> RiskModel:
 
 
 def load_model(spark: SparkSession, path: str, threshold: float | None = None) -> RiskModel:
-    """The model at a path: a coefficient table, a training job's output or one of its runs.
+    """The model at a path, with another threshold if one is given.
 
-    A path that holds the outputs of several training jobs is searched in the order of preference.
+    The path may be a coefficient table or one ``.model.json`` file. It may also be a training job's
+    output or one of its runs, which serves its best model, or hold several such outputs, which are
+    tried in the order of preference.
     """
-    outputs = [path, *(f"{path}/{name}" for name in FOLDER_PREFERENCE)]
-    runs = (latest_run(spark, output) for output in outputs)
-    found = path if files.is_file(spark, path) else next(filter(None, runs), path)
-    folder = ModelFolder(spark, found)
-    model = folder.load_best() if folder.saved_names() else load_coefficient_table(spark, path)
+    model = _load(spark, path)
     return model if threshold is None else replace(model, threshold=threshold)
+
+
+def _load(spark: SparkSession, path: str) -> RiskModel:
+    if path.endswith(_MODEL_SUFFIX):
+        parent, _, file_name = files.qualified(spark, path).rpartition("/")
+        return ModelFolder(spark, parent).load(file_name.removesuffix(_MODEL_SUFFIX))
+    if not files.is_file(spark, path):
+        for output in (path, *(f"{path}/{name}" for name in FOLDER_PREFERENCE)):
+            folder = ModelFolder(spark, latest_run(spark, output) or output)
+            if folder.saved_names():
+                return folder.load_best()
+    return load_coefficient_table(spark, path)

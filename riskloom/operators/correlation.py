@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import finite
 from riskloom.operators.small import small_frame
-from riskloom.operators.summaries import Moments
 
 _SUMS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 _EXTREMES = ("min_a", "min_b", "max_a", "max_b")
@@ -19,9 +19,7 @@ _PARTIALS = "column_a string, column_b string, " + ", ".join(
 )
 
 
-def pairwise_correlations(
-    rows: DataFrame, columns: Sequence[str], moments: Mapping[str, Moments]
-) -> DataFrame:
+def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_a, column_b, n, r`` for every ordered pair, over the rows where both are finite.
 
     ``pyspark.ml.stat.Correlation`` can't skip gaps pair by pair, and a ``corr`` per pair is too
@@ -30,7 +28,8 @@ def pairwise_correlations(
     """
     columns = list(columns)
     width = len(columns)
-    centre = np.array([moments[name].mean if name in moments else 0.0 for name in columns])
+    means = rows.agg(*(F.avg(finite(name)) for name in columns)).first()
+    centre = np.array([mean or 0.0 for mean in means])
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, sums, squares, products = np.zeros((4, width, width))

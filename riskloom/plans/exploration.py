@@ -67,7 +67,7 @@ def explore_patients(
                 "histograms": _density_histograms(counts, percentiles),
                 "density_curves": charts.density_curves(counts, moments),
                 "qq_points": charts.qq_points(spark, percentiles),
-                "correlations": pairwise_correlations(charted, CHARTED, moments),
+                "correlations": pairwise_correlations(charted, CHARTED),
             }
         )
     return written["summary"]
@@ -208,5 +208,4 @@ def normal_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson's r for every two numeric columns, each pair over the rows that have both."""
-    patients = _charted_patients(spark, tables_dir)
-    return pairwise_correlations(patients, CHARTED, summaries.column_moments(patients, CHARTED))
+    return pairwise_correlations(_charted_patients(spark, tables_dir), CHARTED)

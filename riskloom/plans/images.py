@@ -86,7 +86,7 @@ def train_image_classifier(
     matrix and ROC curves.
     """
     files = images.in_class_folders(read_table(spark, tables_dir, "image_files"))
-    return _train(images.bitmap_features(files, side), output_dir)
+    return _train(images.bitmap_features(files, side), side, output_dir)
 
 
 def train_on_image_folders(
@@ -98,10 +98,10 @@ def train_on_image_folders(
 ) -> DataFrame:
     """Like :func:`train_image_classifier`, for real folders of JPEG, PNG or BMP files by class."""
     decoded = read_decoded_images(spark, train_dir, test_dir)
-    return _train(images.decoded_features(decoded, side), output_dir)
+    return _train(images.decoded_features(decoded, side), side, output_dir)
 
 
-def _train(thumbnails: DataFrame, output_dir: str | None) -> DataFrame:
+def _train(thumbnails: DataFrame, side: int, output_dir: str | None) -> DataFrame:
     spark = thumbnails.sparkSession
     labelled = cut_lineage(images.in_class_folders(thumbnails))
     classes = hold(images.class_list(labelled))
@@ -111,7 +111,7 @@ def _train(thumbnails: DataFrame, output_dir: str | None) -> DataFrame:
     training = examples.where(F.col("split") == TRAIN)
 
     with Run(spark, output_dir) as run:
-        run.report(classes={name: index for index, name in enumerate(names)})
+        run.report(classes={name: index for index, name in enumerate(names)}, thumbnail_side=side)
         models = _fit_per_fold(training)
         best = _write_fold_results(run, training, models, len(names))
         run.report(best_fold=best.fold, val_accuracy=best.accuracy)

@@ -9,7 +9,7 @@ from riskloom.functions import wording
 from riskloom.functions.clinical import RISK_LEVELS
 from riskloom.functions.draws import derived_uuid
 from riskloom.functions.text import percent_text
-from riskloom.models.store import load_model
+from riskloom.models.store import RiskModel, load_model
 from riskloom.operators import assessment
 from riskloom.operators.documents import Kind, with_fields
 from riskloom.operators.layout import join_lookup, spread, where_computed
@@ -19,7 +19,7 @@ from riskloom.operators.requests import parse_payloads, usable
 from riskloom.session import cut_lineage
 from riskloom.sources import files
 from riskloom.sources.runs import Run, output_folder, read_latest
-from riskloom.sources.tables import append_missing, read_as, read_table, table_path
+from riskloom.sources.tables import append_rows, read_as, read_table, table_path
 
 __all__ = [
     "append_prediction_log",
@@ -33,7 +33,6 @@ __all__ = [
     "factor_advice_text",
 ]
 
-_CREATED = "_CREATED"
 _YES_OR_NO = ("smoke", "alco", "active")
 _LEVELS_WITH_MESSAGE = (*RISK_LEVELS, "Very High")
 
@@ -49,10 +48,10 @@ def append_prediction_log(
     """
     log_path = table_path(output_folder(spark, output_dir), "predictions")
     stored = read_table(spark, tables_dir, "predictions")
-    if not files.exists(spark, f"{log_path}/{_CREATED}"):
-        append_missing(stored, log_path, "prediction_id")
-        files.write_text(spark, f"{log_path}/{_CREATED}", "")
-    append_missing(_log_rows(spark, tables_dir).select(stored.columns), log_path, "prediction_id")
+    _create_log(stored, log_path)
+    requests = _unlogged_requests(spark, tables_dir, log_path)
+    model = load_model(spark, table_path(tables_dir, "served_model"))
+    append_rows(_as_log_rows(requests, model).select(stored.columns), log_path)
 
     before = stored.groupBy("user_id").agg(F.count("*").alias("n_before"))
     after = (
@@ -68,16 +67,37 @@ def append_prediction_log(
     )
 
 
-def _log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = load_model(spark, table_path(tables_dir, "served_model"))
+def _create_log(stored: DataFrame, log_path: str) -> None:
+    """Copy the stored log unless that has been done; complete a copy that was cut short."""
+    spark, marker = stored.sparkSession, f"{log_path}/_CREATED"
+    if files.exists(spark, marker):
+        return
+    if files.exists(spark, log_path):
+        stored = stored.join(read_as(spark, log_path, "predictions"), "prediction_id", "left_anti")
+    append_rows(stored, log_path)
+    files.write_text(spark, marker, "")
+
+
+def _unlogged_requests(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
+    """A request is logged under its own time, so only that period of the log has to be searched."""
     requests = read_table(spark, tables_dir, "score_requests")
     accounts = read_table(spark, tables_dir, "app_users")
-    signed_in = of_known_users(requests.distinct(), accounts, keys_like=requests)
-    kept_whole = spread(signed_in, "request_id").withColumn("patient_data", F.col("payload"))
+    period = requests.agg(F.min("received_at"), F.max("received_at")).first()
+    first, last = (F.lit(time and time.isoformat()).cast("timestamp_ntz") for time in period)
+    logged = read_as(spark, log_path, "predictions").where(F.col("created_at").between(first, last))
+    prediction_id = derived_uuid("prediction", "request_id", "user_id", "received_at")
+    return (
+        of_known_users(requests.distinct(), accounts, keys_like=requests)
+        .withColumn("prediction_id", prediction_id)
+        .join(logged, "prediction_id", "left_anti")
+    )
+
+
+def _as_log_rows(requests: DataFrame, model: RiskModel) -> DataFrame:
+    kept_whole = spread(requests, "request_id").withColumn("patient_data", F.col("payload"))
     scored = model.score(usable(parse_payloads(kept_whole, model.feature_names)))
     return assessment.decide(scored, model.threshold).withColumns(
         {
-            "prediction_id": derived_uuid("prediction", "request_id", "user_id", "received_at"),
             "prediction_result": assessment.response(model.model_type, model.importances),
             "created_at": F.col("received_at"),
         }

@@ -34,15 +34,11 @@ def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
 
 
-def append_missing(rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose key a Parquet table lacks, creating the table if need be.
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Append to a Parquet table, creating it if need be.
 
-    Repeating the call adds nothing, and it completes an append that was cut short. The rows are
-    staged because a plain append would also commit the task files that a killed one left behind.
+    A crash may leave some of the rows in the table, but never in limbo: they are staged, because a
+    plain append would also commit the task files that a killed one left behind.
     """
-    spark = rows.sparkSession
-    if files.exists(spark, path):
-        stored = spark.read.schema(rows.select(key).schema).parquet(path)
-        rows = rows.join(stored, key, "left_anti").select(rows.columns)
-    with files.staging_area(spark, path) as staging:
+    with files.staging_area(rows.sparkSession, path) as staging:
         rows.write.parquet(staging)

@@ -5,7 +5,6 @@ import pytest
 
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.patients import unpack_features
-from riskloom.operators.summaries import column_moments
 from riskloom.plans import exploration, preparation
 from riskloom.schemas import MEASURES
 from riskloom.sources.runs import read_latest
@@ -76,7 +75,7 @@ def test_correlation_survives_large_offsets_and_spots_locally_constant_columns(s
     values = [(1e12 + n, -2.0 * n, 0.1, 1.0 * n) for n in range(30)]
     values += [(1e12 + n, -2.0 * n, 7.0, None) for n in range(30, 60)]
     rows = spark.createDataFrame(values, ["offset", "falling", "step", "early"])
-    pairs = pairwise_correlations(rows, rows.columns, column_moments(rows, rows.columns)).collect()
+    pairs = pairwise_correlations(rows, rows.columns).collect()
     found = {(a, b): (n, r) for a, b, n, r in pairs}
     assert found["offset", "falling"] == (60, pytest.approx(-1, abs=1e-12))
     assert found["step", "early"] == found["early", "step"] == (30, None)

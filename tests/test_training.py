@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.models.store import ModelFolder, load_model
 from riskloom.operators.patients import trainable
-from riskloom.plans import attribution, scoring, selection, training, tuning
+from riskloom.plans import attribution, evaluation, scoring, selection, training, tuning
 from riskloom.schemas import FEATURES, MEASURES
 from riskloom.sources.runs import latest_run, read_latest
 from riskloom.sources.tables import read_table, table_path
@@ -42,17 +42,20 @@ def objective(x, labels, penalty, weights):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample_tables"])
-def test_logistic_fits_reach_their_minimum(spark, request, tables):
+def test_logistic_fits_reach_their_minimum(spark, request, tmp_path, tables):
     tables_dir = request.getfixturevalue(tables)
     patients = trainable_patients(tables_dir)
     measures, labels = patients[list(MEASURES)], patients.cardio.to_numpy()
     x = ((measures - measures.mean()) / measures.std(ddof=0).replace(0, 1)).to_numpy()
-    fitted = tuning.fit_logistic_regression(spark, tables_dir).toPandas().set_index("feature_name")
+    coefficients = tuning.fit_logistic_regression(spark, tables_dir, str(tmp_path))
+    fitted = coefficients.toPandas().set_index("feature_name")
     for penalty in ("l1", "l2"):
         own = fitted[fitted.penalty == penalty].loc[[*MEASURES, "intercept"]]
         attained = objective(x, labels, penalty, own.coefficient.to_numpy())
         assert own.objective.tolist() == pytest.approx([attained] * 14, rel=1e-9)
         assert attained == pytest.approx(least_objective(x, labels, penalty), rel=1e-5)
+        saved = load_model(spark, f"{tmp_path}/run-000001/logistic_regression_{penalty}.model.json")
+        assert saved.classifier.coefficients == own.coefficient.tolist()[:-1]
 
 
 def test_no_logistic_fit_without_both_classes(spark, tmp_path):
@@ -72,14 +75,15 @@ def test_tuning_picks_the_better_candidate_and_generalises(spark, sample_tables,
     weak, strong = read_json(tmp_path, "run-000001/candidates.json")
     assert np.mean(list(strong["fold_aucs"].values())) == pytest.approx(winner.cv_auc)
     assert weak["mean_auc"] < winner.cv_auc
-    assert load_model(spark, str(tmp_path)).feature_names == list(FEATURES)
+    saved = load_model(spark, str(tmp_path))
+    assert (saved.model_type, saved.feature_names) == (family, list(FEATURES))
     if family == "weighted_boosting":
         class_means = scored[scored.split == "train"].groupby("cardio").probability.mean()
         assert 0.45 < class_means.mean() < 0.55
 
 
 def assert_metrics_describe_the_written_scores(spark, metrics, output):
-    scores = read_latest(spark, output, "holdout_scores").toPandas()
+    scores = read_latest(spark, output, "test_scores").toPandas()
     for row in metrics:
         own = scores[scores.model_name == row.model_name]
         assert row.tp == ((own.score > 0.5) & own.positive).sum() > 0
@@ -101,6 +105,7 @@ def test_the_ensemble_job_saves_what_scoring_needs(spark, sample_tables, tmp_pat
 
     folder = ModelFolder(spark, latest_run(spark, output))
     assert len(folder.saved_names()) == 10
+    assert evaluation.cross_validated_auc(spark, folder.path).where("auc > 0.7").count() == 4 * 5
     patients = trainable(read_table(spark, sample_tables, "patients"))
     patients = patients.where("bp_category = 'Elevated' AND bp_category_encoded = 'Elevated'")
     rescored = folder.load("ensemble_model").score(patients).toPandas()
