@@ -2,31 +2,52 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite
 from riskloom.operators import summaries
-from riskloom.operators.small import collect_small
 
 FillValues = Mapping[str, float | None]
 
+_FAR = sys.float_info.max
+
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> FillValues:
-    """The exact median of each column's finite values; ``None`` if it has none."""
-    found = summaries.exact_percentiles(summaries.value_counts(rows, columns))
-    return {name: found[name].at[50] if name in found else None for name in columns}
+    """The exact median of each column's finite values; ``None`` if it has none.
+
+    A sketch brackets each median, and the values outside are only counted, as too low or too high.
+    So just half a percent of the values is ranked. Should a bracket ever miss, all of them are.
+    """
+    brackets = summaries.sketched_quantiles(rows, columns, [0.4975, 0.5025])
+    brackets = {name: bracket for name, bracket in brackets.items() if bracket}
+
+    def bracketed(name: str) -> Column:
+        (low, high), value = brackets[name], finite(name)
+        return F.when(value < low, -_FAR).when(value > high, _FAR).otherwise(value)
+
+    medians = _ranked_medians(rows.withColumns({x: bracketed(x) for x in brackets}), list(brackets))
+    missed = [name for name, (low, high) in brackets.items() if not low <= medians[name] <= high]
+    return dict.fromkeys(columns) | medians | _ranked_medians(rows, missed)
+
+
+def _ranked_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    if not columns:
+        return {}
+    percentiles = summaries.exact_percentiles(summaries.value_counts(rows, columns))
+    return {name: column.at[50] for name, column in percentiles.items()}
 
 
 def approximate_medians(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = summaries.RANK_ERROR
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
 ) -> FillValues:
     """Medians of bounded rank error, from one scan that shuffles nothing but sketches."""
-    by_column = summaries.finite_values(rows, columns).groupBy("column_name")
-    found = dict(collect_small(by_column.agg(summaries.approximate_quantile(0.5, rank_error))))
-    return {name: found.get(name) for name in columns}
+    values = rows.select(*(finite(name).alias(name) for name in columns))
+    found = values.approxQuantile(list(columns), [0.5], rank_error / 2)
+    return {name: median[0] if median else None for name, median in zip(columns, found)}
 
 
 def fill_gaps(rows: DataFrame, fill_values: FillValues) -> DataFrame:

@@ -12,11 +12,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import finite, is_finite
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.small import collect_small
 
-RANK_ERROR = 0.001
+# At this size a KLL sketch's rank error has a deviation of about 0.0001.
+_SKETCH_SIZE = 12_000
+_TASKS_PER_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,27 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
     }
 
 
-def approximate_quantile(quantile: float | list[float], rank_error: float = RANK_ERROR) -> Column:
-    """A mergeable sketch over ``value`` that returns values of the column itself."""
-    return F.percentile_approx("value", quantile, math.ceil(4 / rank_error))
+def sketched_quantiles(
+    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float]
+) -> dict[str, list[float] | None]:
+    """Values of each column at about these ranks, from KLL sketches that are merged in two steps.
+
+    The sketch is several times quicker than ``approxQuantile``, but it is randomised: on a large
+    column two runs may return neighbouring values.
+    """
+    merge_group = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS _merge_group")
+    sketches = (
+        rows.select(merge_group, *(finite(name).alias(name) for name in columns))
+        .groupBy("_merge_group")
+        .agg(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in columns))
+        .agg(*(F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in columns))
+    )
+
+    def read_off(sketch: str) -> Column:
+        values = F.kll_sketch_get_quantile_double(sketch, F.lit(list(quantiles)))
+        return F.when(F.kll_sketch_get_n_double(sketch) > 0, values).alias(sketch)
+
+    return sketches.select(*map(read_off, columns)).first().asDict()
 
 
 def exact_percentiles(counts: DataFrame) -> dict[str, Percentiles]:

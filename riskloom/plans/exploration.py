@@ -104,32 +104,24 @@ def sample_patients(spark: SparkSession, tables_dir: str, fraction: float = 0.01
 
 
 def describe_patients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A numeric summary from a single scan: exact moments, and quartiles of bounded rank error."""
+    """A numeric summary without a sort: exact moments, and quartiles within 0.1% of their rank."""
     columns = (*MEASURES, LABEL)
-    values = summaries.finite_values(read_table(spark, tables_dir, "patients"), columns)
-    every_column = small_frame(spark, zip(columns), "column_name string, value double")
-    return (
-        values.union(every_column)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("stddev"),
-            F.min("value").alias("min_value"),
-            summaries.approximate_quantile([0.25, 0.5, 0.75]).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
-        .selectExpr(
-            "column_name",
-            "n",
-            "mean",
-            "stddev",
-            "min_value",
-            "quartiles[0] AS p25",
-            "quartiles[1] AS p50",
-            "quartiles[2] AS p75",
-            "max_value",
-        )
+    patients = read_table(spark, tables_dir, "patients")
+    moments = summaries.column_moments(patients, columns)
+    quartiles = summaries.sketched_quantiles(patients, columns, [0.25, 0.5, 0.75])
+
+    def describe(name: str) -> tuple:
+        if name not in moments:
+            return name, 0
+        column = moments[name]
+        spread = (column.minimum, *quartiles[name], column.maximum)
+        return name, column.n, column.mean, column.sample_deviation, *spread
+
+    return small_frame(
+        spark,
+        map(describe, columns),
+        "column_name string, n bigint, mean double, stddev double, min_value double, p25 double, "
+        "p50 double, p75 double, max_value double",
     )
 
 

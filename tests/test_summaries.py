@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from riskloom.operators.correlation import pairwise_correlations
+from riskloom.operators.imputation import approximate_medians, exact_medians
 from riskloom.operators.patients import unpack_features
+from riskloom.operators.summaries import sketched_quantiles
 from riskloom.plans import exploration, preparation
 from riskloom.schemas import MEASURES
 from riskloom.sources.runs import read_latest
@@ -35,6 +37,21 @@ def test_approximate_description_keeps_its_rank_error(spark, sample_tables):
             assert_is_near_quantile(value, values, quantile)
 
 
+def test_sketches_keep_their_rank_error_once_they_must_compact(spark):
+    rows = spark.range(400_000, numPartitions=7).selectExpr("pow(xxhash64(id) % 1000003, 3) AS x")
+    values = rows.toArrow()["x"].to_numpy()
+    for quantile, value in zip([0.1, 0.5], sketched_quantiles(rows, ["x"], [0.1, 0.5])["x"]):
+        assert_is_near_quantile(value, values, quantile)
+    assert_is_near_quantile(approximate_medians(rows, ["x"])["x"], values, 0.5)
+
+
+@pytest.mark.parametrize("n_rows", [2, 6, 200_000, 200_001])
+def test_exact_medians_whether_or_not_the_bracket_holds_both_middle_values(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("xxhash64(id) / 7 AS smooth", "id % 2 AS coded")
+    expected = rows.toPandas().median().to_dict()
+    assert exact_medians(rows, rows.columns) == pytest.approx(expected, rel=1e-14)
+
+
 def test_columns_without_values_are_still_described(spark, empty):
     rows = exploration.describe_patients_approx(spark, empty).collect()
     assert [row[1:] for row in rows] == [(0, *[None] * 7)] * 14
