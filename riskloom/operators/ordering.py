@@ -105,6 +105,6 @@ def numbered(
     return result.select(*rows.columns, name, *([size.alias(size_name)] if size_name else []))
 
 
-def is_first(order: Order, by: Sequence[str] = ()) -> Column:
-    """Marks the first row of a group. Only for summaries, such as one row per model or fold."""
+def is_first(order: Order, by: Sequence[str]) -> Column:
+    """Marks the first row of a group. Only for small groups, such as one model's thresholds."""
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order)) == 1

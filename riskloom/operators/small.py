@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,10 @@ def collect_small(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
-    """A local relation: the planner knows its size, and reading it needs no Python worker."""
+    """A local relation: the planner knows its size, and reading it needs no Python worker.
+
+    A row that is shorter than the schema is filled up with nulls.
+    """
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(layout.names, row)) for row in rows]
     table = pa.Table.from_pylist(records, schema=to_arrow_schema(layout))
@@ -36,6 +40,19 @@ def hold(summary: DataFrame) -> DataFrame:
     return small_frame(summary.sparkSession, collect_small(summary), summary.schema)
 
 
+def ranked(summary: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Hold a summary in the given order, with its rows numbered from 1 in the column ``name``."""
+    in_order = collect_small(summary.orderBy(*order))
+    layout = StructType(list(summary.schema)).add(name, "integer")
+    numbered = ((*row, place) for place, row in enumerate(in_order, start=1))
+    return small_frame(summary.sparkSession, numbered, layout)
+
+
+def with_best(summary: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Hold a summary in the given order, with ``is_best`` true for its first row."""
+    return ranked(summary, order, "is_best").withColumn("is_best", F.col("is_best") == 1)
+
+
 def count_by(rows: DataFrame, column: str) -> dict[Any, int]:
     """The row count per value of a categorical column."""
     counts = collect_small(rows.groupBy(column).count())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw, uniform
 from riskloom.operators.ordering import numbered
-from riskloom.operators.small import collect_small, small_frame
+from riskloom.operators.small import collect_small
 from riskloom.schemas import KEY, SEED
 
 TRAIN, TEST = "train", "test"
@@ -58,18 +58,15 @@ def _histograms(draws: DataFrame, hidden_bits: int) -> dict[Any, dict[int, int]]
     return dict(sorted(found.items()))
 
 
-def _deal(rows: DataFrame, ticket: Column, label: str | None, block_sizes: BlockSizes) -> DataFrame:
-    """Add ``_block``, from 0. ``block_sizes`` maps the class sizes to each class's block sizes."""
-    keyed = rows.withColumns({"_stratum": F.col(label) if label else F.lit(0), "_draw": ticket})
-    draws = keyed.select("_stratum", "_draw").where("_stratum IS NOT NULL")
-
+def _block_starts(draws: DataFrame, block_sizes: BlockSizes) -> dict[Any, list[int]]:
+    """Per class, the hashes at which its second and later blocks start."""
     hidden_bits = 64 - _BITS_PER_PASS
     histograms = _histograms(draws, hidden_bits)
-    strata = list(histograms)
+    starts = {stratum: [] for stratum in histograms}
     sizes = block_sizes([sum(histogram.values()) for histogram in histograms.values()])
     cuts = [
         _Cut(stratum, rank, sum(blocks))
-        for stratum, blocks in zip(strata, sizes)
+        for stratum, blocks in zip(starts, sizes)
         for rank in accumulate(blocks)
         if rank < sum(blocks)
     ]
@@ -84,15 +81,23 @@ def _deal(rows: DataFrame, ticket: Column, label: str | None, block_sizes: Block
         hidden_bits = 0 if few_left else max(hidden_bits - _BITS_PER_PASS, 0)
         histograms = _histograms(near, hidden_bits)
 
-    starts = {stratum: [] for stratum in strata}
     for cut in cuts:
         starts[cut.stratum].append(cut.hashes.start)
-    layout = f"_stratum {dict(keyed.dtypes)['_stratum']}, _starts array<bigint>"
-    per_class = small_frame(rows.sparkSession, starts.items(), layout)
+    return starts
+
+
+def _deal(rows: DataFrame, ticket: Column, label: str | None, block_sizes: BlockSizes) -> DataFrame:
+    """Add ``_block``, from 0. ``block_sizes`` maps the class sizes to each class's block sizes."""
+    keyed = rows.withColumns({"_stratum": F.col(label) if label else F.lit(0), "_draw": ticket})
+    keyed = keyed.where("_stratum IS NOT NULL")
+    starts = _block_starts(keyed, block_sizes)
+
+    table_type = f"map<{dict(keyed.dtypes)['_stratum']}, array<bigint>>"
+    table = F.create_map(*(F.lit(part) for entry in starts.items() for part in entry))
     n_cuts = max(map(len, starts.values()), default=0)
     passed = " + ".join(["0", *(f"if(_draw >= get(_starts, {i}), 1, 0)" for i in range(n_cuts))])
-    dealt = keyed.join(F.broadcast(per_class), "_stratum")
-    return dealt.select(*rows.columns, F.expr(passed).alias("_block"))
+    placed = keyed.withColumn("_starts", table.cast(table_type)[F.col("_stratum")])
+    return placed.select(*rows.columns, F.expr(passed).alias("_block"))
 
 
 def sample_by_key(rows: DataFrame, fraction: float, key: str = KEY, seed: int = SEED) -> DataFrame:

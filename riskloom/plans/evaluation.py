@@ -11,8 +11,7 @@ from riskloom.functions.clinical import RISK_LEVELS, probability_band
 from riskloom.functions.numbers import is_finite, logistic
 from riskloom.models.store import ModelFolder
 from riskloom.operators import binary_metrics, calibration, roc
-from riskloom.operators.ordering import is_first
-from riskloom.operators.small import hold, small_frame
+from riskloom.operators.small import hold, ranked, small_frame, with_best
 from riskloom.schemas import LABEL
 from riskloom.session import cut_lineage
 from riskloom.sources.runs import Run
@@ -50,9 +49,9 @@ def evaluate_models(
 
     Writes the metrics as one JSON list, and each model's confusion matrix.
     """
-    is_best = is_first([F.desc("auc"), "model_name"]) & F.col("auc").isNotNull()
     measured = binary_metrics.evaluate(_labelled_scores(spark, tables_dir), BY_MODEL)
-    metrics = hold(measured.withColumn("is_best", is_best))
+    metrics = with_best(measured, [F.desc("auc"), "model_name"])
+    metrics = metrics.withColumn("is_best", F.expr("is_best AND auc IS NOT NULL"))
     with Run(spark, output_dir) as run:
         ModelFolder(spark, run.folder).save_metrics(metrics)
         run.write("confusion_matrices", binary_metrics.confusion_matrix(metrics, BY_MODEL))
@@ -87,14 +86,15 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     # An ordered frame adds the folds up in a fixed order, so equal models tie exactly.
     folds = Window.partitionBy(*BY_MODEL).orderBy("auc")
     folds = folds.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranking = Window.orderBy(F.desc("mean_auc"), "model_name")
-    return (
+    per_fold = hold(
         roc.exact_auc(_labelled_scores(spark, tables_dir), BY_FOLD)
         .selectExpr(*BY_FOLD, "positives + negatives AS n", "auc")
         .withColumn("mean_auc", F.avg("auc").over(folds))
         .withColumn("std_auc", F.stddev_pop("auc").over(folds))
-        .withColumn("model_rank", F.dense_rank().over(ranking))
     )
+    models = per_fold.select(*BY_MODEL, "mean_auc").distinct()
+    ranks = ranked(models, [F.desc("mean_auc"), "model_name"], "model_rank").drop("mean_auc")
+    return per_fold.join(ranks, BY_MODEL)
 
 
 def probability_band_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

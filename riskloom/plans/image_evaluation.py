@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import elements
 from riskloom.operators import multiclass, roc
-from riskloom.operators.ordering import is_first
-from riskloom.operators.small import hold
+from riskloom.operators.small import hold, with_best
 from riskloom.plans.images import write_test_evaluation
 from riskloom.session import cut_lineage
 from riskloom.sources.runs import Run
@@ -102,7 +101,7 @@ def image_fold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     )
-    return (
+    folds = (
         epochs.where("val_accuracy IS NOT NULL")
         .groupBy("fold")
         .agg(
@@ -111,8 +110,8 @@ def image_fold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("val_accuracy").alias("best_val_accuracy"),
             *(F.max_by(name, "epoch_no").alias(name) for name in list(by_phase)[1:]),
         )
-        .withColumn("is_best", is_first([F.desc("best_val_accuracy"), "fold"]))
     )
+    return with_best(folds, [F.desc("best_val_accuracy"), "fold"])
 
 
 def evaluate_image_test_set(

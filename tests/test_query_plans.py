@@ -10,13 +10,13 @@ from riskloom.cli import jobs
 LAZY_JOBS = {
     "admin_dashboard_series": 2,
     "align_request_features": 1,
-    "cross_validated_auc": 0,
     "csv_schema_report": 0,
     "factor_explanation_text": 2,
     "feature_density_curves": 0,
     "image_confusion_matrices": 0,
     "lookup_predictions": 0,
     "model_metric_comparison": 2,
+    "one_vs_rest_auc": 0,
     "one_vs_rest_roc_curves": 0,
     "request_input_summaries": 1,
     "result_pages": 2,
@@ -48,8 +48,8 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("name", ["stratified_folds_shuffled", "standardize_features"])
-def test_rows_are_assigned_and_scaled_without_a_shuffle(plan_of, name):
-    assert not re.search(r"\bExchange", plan_of(name))
+def test_rows_are_assigned_and_scaled_without_a_shuffle_or_join(plan_of, name):
+    assert not re.search("Exchange|Join", plan_of(name))
 
 
 def test_the_softmax_is_computed_once_per_row(plan_of):
