@@ -11,6 +11,7 @@ from riskloom.functions.draws import draw, uniform
 from riskloom.operators.layout import join_lookup, sized
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import numbered
+from riskloom.operators.small import small_frame
 from riskloom.schemas import KEY, LABEL, SEED
 from riskloom.session import cut_lineage
 
@@ -54,7 +55,7 @@ def synthetic_rows(
     n_minority = counts.get(label, 0)
     n_wanted = counts.get(1 - label, 0) - n_minority
     if n_minority < 2 or n_wanted == 0:
-        return spark.createDataFrame([], SYNTHETIC_ROWS).limit(0)
+        return small_frame(spark, [], SYNTHETIC_ROWS)
 
     members = rows.where(F.col(LABEL) == label).select(KEY, "features")
     members = numbered(members, [KEY], "base_no")

@@ -118,12 +118,12 @@ def apply_role_changes(
 
     known = accounts.select("user_id", F.lit(True).alias("is_known"))
     reason = F.when(F.col("is_known").isNull(), "unknown user").when(is_overlong, "role too long")
-    judged = join_lookup(calls, known, ["user_id"], "left").withColumn("reason", reason)
+    checked = join_lookup(calls, known, ["user_id"], "left").withColumn("reason", reason)
     with Run(spark, output_dir) as run:
         written = run.write_all(
             {
                 "app_users": updated.select(*accounts.columns, "n_changes"),
-                "refused_changes": judged.where("reason IS NOT NULL").drop("is_known"),
+                "refused_changes": checked.where("reason IS NOT NULL").drop("is_known"),
             }
         )
         run.report(refused_changes=written["refused_changes"].count())

@@ -87,14 +87,14 @@ SELECT request_id,
 FROM {ruled(USABLE_REQUESTS)}"""
 
 RULES_AGAINST_MODEL = f"""
-WITH judged AS (
+WITH decided AS (
     SELECT cardio = 1 AS ill, p >= 0.5 AS model,
         risk_level = 'High' OR risk_level = 'Moderate' AND model AS rules
     FROM {ruled(with_probability(f"(SELECT * FROM patients WHERE {TRAINABLE})"))})
 SELECT *, {BINARY_RATES} FROM ({
     each(
         f'''SELECT '@' AS decided_by, {tally("@ AND ill")} AS tp, {tally("@ AND NOT ill")} AS fp,
-            {tally("NOT @ AND ill")} AS fn, {tally("NOT @ AND NOT ill")} AS tn FROM judged''',
+            {tally("NOT @ AND ill")} AS fn, {tally("NOT @ AND NOT ill")} AS tn FROM decided''',
         ("model", "rules"),
         " UNION ALL ",
     )

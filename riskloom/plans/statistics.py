@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,15 @@ from riskloom.operators.prediction_log import (
     sums_of,
     with_logged_fields,
 )
-from riskloom.operators.small import count_by, hold
-from riskloom.sources.runs import Run, as_documents, finished_runs, output_folder, read_latest
+from riskloom.operators.small import count_by, hold, small_frame
+from riskloom.sources.runs import (
+    Run,
+    as_documents,
+    finished_runs,
+    output_folder,
+    read_latest,
+    read_report,
+)
 from riskloom.sources.tables import read_as, read_table, table_path
 
 __all__ = [
@@ -200,27 +210,21 @@ def daily_statistics_refresh(
 def _merge(delivery: DataFrame, accounts: DataFrame, output_dir: str) -> DataFrame:
     """Each run publishes the rows that it merged together with the corrected table.
 
-    Counts and sums simply add up. Only to spot repeated rows and users already counted on a day are
-    earlier rows read, and only on the delivery's days, by which their files are clustered.
+    Counts and sums simply add up. Earlier rows are read only to spot repeats and users who were
+    already counted, and only on the delivery's days.
     """
     spark = delivery.sparkSession
     delivery = delivery.withColumn("created_on", F.col("created_at").cast("date"))
+    days = list(count_by(delivery, "created_on"))
+    earlier = _merged_on(spark, output_dir, days)
     parsed = with_logged_fields(delivery, OUTCOME_FIELDS).drop("created_at")
-    earlier = _merged_before(delivery, output_dir)
     fresh = of_known_users(parsed, accounts).join(earlier, "prediction_id", "left_anti")
     with Run(spark, output_dir) as run:
-        clustered = fresh.hint("rebalance", "created_on").sortWithinPartitions("created_on")
-        fresh = run.write("merged_rows", clustered)
-        visits = fresh.groupBy("created_on", "user_id").agg(
-            *counts_of(OUTCOME_COUNTS), probability_sum()
-        )
-        visit = F.struct("created_on", "user_id").alias("visit")
-        counted = earlier.select(visit, F.lit(True).alias("counted")).distinct()
-        additions = visits.select("*", visit).join(counted, "visit", "left")
-        additions = additions.withColumn("n_users", F.col("counted").isNull().cast("bigint"))
+        run.report(days=list(map(_day_text, days)))
+        by_day = fresh.hint("rebalance", "created_on").sortWithinPartitions("created_on")
         daily = (
             read_latest(spark, output_dir, "daily", _DAILY)
-            .unionByName(additions.select("created_on", *_DAILY_SUMS))
+            .unionByName(_additions(run.write("merged_rows", by_day), earlier))
             .groupBy("created_on")
             .agg(*sums_of(_DAILY_SUMS))
             .withColumn("avg_probability", ratio("probability_sum", "total"))
@@ -228,13 +232,37 @@ def _merge(delivery: DataFrame, accounts: DataFrame, output_dir: str) -> DataFra
         return run.write("daily", daily).drop("probability_sum")
 
 
-def _merged_before(delivery: DataFrame, output_dir: str) -> DataFrame:
-    spark = delivery.sparkSession
-    parts = [f"{folder}/merged_rows" for folder in finished_runs(spark, output_dir)]
+def _day_text(day: date | None) -> str:
+    return day.isoformat() if day else "undated"
+
+
+def _merged_on(spark: SparkSession, output_dir: str, days: Sequence[date | None]) -> DataFrame:
+    """The rows merged so far on these days. Runs about other days aren't opened."""
+    wanted = set(map(_day_text, days))
+    parts = [
+        f"{folder}/merged_rows"
+        for folder in finished_runs(spark, output_dir)
+        if wanted.intersection(read_report(spark, folder)["days"])
+    ]
     if not parts:
-        return spark.createDataFrame([], _MERGED_KEYS).limit(0)
-    days = list(count_by(delivery, "created_on"))
+        return small_frame(spark, [], _MERGED_KEYS)
     on_those_days = F.col("created_on").isin([day for day in days if day])
     if None in days:
         on_those_days |= F.col("created_on").isNull()
     return spark.read.schema(_MERGED_KEYS).parquet(*parts).where(on_those_days)
+
+
+def _additions(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What new rows add per day and user; a user only adds to ``n_users`` once a day."""
+    visits = fresh.groupBy("created_on", "user_id").agg(
+        *counts_of(OUTCOME_COUNTS), probability_sum()
+    )
+    # Within a struct, a missing date equals a missing date.
+    visit = F.struct("created_on", "user_id").alias("visit")
+    counted = earlier.select(visit, F.lit(True).alias("counted")).distinct()
+    return (
+        visits.select("*", visit)
+        .join(counted, "visit", "left")
+        .withColumn("n_users", F.col("counted").isNull().cast("bigint"))
+        .select("created_on", *_DAILY_SUMS)
+    )

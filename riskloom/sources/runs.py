@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.small import collect_small
+from riskloom.operators.small import collect_small, small_frame
 from riskloom.session import in_parallel, shared_folder
 from riskloom.sources import files
 
@@ -74,7 +74,7 @@ def read_latest(
         return (spark.read.schema(schema) if schema else spark.read).parquet(f"{folder}/{name}")
     if schema is None:
         raise FileNotFoundError(f"{output_dir} holds no finished run")
-    return spark.createDataFrame([], schema).limit(0)
+    return small_frame(spark, [], schema)
 
 
 def read_all(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
