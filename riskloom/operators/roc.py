@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import clamp
@@ -21,7 +21,7 @@ from riskloom.session import cut_lineage
 _APPROXIMATE_BINS = 8_192
 
 
-def _tally(scores: DataFrame, *keys) -> DataFrame:
+def _tally(scores: DataFrame, *keys: Column | str) -> DataFrame:
     return scores.groupBy(*keys).agg(
         F.expr("count_if(positive) AS positives"), F.expr("count_if(NOT positive) AS negatives")
     )
@@ -150,7 +150,7 @@ def counts_at_percents(scores: DataFrame, by: Sequence[str], percents: Sequence[
     tallies = _tally(estimated.withColumn("reached", F.expr(reached)), *by, "reached")
     downwards = Window.partitionBy(*by).orderBy(F.desc("threshold_pct"))
 
-    def at_or_above(name: str):
+    def at_or_above(name: str) -> Column:
         return F.sum(F.expr(f"coalesce(tallies[threshold_pct].{name}, 0)")).over(downwards)
 
     return (

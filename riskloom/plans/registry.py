@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import display_name
@@ -84,7 +84,7 @@ def model_metric_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     entries = where_computed(_entries(spark, tables_dir), F.col("model_name").isNotNull())
 
-    def first_entry(model: str):
+    def first_entry(model: str) -> Column:
         is_own = F.col("model_name").isin(model, f"{model}_calibrated")
         return F.min_by(F.array(*METRICS), F.when(is_own, F.col("list_pos"))).alias(model)
 

@@ -73,13 +73,18 @@ def score_requests_batch(
 
 
 def score_requests_legacy(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """The older scoring job, kept for clients that expect its responses.
 
-    Three patient profiles override the model's probability, and its band is the risk level.
+    Three patient profiles override the model's probability, and its band is the risk level. The
+    model is the folder's ``served_model`` unless ``model_path`` names another.
     """
-    model = load_model(spark, table_path(tables_dir, "served_model"))
+    model = load_model(spark, model_path or table_path(tables_dir, "served_model"), threshold)
     requests = read_table(spark, tables_dir, "score_requests")
     scored = model.score(payloads.distinct_requests(requests, model.feature_names))
     summary_bmi = F.col("input_summary.bmi").alias("summary_bmi")

@@ -5,7 +5,7 @@ import pytest
 
 from riskloom.session import build_session
 from tests import awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -47,11 +47,5 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: many slices and batches, no broadcast."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

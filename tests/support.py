@@ -12,6 +12,13 @@ import pyarrow.parquet as pq
 
 from riskloom.schemas import MEASURES, TABLES
 
+# Makes small inputs take the paths of large ones: many slices and batches, and no broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
