@@ -110,6 +110,16 @@ def test_all_file_formats_give_the_same_features(spark, tmp_path):
     assert features == dict.fromkeys(files, pytest.approx(expected))
 
 
+def test_a_jpeg_keeps_its_colours(spark, tree):
+    (tree / "orange.bmp").write_bytes(bitmap(np.tile([230, 120, 20], (16, 16, 1))))
+    image_io, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    original = image_io.read(file(f"{tree}/orange.bmp"))
+    image_io.write(original, "jpeg", file(f"{tree}/test/Light/orange.jpg"))
+    decoded = read_decoded_images(spark, f"{tree}/train", f"{tree}/test")
+    features = dict(decoded_features(decoded, 1).collect())["test/Light/orange.jpg"]
+    assert np.multiply(features, 255) == pytest.approx([230, 120, 20], abs=3)
+
+
 @pytest.fixture
 def tree(tmp_path) -> Path:
     """Real folders: two plain classes, one with a single image, and one only among the tests."""
