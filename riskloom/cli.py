@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,20 +27,24 @@ _READERS = {
 }
 
 
+def listed_jobs(modules: Iterable[ModuleType]) -> dict[str, Callable]:
+    """Jobs by name: whatever the modules list in ``__all__``."""
+    return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
+
+
 def jobs() -> dict[str, Callable]:
-    """All jobs by name: whatever the job modules list in ``__all__``."""
-    modules = (
+    """All batch and streaming jobs."""
+    return listed_jobs(
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
     )
-    return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Clinical risk scoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job).replace(":func:", "").replace("``", "`")
         command = commands.add_parser(
             name,
@@ -62,8 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
