@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import cut_lineage
+from riskloom.session import cut_lineage, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots get no row of their own. In each round a node takes its least neighbour as parent; its
     link to the parent moves to the grandparent, and every other link moves to the parents of its
     ends (after Liu and Tarjan, 2019). Paths halve, until each component is a star. Both sides of
-    every join are checkpoints, which lets adaptive execution split the rows of a huge star.
+    every join are stored, which lets adaptive execution split the rows of a huge star.
     """
     edges = _downward(links, *links.columns)
     while True:
@@ -35,4 +35,4 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _downward(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return cut_lineage(edges.where("node != root").distinct())
+    return stored(edges.where("node != root").distinct())

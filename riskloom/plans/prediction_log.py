@@ -68,14 +68,9 @@ def append_prediction_log(
 
 
 def _create_log(stored: DataFrame, log_path: str) -> None:
-    """Copy the stored log unless that has been done; complete a copy that was cut short."""
-    spark, marker = stored.sparkSession, f"{log_path}/_CREATED"
-    if files.exists(spark, marker):
-        return
-    if files.exists(spark, log_path):
-        stored = stored.join(read_as(spark, log_path, "predictions"), "prediction_id", "left_anti")
-    append_rows(stored, log_path)
-    files.write_text(spark, marker, "")
+    """Copy the stored log, unless something has been published in its place already."""
+    if all(name.startswith("_") for name in files.list_names(stored.sparkSession, log_path)):
+        append_rows(stored, log_path)
 
 
 def _unlogged_requests(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:

@@ -22,15 +22,8 @@ from riskloom.operators.prediction_log import (
     sums_of,
     with_logged_fields,
 )
-from riskloom.operators.small import count_by, hold, small_frame
-from riskloom.sources.runs import (
-    Run,
-    as_documents,
-    finished_runs,
-    output_folder,
-    read_latest,
-    read_report,
-)
+from riskloom.operators.small import collect_small, count_by, hold, small_frame
+from riskloom.sources.runs import Run, as_documents, output_folder, read_latest
 from riskloom.sources.tables import read_as, read_table, table_path
 
 __all__ = [
@@ -51,6 +44,7 @@ _DAILY = (
     "created_on date, total bigint, n_users bigint, positive bigint, n_low bigint, "
     "n_moderate bigint, n_high bigint, probability_sum double"
 )
+_RUNS_BY_DAY = "created_on date, run string"
 _MERGED_KEYS = "prediction_id string, user_id string, created_on date"
 
 
@@ -216,11 +210,14 @@ def _merge(delivery: DataFrame, accounts: DataFrame, output_dir: str) -> DataFra
     spark = delivery.sparkSession
     delivery = delivery.withColumn("created_on", F.col("created_at").cast("date"))
     days = list(count_by(delivery, "created_on"))
-    earlier = _merged_on(spark, output_dir, days)
+    catalogue = read_latest(spark, output_dir, "runs_by_day", _RUNS_BY_DAY)
+    earlier = _merged_on(catalogue, output_dir, days)
     parsed = with_logged_fields(delivery, OUTCOME_FIELDS).drop("created_at")
     fresh = of_known_users(parsed, accounts).join(earlier, "prediction_id", "left_anti")
     with Run(spark, output_dir) as run:
         run.report(days=list(map(_day_text, days)))
+        own_days = small_frame(spark, [(day, run.name) for day in days], _RUNS_BY_DAY)
+        run.write("runs_by_day", catalogue.union(own_days).hint("rebalance"))
         by_day = fresh.hint("rebalance", "created_on").sortWithinPartitions("created_on")
         daily = (
             read_latest(spark, output_dir, "daily", _DAILY)
@@ -236,19 +233,16 @@ def _day_text(day: date | None) -> str:
     return day.isoformat() if day else "undated"
 
 
-def _merged_on(spark: SparkSession, output_dir: str, days: Sequence[date | None]) -> DataFrame:
+def _merged_on(catalogue: DataFrame, output_dir: str, days: Sequence[date | None]) -> DataFrame:
     """The rows merged so far on these days. Runs about other days aren't opened."""
-    wanted = set(map(_day_text, days))
-    parts = [
-        f"{folder}/merged_rows"
-        for folder in finished_runs(spark, output_dir)
-        if wanted.intersection(read_report(spark, folder)["days"])
-    ]
-    if not parts:
-        return small_frame(spark, [], _MERGED_KEYS)
+    spark = catalogue.sparkSession
     on_those_days = F.col("created_on").isin([day for day in days if day])
     if None in days:
         on_those_days |= F.col("created_on").isNull()
+    runs = collect_small(catalogue.where(on_those_days).select("run").distinct())
+    if not runs:
+        return small_frame(spark, [], _MERGED_KEYS)
+    parts = (f"{output_dir}/{name}/merged_rows" for (name,) in runs)
     return spark.read.schema(_MERGED_KEYS).parquet(*parts).where(on_those_days)
 
 

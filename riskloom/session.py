@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -60,12 +61,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A place for results: the shared folder, unless that is a temporary one and goes at exit."""
+    folder, context = shared_folder(spark), spark.sparkContext
+    is_shared = spark.conf.get("spark.checkpoint.dir", None) or not context.master.startswith("local")
+    return folder if is_shared else tempfile.mkdtemp(prefix="riskloom-results-")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but as a table: read column by column, and of a known size.
+
+    A checkpoint inherits its plan's size estimate, which the joins of a loop multiply without end.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(
     spark: SparkSession,
     action: Callable[[Item], Result],

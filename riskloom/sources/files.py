@@ -10,6 +10,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The partition column that tells the appends to a table apart.
+APPEND = "append"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,16 +56,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 @contextmanager
 def staging_area(spark: SparkSession, table: str) -> Iterator[str]:
-    """A new hidden folder in a table. If the block succeeds, its data files join the table."""
-    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    """A new hidden folder in a table. If the block succeeds, one rename makes it a partition."""
+    name = uuid.uuid4().hex
+    staging = f"{table}/_staging-{name}"
     yield staging
     file_system, own_folder = _locate(spark, staging)
-    for name in list_names(spark, staging):
-        if not name.startswith("_"):
-            source, target = (_locate(spark, f"{folder}/{name}")[1] for folder in (staging, table))
-            if not file_system.rename(source, target):
-                raise OSError(f"Couldn't move {name} from {staging} into {table}")
-    file_system.delete(own_folder, True)
+    if not file_system.rename(own_folder, _locate(spark, f"{table}/{APPEND}=a{name}")[1]):
+        raise OSError(f"Couldn't publish {staging} in {table}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.small import collect_small, small_frame
-from riskloom.session import in_parallel, shared_folder
+from riskloom.session import in_parallel, lasting_folder
 from riskloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ REPORT = "report.json"
 FINISHED = "_FINISHED"
 OUTCOME, ACCEPTED, REJECTED = "outcome", "accepted", "rejected"
 
+# The number of the run that this process last started, by output folder.
+_last_started: dict[str, int] = {}
+
 
 def outcome(is_accepted: Column) -> Column:
     """The partition column that routes a row to the accepted table or to the quarantine."""
@@ -36,17 +40,29 @@ def outcome(is_accepted: Column) -> Column:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The given output folder, or a fresh one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The given output folder, or a fresh one that outlives the session."""
+    return output_dir or f"{lasting_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def _run_folder(output_dir: str, number: int) -> str:
     return f"{output_dir}/run-{number:06d}"
 
 
-def _run_numbers(spark: SparkSession, output_dir: str) -> list[int]:
+def _run_numbers(spark: SparkSession, output_dir: str) -> Iterator[int]:
+    """Newest first. The folder is listed only once the runs around the last known one are used up.
+
+    A stream thus finds its last batch at a cost that doesn't grow with its age.
+    """
+    number, below = _last_started.get(output_dir), math.inf
+    if number and files.exists(spark, _run_folder(output_dir, number)):
+        while files.exists(spark, _run_folder(output_dir, number + 1)):
+            number += 1
+        while files.exists(spark, _run_folder(output_dir, number)):
+            yield number
+            number, below = number - 1, number
     matches = (re.fullmatch(r"run-(\d+)", name) for name in files.list_names(spark, output_dir))
-    return sorted((int(match[1]) for match in matches if match), reverse=True)
+    listed = (int(match[1]) for match in matches if match)
+    yield from sorted((number for number in listed if number < below), reverse=True)
 
 
 def finished_runs(spark: SparkSession, output_dir: str) -> Iterator[str]:
@@ -89,8 +105,9 @@ class Run:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.output_dir = output_folder(spark, output_dir)
-        number = max(_run_numbers(spark, self.output_dir), default=0) + 1
+        number = _last_started[self.output_dir] = next(_run_numbers(spark, self.output_dir), 0) + 1
         self.folder = _run_folder(self.output_dir, number)
+        self.name = self.folder.rpartition("/")[2]
         self._figures: dict[str, Any] = {}
 
     def __enter__(self) -> Run:

@@ -17,7 +17,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at any path in the layout of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path).drop(files.APPEND)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,20 +25,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or replay a single file."""
+    """Stream the Parquet files that arrive below a folder, or replay a single file."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, _, file_name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
     """Append to a Parquet table, creating it if need be.
 
-    A crash may leave some of the rows in the table, but never in limbo: they are staged, because a
-    plain append would also commit the task files that a killed one left behind.
+    The rows appear all at once or not at all. They are staged, because a plain append would also
+    commit the task files that a killed one left behind.
     """
     with files.staging_area(rows.sparkSession, path) as staging:
         rows.write.parquet(staging)

@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 
 import pytest
 
@@ -11,6 +13,7 @@ from riskloom.plans.intake import forms_to_risk_levels, intake_forms
 from riskloom.sources import files
 from riskloom.sources.runs import latest_run, read_latest
 from riskloom.sources.tables import read_table, table_path
+from riskloom.streaming import profiles
 from tests.support import assert_matches_sql, read_json, read_rows, write_tables
 
 FIELDS = "age_years ap_hi ap_lo cholesterol gluc smoke alco active bmi bp_category".split()
@@ -110,22 +113,25 @@ def test_the_log_is_completed_despite_crashes(spark, as_if_large, awkward, tmp_p
     stored = read_rows(awkward, "predictions")
     for part in range(5):
         write_tables(tmp_path, predictions=stored[part::5])
-    list_names, output = files.list_names, str(tmp_path / "output")
+    staging_area, output, attempts = files.staging_area, str(tmp_path / "output"), count()
 
-    def fail_after_four_staged_files(spark, folder):
-        names = [name for name in list_names(spark, folder) if not name.startswith("_")]
-        yield from names[:4]
-        if "_staging" in folder and names[4:]:
-            raise OSError("made-up storage failure")
+    @contextmanager
+    def failing_every_other_time(spark, table):
+        with staging_area(spark, table) as staging:
+            yield staging
+            if next(attempts) % 2 == 0:
+                raise OSError("made-up storage failure")
 
-    monkeypatch.setattr(files, "list_names", fail_after_four_staged_files)
+    monkeypatch.setattr(files, "staging_area", failing_every_other_time)
     counts, sizes_after_crashes = None, []
     while counts is None and len(sizes_after_crashes) < 9:
         try:
             counts = prediction_log.append_prediction_log(spark, tables, output)
         except OSError:
             sizes_after_crashes.append(read_table(spark, output, "predictions").count())
-    assert 0 < sizes_after_crashes[0] < len(stored) < sizes_after_crashes[-1]
+    assert sizes_after_crashes == [0, len(stored)]
+    streamed = profiles.stream_user_profiles(spark, output).select("user_id", "n_predictions")
+    assert sorted(streamed.collect()) == sorted(counts.select("user_id", "n_after").collect())
     assert_matches_sql(counts, awkward, prediction_log_sql.LOG_GROWTH, ["user_id"])
 
 
