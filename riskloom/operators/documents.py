@@ -6,8 +6,10 @@ Anything else is null: a quoted number, a number where text is due, every field
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +29,30 @@ class Kind(Enum):
     OBJECT = "a JSON object, as JSON text"
 
 
-def _with_envelope(rows: DataFrame, text: str, layout: str) -> DataFrame:
-    """Parse a text as the ``body`` of an ``_envelope``, whose last field says it was read whole.
+def _with_body(
+    rows: DataFrame, text: str, layout: str, seal_form: str, unwrap: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``_body``: the text read as ``layout`` if it is exactly one JSON value, else null.
 
     On its own, ``from_json`` ignores whatever follows the first value, and it takes an object for
-    a list of one.
+    a list of one. So the text is parsed as the first of two list elements, with a seal as the
+    second. A text with a bracket could close that list itself, but it can't bring its own seal,
+    which is then as long as the whole text.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"body {layout}, whole boolean", _STRICT)
-    return rows.withColumn("_envelope", parsed)
-
-
-def _from_body(path: str = "") -> Column:
-    return F.expr(f"if(_envelope.whole, _envelope.body{path}, NULL)")
+    seal_length = F.when(F.col(text).contains("]"), F.octet_length(text)).otherwise(0)
+    before, after = seal_form.split("SEAL")
+    seal = F.repeat(F.lit("x"), seal_length)
+    listed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+    parsed = rows.withColumn("_pair", F.from_json(listed, f"array<{layout}>", _STRICT))
+    is_sealed = F.octet_length(unwrap(F.get("_pair", 1)).cast("string")) == seal_length
+    body = F.when((F.size("_pair") == 2) & is_sealed, F.get("_pair", 0))
+    return parsed.withColumn("_body", body).drop("_pair")
 
 
 def with_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the elements of a JSON list as variants; null if the text is anything else."""
-    parsed = _with_envelope(rows, text, "array<variant>")
-    return parsed.withColumn(name, _from_body()).drop("_envelope")
+    parsed = _with_body(rows, text, "array<variant>", '["SEAL"]', lambda seal: F.get(seal, 0))
+    return parsed.withColumnRenamed("_body", name)
 
 
 def _field(text: str, name: str, kind: Kind) -> Column:
@@ -54,7 +61,7 @@ def _field(text: str, name: str, kind: Kind) -> Column:
     Its first character nearly always settles the matter. Only the doubtful cases are parsed again
     as a variant, whose type is exact but several times as costly to inspect.
     """
-    value = _from_body(f".`{name}`")
+    value = F.col("_body")[name]
     if kind is Kind.NUMBER:
         return value
     exact = F.from_json(text, f"`{name}` variant", _STRICT)[name]
@@ -85,6 +92,12 @@ def with_fields(
     )
     columns = {name: _field(text, name, kind) for name, kind in fields.items()}
     if flag:
-        columns[flag] = _from_body().isNotNull()
-    parsed = _with_envelope(rows, text, f"struct<{', '.join(members)}>")
-    return parsed.withColumns(columns).drop("_envelope")
+        columns[flag] = F.col("_body").isNotNull()
+    layout = f"struct<{', '.join(members)}, _seal: string>"
+    parsed = _with_body(rows, text, layout, '{"_seal":"SEAL"}', lambda seal: seal["_seal"])
+    # Within a field that it reads, the parser takes bad syntax for a wrong type and carries on. So
+    # wherever a field came out null, the text must also survive a pass that reads none.
+    has_gap = reduce(or_, (F.col("_body")[name].isNull() for name in fields))
+    is_broken = has_gap & F.from_json(text, "array<struct<>>", _STRICT).isNull()
+    checked = parsed.withColumn("_body", F.when(~is_broken, F.col("_body")))
+    return checked.withColumns(columns).drop("_body")

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.cli import jobs
 from riskloom.session import build_session
 from tests import awkward_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,14 @@ def empty(tmp_path_factory) -> str:
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job by name on the given rows of each table, and returns its rows in order."""
+
+    def run(name, **tables):
+        rows = jobs()[name](spark, write_tables(tmp_path_factory.mktemp(name), **tables)).collect()
+        return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+    return run
