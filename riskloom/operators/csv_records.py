@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import strict_number
 from riskloom.operators.layout import explode_computed, join_lookup, spread
+from riskloom.session import cut_lineage
 
 # Each type can hold all values of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
@@ -46,7 +47,9 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
     later = spread(_content(lines).where("line_no > 1"), "file_path", "line_no")
-    placed = join_lookup(later, layouts, ["file_path"], how)
+    # The optimiser takes the headers for nearly as large as all lines, so they are counted.
+    layouts = cut_lineage(layouts)
+    placed = join_lookup(later, layouts, ["file_path"], how, table_rows=layouts.count())
     return placed.withColumn("fields", split_fields(F.col("line_text")))
 
 

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import unescaped_path
-from riskloom.operators.ordering import numbered
+from riskloom.operators.layout import join_lookup
+from riskloom.session import cut_lineage
 from riskloom.sources import files
 
 
 def read_csv_lines(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
     """``file_path, line_no, line_text`` of every ``*.csv`` below the first location that exists.
 
-    Large files are read in splits; a line's number follows from its split's offset in the file and
-    its place within the split.
+    Large files are read in splits; a line's number is its place within its split plus the lines of
+    the splits before. No text is shuffled. It is kept once, as another scan might split otherwise.
     """
     root = files.first_existing(spark, candidates)
     text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(root)
@@ -28,5 +29,9 @@ def read_csv_lines(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    lines = numbered(lines, ["split_start", "place"], "line_no", by=["file_path"])
-    return lines.select("file_path", "line_no", "line_text")
+    lines, split = cut_lineage(lines), ["file_path", "split_start"]
+    splits = lines.groupBy(split).agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    lines_so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = cut_lineage(splits.select(*split, (lines_so_far - F.col("last")).alias("shift")))
+    shifted = join_lookup(lines, shifts, split, table_rows=shifts.count())
+    return shifted.selectExpr("file_path", "place + shift AS line_no", "line_text")

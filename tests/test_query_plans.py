@@ -5,6 +5,10 @@ import re
 import pytest
 
 from riskloom.cli import jobs
+from riskloom.operators.csv_records import parse_records
+from riskloom.schemas import KEY, PATIENT_TYPES
+from riskloom.sources.csv_files import read_csv_lines
+from riskloom.sources.tables import read_table
 
 # Jobs that leave their main work to the returned plan, with the JSON documents they parse per row.
 LAZY_JOBS = {
@@ -38,7 +42,7 @@ def plan_of(spark, tiny_tables, capsys):
 def test_no_pairwise_join_no_python_per_row_and_no_repeated_parsing(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert plan.count("from_json(StructField(body") == LAZY_JOBS[name]
+    assert len(re.findall(r"from_json\(ArrayType\((?!StructType\(\))", plan)) == LAZY_JOBS[name]
 
 
 def test_filters_and_column_choice_reach_the_scan(plan_of):
@@ -54,3 +58,14 @@ def test_rows_are_assigned_and_scaled_without_a_shuffle_or_join(plan_of, name):
 
 def test_the_softmax_is_computed_once_per_row(plan_of):
     assert plan_of("one_vs_rest_auc").count("EXP(") == 9
+
+
+def test_csv_lines_are_numbered_and_meet_their_headers_without_a_shuffle(
+    spark, as_if_large, tiny_tables, tmp_path, capsys
+):
+    (tmp_path / "one.csv").write_text("id\n1\n")
+    real_lines = read_csv_lines(spark, [str(tmp_path)])
+    for lines in (read_table(spark, tiny_tables, "patient_csv_lines"), real_lines):
+        parse_records(lines, PATIENT_TYPES, KEY).explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and not re.search(r"SortMergeJoin|\bExchange", plan)
