@@ -5,8 +5,9 @@ so refusals can chain to any length. Each pass here settles claims in two exact
 
 - Across the cluster, a claim that is the earliest for each of its fields is granted, and all its
   rivals are refused. This settles nearly everything, much-wanted values included, by aggregation.
-- What remains are chains, which are sequential by nature. A bounded number of the earliest are
-  replayed in order; nothing later can affect them. That guarantees progress on long chains.
+- What remains are chains of rivals, each sequential by nature but independent of the others. They
+  are found as connected components and replayed side by side. Of a very long chain a pass replays a
+  bounded number of the earliest claims, which nothing later can affect.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.components import connected_components
 from riskloom.operators.layout import join_lookup
 from riskloom.operators.ordering import numbered
 from riskloom.session import cut_lineage
@@ -42,14 +44,15 @@ def granted_claims(
     while True:
         granted.append(cut_lineage(_earliest_for_all_fields(pending, fields)))
         pending = cut_lineage(without_taken(pending, granted[-1], fields))
-        n_pending = pending.count()
-        if n_pending <= max_replayed:
+        if pending.isEmpty():
             break
-        earliest = numbered(pending, order, "_place").where(F.col("_place") <= max_replayed)
-        granted.append(cut_lineage(_replay(earliest.drop("_place"), fields, order)))
+        chained = cut_lineage(in_chains(pending, fields))
+        if chained.groupBy("chain").count().where(F.col("count") > max_replayed).isEmpty():
+            granted.append(cut_lineage(replay(chained, fields, order)))
+            break
+        earliest = numbered(chained, order, "_place", ["chain"]).where(f"_place <= {max_replayed}")
+        granted.append(cut_lineage(replay(earliest.drop("_place"), fields, order)))
         pending = cut_lineage(without_taken(pending, granted[-1], fields))
-    if n_pending:
-        granted.append(cut_lineage(_replay(pending, fields, order)))
     return reduce(DataFrame.unionByName, granted)
 
 
@@ -62,17 +65,29 @@ def _earliest_for_all_fields(claims: DataFrame, fields: Sequence[str]) -> DataFr
     return earliest.groupBy("claim").count().where(F.col("count") == len(fields)).select("claim.*")
 
 
-def _replay(claims: DataFrame, fields: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_chains(claims: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add a ``chain`` number that rivals share. A collision of hashes merely joins two chains."""
+    values = [F.xxhash64(F.lit(name), name) for name in fields]
+    roots = connected_components(claims.select(values[0].alias("one"), F.explode(F.array(*values))))
+    rooted = join_lookup(claims.withColumn("node", values[0]), roots, ["node"], "left")
+    return rooted.select(*claims.columns, F.coalesce("root", "node").alias("chain"))
+
+
+def replay(chained: DataFrame, fields: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The claims that succeed when each chain is handled in order."""
     fields = list(fields)
 
     def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
+        current, taken = None, set()
         for batch in batches:
             verdicts = []
-            for claim in batch.select(fields).to_pylist():
+            for chain, claim in zip(batch["chain"].to_pylist(), batch.select(fields).to_pylist()):
+                if chain != current:
+                    current, taken = chain, set()
                 verdicts.append(taken.isdisjoint(claim.items()))
                 if verdicts[-1]:
                     taken.update(claim.items())
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    return claims.repartition(1).sortWithinPartitions(*order).mapInArrow(in_turn, claims.schema)
+    in_order = chained.repartition("chain").sortWithinPartitions("chain", *order)
+    return in_order.mapInArrow(in_turn, chained.schema).drop("chain")

@@ -26,6 +26,9 @@ DEFAULT_ROLE = "user"
 # The most characters that an account's fields may have.
 MAX_USERNAME, MAX_EMAIL, MAX_ROLE = 100, 255, 20
 
+# Anything but what a browser takes for white space: Unicode's separators and the byte order mark too.
+_VISIBLE = r"[^\t-\r\p{Z}\x{FEFF}]"
+
 
 def _current_accounts(spark: SparkSession, tables_dir: str, output_dir: str | None) -> DataFrame:
     if output_dir and latest_run(spark, output_dir):
@@ -42,9 +45,9 @@ def validate_sign_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sign-ups that the registration page would have turned back, with a message per field."""
 
     def is_blank(name: str) -> Column:
-        return ~F.coalesce(name, F.lit("")).rlike(r"\S")
+        return ~F.coalesce(name, F.lit("")).rlike(_VISIBLE)
 
-    is_address = F.col("email").rlike(r"\S@\S+\.\S")
+    is_address = F.col("email").rlike(rf"{_VISIBLE}@{_VISIBLE}+\.{_VISIBLE}")
     messages = _distinct_calls(spark, tables_dir, "register", *UNIQUE_FIELDS).withColumns(
         {
             "username": F.when(is_blank("username"), "Username is required"),

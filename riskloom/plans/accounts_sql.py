@@ -17,4 +17,4 @@ SELECT * FROM (
             WHEN regexp_matches(email, '\S') THEN 'Email is invalid'
             ELSE 'Email is required' END]) AS message
     FROM account_calls WHERE call_kind = 'register')
-WHERE message IS NOT NULL"""
+WHERE message IS NOT NULL""".replace(r"\S", r"[^\t-\r\p{Z}\x{FEFF}]")
