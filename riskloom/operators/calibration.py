@@ -46,9 +46,18 @@ class Isotonic:
 
 
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbours among ordered blocks of scores until their positive rates rise."""
+    """Merge neighbours among ordered blocks of scores until their positive rates rise.
+
+    Whole falling runs are pooled at once while that shrinks the list well, and the rest one by one.
+    """
+    starts, counts = np.arange(len(blocks)), blocks[["positives", "n"]].to_numpy()
+    n_before = math.inf
+    while len(starts) < 0.9 * n_before:
+        rises = np.flatnonzero(np.diff(counts[:, 0] / counts[:, 1], prepend=-1) > 0)
+        n_before, starts, counts = len(starts), starts[rises], np.add.reduceat(counts, rises)
+
     pooled: list[tuple[int, int, int]] = []
-    for start, (positives, n) in enumerate(zip(blocks.positives.tolist(), blocks.n.tolist())):
+    for start, (positives, n) in zip(starts.tolist(), counts.tolist()):
         while pooled and pooled[-1][1] * n >= positives * pooled[-1][2]:
             start, earlier_positives, earlier_n = pooled.pop()
             positives, n = positives + earlier_positives, n + earlier_n
