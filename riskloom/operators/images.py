@@ -80,9 +80,9 @@ def _map_bitmaps(
 
 
 def resized_images(files: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
-    """Every bitmap's size, its ``pixels`` after resizing, and channel means to check them by.
+    """Every readable bitmap's size, its ``pixels`` after resizing, and means to check them by.
 
-    ``pixels`` holds 3 x side x side bytes by channel, row and column; dividing by 255 gives the
+    ``pixels`` holds 3 x side x side bytes by channel, row and column; :func:`unit_values` gives the
     classifier's input. Means are on that scale of 0 to 1.
     """
 
@@ -98,22 +98,38 @@ def resized_images(files: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
             "pixels": resized.astype(np.uint8).tobytes(),
         }
 
-    return _map_bitmaps(
-        files,
-        describe,
+    columns = (
         "width int, height int, channel_means array<double>, resized_means array<double>, "
-        "top_means array<double>, pixels binary",
+        "top_means array<double>, pixels binary"
     )
+    return _map_bitmaps(files, describe, columns).where("problem IS NULL").drop("problem")
 
 
-def _thumbnail(pixels: np.ndarray, side: int) -> np.ndarray:
+def unreadable_bitmaps(files: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``problem`` of every other '.bmp' file. Only headers are examined."""
+    examined = _map_bitmaps(files, lambda pixels: {"width": pixels.shape[2]}, "width int")
+    return examined.where("problem IS NOT NULL").drop("width")
+
+
+def unit_values(pixels: Column | str) -> Column:
+    """Stored pixel bytes as numbers from 0 to 1."""
+
+    @F.arrow_udf("array<float>")
+    def scale(batch: pa.Array) -> pa.Array:
+        stored = np.array([np.frombuffer(image.as_buffer(), np.uint8) for image in batch])
+        return from_matrix(stored / np.float32(255))
+
+    return scale(pixels)
+
+
+def _unit_pixels(pixels: np.ndarray, side: int) -> np.ndarray:
     return resize(pixels, side).astype(float).ravel() / 255
 
 
 def bitmap_features(files: DataFrame, side: int) -> DataFrame:
     """``file_path`` and ``features``, the resized pixels from 0 to 1, of every readable bitmap."""
     described = _map_bitmaps(
-        files, lambda pixels: {"features": _thumbnail(pixels, side)}, "features array<double>"
+        files, lambda pixels: {"features": _unit_pixels(pixels, side)}, "features array<double>"
     )
     return described.where("problem IS NULL").drop("problem")
 
@@ -129,6 +145,6 @@ def decoded_features(decoded: DataFrame, side: int) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def features(batch: pa.Array) -> pa.Array:
-        return from_matrix(np.array([_thumbnail(as_rgb(image), side) for image in batch]))
+        return from_matrix(np.array([_unit_pixels(as_rgb(image), side) for image in batch]))
 
     return decoded.select("file_path", features("image").alias("features"))

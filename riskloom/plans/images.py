@@ -16,7 +16,7 @@ from riskloom.operators.small import collect_small, count_by, hold
 from riskloom.operators.splitting import TEST, TRAIN
 from riskloom.session import cut_lineage, in_parallel
 from riskloom.sources.image_folders import list_image_files, read_decoded_images
-from riskloom.sources.runs import Run
+from riskloom.sources.runs import Run, read_latest
 from riskloom.sources.tables import read_table
 
 __all__ = [
@@ -28,7 +28,7 @@ __all__ = [
 ]
 
 N_FOLDS = 5
-THUMBNAIL_SIDE = 6
+FEATURE_SIDE = 32
 REGULARISATION = 0.02
 
 
@@ -65,23 +65,30 @@ def decode_resize_images(
     """Write every bitmap at the classifier's input size, and quarantine what can't be read.
 
     Returns each file's original size and its channel means before and after resizing.
+    :func:`read_resized_images` reads the pixels back.
     """
-    resized = images.resized_images(read_table(spark, tables_dir, "image_files"))
-    is_readable = F.col("problem").isNull()
+    files = read_table(spark, tables_dir, "image_files")
+    tables = {"images": images.resized_images(files), "unreadable": images.unreadable_bitmaps(files)}
     with Run(spark, output_dir) as run:
-        # Routing by partition would sort the bulky pixels, so the few failures are copied instead.
-        written = run.write("images", resized)
-        run.write("unreadable", written.where(~is_readable).select("file_path", "problem"))
+        resized, unreadable = run.write_all(tables).values()
     measures = ("width", "height", "channel_means", "resized_means", "top_means")
-    return written.select("file_path", is_readable.alias("readable"), *measures)
+    return resized.select("file_path", F.lit(True).alias("readable"), *measures).unionByName(
+        unreadable.select("file_path", F.lit(False).alias("readable")), allowMissingColumns=True
+    )
+
+
+def read_resized_images(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``file_path`` and ``pixels``: 3 x 128 x 128 values from 0 to 1, by channel, row and column."""
+    stored = read_latest(spark, output_dir, "images")
+    return stored.select("file_path", images.unit_values("pixels").alias("pixels"))
 
 
 def train_image_classifier(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, side: int = THUMBNAIL_SIDE
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, side: int = FEATURE_SIDE
 ) -> DataFrame:
     """Train one classifier per fold, keep the best fold's, and classify the test images with it.
 
-    The classifier is a softmax regression on the pixels of thumbnails with the given side. Writes
+    The classifier is a softmax regression on the pixels, resized to the given side. Writes
     each fold's metrics and confusion matrix, the chosen model, and the test report, confusion
     matrix and ROC curves.
     """
@@ -94,16 +101,16 @@ def train_on_image_folders(
     train_dir: str,
     test_dir: str,
     output_dir: str | None = None,
-    side: int = THUMBNAIL_SIDE,
+    side: int = FEATURE_SIDE,
 ) -> DataFrame:
     """Like :func:`train_image_classifier`, for real folders of JPEG, PNG or BMP files by class."""
     decoded = read_decoded_images(spark, train_dir, test_dir)
     return _train(images.decoded_features(decoded, side), side, output_dir)
 
 
-def _train(thumbnails: DataFrame, side: int, output_dir: str | None) -> DataFrame:
-    spark = thumbnails.sparkSession
-    labelled = cut_lineage(images.in_class_folders(thumbnails))
+def _train(resized: DataFrame, side: int, output_dir: str | None) -> DataFrame:
+    spark = resized.sparkSession
+    labelled = cut_lineage(images.in_class_folders(resized))
     classes = hold(images.class_list(labelled))
     names = [row.class_name for row in sorted(classes.collect(), key=lambda row: row.class_index)]
     indexed = images.with_class_and_fold(labelled, classes, N_FOLDS)
@@ -111,7 +118,7 @@ def _train(thumbnails: DataFrame, side: int, output_dir: str | None) -> DataFram
     training = examples.where(F.col("split") == TRAIN)
 
     with Run(spark, output_dir) as run:
-        run.report(classes={name: index for index, name in enumerate(names)}, thumbnail_side=side)
+        run.report(classes={name: index for index, name in enumerate(names)}, side=side)
         models = _fit_per_fold(training)
         best = _write_fold_results(run, training, models, len(names))
         run.report(best_fold=best.fold, val_accuracy=best.accuracy)

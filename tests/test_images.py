@@ -57,8 +57,8 @@ def test_unreadable_files_are_quarantined_with_a_reason(spark, tmp_path):
     assert [row[1:] for row in others] == [(False, *[None] * 5)] * len(broken)
     reasons = dict(read_latest(spark, output, "unreadable").collect())
     assert reasons == {f"{reason}.bmp": reason for reason in broken}
-    stored = read_latest(spark, output, "images").where("problem IS NULL").first().pixels
-    assert np.frombuffer(stored, np.uint8).reshape(3, 128, 128)[:, 0, 0].tolist() == [255, 0, 0]
+    (stored,) = images.read_resized_images(spark, output).collect()
+    assert np.reshape(stored.pixels, (3, 128, 128))[:, 0, 0].tolist() == [1, 0, 0]
 
 
 def test_sample_images_keep_their_means_when_resized(spark, sample_tables):
