@@ -15,7 +15,9 @@ from riskloom.operators.small import small_frame
 from riskloom.schemas import KEY, LABEL, SEED
 from riskloom.session import cut_lineage
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 250_000
+# With this slack, about 99% of the neighbours are true ones.
+SEARCH_SLACK = 1.5
 
 SYNTHETIC_ROWS = (
     f"synthetic_id bigint, base_id bigint, neighbour_id bigint, gap double, {LABEL} int, "
@@ -41,14 +43,19 @@ def minority_class(counts: ClassCounts) -> int:
 
 
 def synthetic_rows(
-    rows: DataFrame, counts: ClassCounts, position: Column, k: int = 5, seed: int = SEED
+    rows: DataFrame,
+    counts: ClassCounts,
+    position: Column,
+    k: int = 5,
+    slack: float = SEARCH_SLACK,
+    seed: int = SEED,
 ) -> DataFrame:
     """As many new minority rows as equalise the classes (SMOTE; Chawla and others, 2002).
 
     Each lies at a random ``gap`` on the way from a random base row to one of that row's ``k``
     nearest minority neighbours. ``rows`` has the key, the label and ``features``; ``counts`` is its
     rows per class, and ``position`` the array over which distance is measured. A minority of fewer
-    than two rows gets none.
+    than two rows gets none. Only the drawn bases look for neighbours; exactly, if ``slack`` is 1.
     """
     spark = rows.sparkSession
     label = minority_class(counts)
@@ -57,20 +64,24 @@ def synthetic_rows(
     if n_minority < 2 or n_wanted == 0:
         return small_frame(spark, [], SYNTHETIC_ROWS)
 
-    members = rows.where(F.col(LABEL) == label).select(KEY, "features")
+    members = rows.where(F.col(LABEL) == label).select(KEY, "features", position.alias("point"))
     members = numbered(members, [KEY], "base_no")
-    neighbours = nearest_neighbours(members.select(KEY, position.alias("point")), k)
 
     def pick(purpose: str, n_choices: int) -> Column:
         return F.pmod(draw("synthetic_id", purpose, seed), F.lit(n_choices)) + 1
 
-    wanted = spark.range(1, n_wanted + 1, numPartitions=n_wanted // ROWS_PER_TASK + 1)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_wanted // ROWS_PER_TASK)
+    wanted = spark.range(1, n_wanted + 1, numPartitions=n_tasks)
     orders = wanted.toDF("synthetic_id").withColumns(
         {
             "base_no": pick("base", n_minority),
             "neighbour_rank": pick("neighbour", min(k, n_minority - 1)).cast("int"),
         }
     )
+    drawn = orders.select("base_no", F.lit(True).alias("seeks")).distinct()
+    points = members.join(sized(drawn, min(n_wanted, n_minority)), "base_no", "left")
+    neighbours = nearest_neighbours(points.fillna({"seeks": False}), k, slack)
+
     bases = members.select("base_no", KEY, F.col("features").alias("base"))
     based = join_lookup(orders, bases, ["base_no"], table_rows=n_minority)
     paired = based.join(sized(neighbours, k * n_minority), [KEY, "neighbour_rank"])

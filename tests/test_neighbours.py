@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.operators import cells, layout, neighbours
+from riskloom.operators.balancing import SEARCH_SLACK
 from riskloom.plans import preparation, sampling
 from riskloom.schemas import MEASURES
 from riskloom.sources.runs import read_latest
@@ -57,12 +58,30 @@ def test_the_search_is_exact(spark, as_if_large, difficult_points):
     assert search(spark, difficult_points, max_group=60) == pytest.approx(nearest(difficult_points))
 
 
-def test_the_search_stays_exact_when_cells_are_sharded(spark, difficult_points, monkeypatch):
+def test_the_search_stays_exact_when_cells_are_subdivided(spark, difficult_points, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_CELLS", 5)
     found = search(spark, difficult_points, max_group=100)
     assert found == pytest.approx(nearest(difficult_points))
 
 
+def test_a_point_visits_only_the_districts_near_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    points = np.random.default_rng(0).uniform(size=(3_000, 2))
+    rows = spark.createDataFrame(enumerate(points.tolist()), "id bigint, point array<double>")
+    plan, districts = neighbours._divide(rows, k=5, slack=1.0, max_group=100)
+    located = neighbours._with_cell(rows.selectExpr("*", "0.02D AS radius"), plan)
+    visits = neighbours._per_district(located, plan, districts).groupBy("cell", "district").count()
+    sizes = [size for *_, size in visits.collect()]
+    assert len(sizes) >= 30 and max(sizes) < 300 and sum(sizes) < 2 * len(points)
+
+
+def test_only_seekers_get_neighbours_but_all_points_can_be_one(spark, difficult_points):
+    rows = [(n, point, n % 40 == 7) for n, point in enumerate(difficult_points.tolist())]
+    frame = spark.createDataFrame(rows, "id bigint, point array<double>, seeks boolean")
+    found = sorted(neighbours.nearest_neighbours(frame, max_group=60).collect())
+    assert [row.distance for row in found] == pytest.approx(nearest(difficult_points)[7::40].ravel())
+
+
 def test_slack_bounds_the_error_of_every_distance(spark, difficult_points):
     found = search(spark, difficult_points, slack=2.0, max_group=60)
     assert np.all(found <= 2.0 * nearest(difficult_points) + 1e-9)
@@ -105,15 +124,19 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample_tables, m
     assert np.mean(reported_distances(rows, ids, points) <= nearest(points)[:, -1:] + 1e-9) > 0.9
 
 
-def test_synthetic_patients_lie_between_near_neighbours(spark, sample_tables, minority, tmp_path):
+@pytest.mark.parametrize(("slack", "true_share"), [(1.0, 1.0), (SEARCH_SLACK, 0.97)])
+def test_synthetic_patients_lie_between_near_neighbours(
+    spark, sample_tables, minority, tmp_path, slack, true_share
+):
     ids, measures, points = minority
-    rows = sorted(sampling.oversample_minority(spark, sample_tables, str(tmp_path)).collect())
-    distances, fifth = all_distances(points), nearest(points)[:, -1]
+    rows = sorted(sampling.oversample_minority(spark, sample_tables, str(tmp_path), slack).collect())
+    distances, fifth, is_true = all_distances(points), nearest(points)[:, -1], []
     for row in rows:
         base, other = measures.loc[[row.base_id, row.neighbour_id]].to_numpy()
         assert row.features == pytest.approx(base + row.gap * (other - base))
         origin = ids.get_loc(row.base_id)
-        assert distances[origin, ids.get_loc(row.neighbour_id)] <= fifth[origin] + 1e-9
+        is_true.append(distances[origin, ids.get_loc(row.neighbour_id)] <= fifth[origin] + 1e-9)
+    assert np.mean(is_true) >= true_share
     assert [row.synthetic_id for row in rows] == list(range(1, len(rows) + 1))
     assert 0.44 < np.mean([row.gap for row in rows]) < 0.56
     assert len({row.base_id for row in rows}) >= min(len(rows), len(ids)) / 2
