@@ -13,16 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import to_matrix
 from riskloom.models.scans import sum_over_batches
 from riskloom.models.training_set import TrainingSet
+from riskloom.operators.ordering import running_totals
+from riskloom.operators.small import collect_small
 from riskloom.schemas import LABEL, SEED
 from riskloom.session import cut_lineage
 
-MAX_BINS = 32
-BIN_SAMPLE_ROWS = 200_000
-
 _BLOCKS = "bins binary, labels binary, folds binary, log_odds binary"
 
 
@@ -50,24 +50,29 @@ class Splits(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """What a task must know about one model.
+    """What a task must know about a model that still lacks trees.
 
-    ``finished`` holds the splits and leaf values of the trees that the blocks' log-odds still lack,
-    and ``growing`` the splits of those that need histograms, by tree number.
+    ``finished`` holds the splits and leaf values of the trees that the blocks' log-odds still lack.
+    Histograms are wanted for the ``summed`` nodes on the frontier of the ``growing`` tree.
     """
 
     without_fold: int | None
     positive_weight: float
     subsample: float
     finished: list[tuple[Splits, np.ndarray]]
-    growing: dict[int, Splits]
+    tree_no: int
+    growing: Splits
+    summed: np.ndarray
+
+
+Models = Sequence[Progress | None]
 
 
 class BinnedRows:
-    """A training set as checkpointed blocks. ``edges`` holds each feature's bin limits."""
+    """A training set as cached, checkpointed blocks. ``edges`` holds each feature's bin limits."""
 
-    def __init__(self, data: TrainingSet, base_log_odds: Sequence[float]):
-        self.edges = edges = _bin_edges(data)
+    def __init__(self, data: TrainingSet, max_bins: int, base_log_odds: Sequence[float]):
+        self.edges = edges = bin_edges(data, max_bins)
         self.first_slots = np.cumsum([0, *(len(cuts) + 1 for cuts in edges)])
         self._n_partitions = data.n_partitions
         start = np.array(base_log_odds, np.float32)
@@ -83,21 +88,24 @@ class BinnedRows:
                 }
                 yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
-        self._blocks = cut_lineage(data.rows.mapInArrow(pack, _BLOCKS))
+        self._blocks = cut_lineage(data.rows.mapInArrow(pack, _BLOCKS)).persist()
 
-    def histograms(self, models: Sequence[Progress]) -> list[np.ndarray]:
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+    def histograms(self, models: Models) -> list[np.ndarray]:
         """One scan. For each growing tree: the gradient and curvature sums by node and slot."""
         first_slots = self.first_slots
 
         def sums(batch: pa.RecordBatch) -> np.ndarray:
             return sum(_histograms(*block, models, first_slots) for block in _unpacked(batch))
 
-        total = sum_over_batches(self._blocks, self._n_partitions, sums, np.float32)
+        total = sum_over_batches(self._blocks, self._n_partitions, sums)
         all_nodes = total.reshape(-1, first_slots[-1], 2).transpose(2, 0, 1).copy()
-        widths = [2**splits.depth for model in models for splits in model.growing.values()]
+        widths = [len(model.summed) for model in models if model]
         return np.split(all_nodes, np.cumsum(widths)[:-1], axis=1)
 
-    def absorb_finished_trees(self, models: Sequence[Progress]) -> None:
+    def absorb_finished_trees(self, models: Models) -> None:
         """Checkpoint the blocks with their log-odds brought up to date."""
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,23 +113,25 @@ class BinnedRows:
                 block["log_odds"] = _current_log_odds(block, bins, models).tobytes()
                 yield pa.RecordBatch.from_pylist([block])
 
-        self._blocks = cut_lineage(self._blocks.mapInArrow(advance, _BLOCKS))
+        advanced = cut_lineage(self._blocks.mapInArrow(advance, _BLOCKS))
+        self.close()
+        self._blocks = advanced.persist()
+
 
+def bin_edges(data: TrainingSet, max_bins: int) -> list[np.ndarray]:
+    """Per feature, the last value of each bin but the top one, from the counts of all rows.
 
-def _bin_edges(data: TrainingSet) -> list[np.ndarray]:
-    """Per feature, the midpoints between values that part a bounded sample into even bins."""
-    fraction = min(1.0, BIN_SAMPLE_ROWS / sum(data.counts.values()))
-    sample = data.rows.sample(fraction=fraction, seed=SEED).select("features").toArrow()
-    edges = []
-    for column in to_matrix(sample["features"], data.n_features).T:
-        values, counts = np.unique(column, return_counts=True)
-        lasts = np.arange(len(values))
-        if len(values) > MAX_BINS:
-            targets = np.arange(1, MAX_BINS) * len(column) / MAX_BINS
-            lasts = np.unique(np.searchsorted(np.cumsum(counts), targets))
-        lasts = lasts[lasts < len(values) - 1]
-        edges.append((values[lasts] + values[lasts + 1]) / 2)
-    return edges
+    A feature with few values gets a bin for each, and any other bins of about equal population.
+    """
+    values = data.rows.select(F.posexplode("features").alias("feature", "value"))
+    counts = values.groupBy("feature", "value").agg(F.count("*").alias("n"), F.lit(1).alias("one"))
+    ranked = running_totals(counts, ["value"], ["n", "one"], ["feature"])
+    fills_bin = f"running_n * {max_bins} DIV total_n > (running_n - n) * {max_bins} DIV total_n"
+    lasts = ranked.where(f"running_n < total_n AND (total_one <= {max_bins} OR {fills_bin})")
+    edges = [[] for _ in range(data.n_features)]
+    for feature, value in sorted(collect_small(lasts.select("feature", "value"))):
+        edges[feature].append(value)
+    return list(map(np.array, edges))
 
 
 def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray]]:
@@ -131,35 +141,35 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray]]:
         yield block, np.frombuffer(block["bins"], np.uint8).reshape(-1, len(block["labels"]))
 
 
-def _current_log_odds(block: dict, bins: np.ndarray, models: Sequence[Progress]) -> np.ndarray:
+def _current_log_odds(block: dict, bins: np.ndarray, models: Models) -> np.ndarray:
     log_odds = np.frombuffer(block["log_odds"], np.float32).reshape(len(models), -1).copy()
     for own, model in zip(log_odds, models):
-        for splits, leaf_values in model.finished:
+        for splits, leaf_values in model.finished if model else ():
             own += leaf_values.take(splits.frontier(bins))
     return log_odds
 
 
-def _histograms(
-    block: dict, bins: np.ndarray, models: Sequence[Progress], first_slots: np.ndarray
-) -> np.ndarray:
+def _histograms(block: dict, bins: np.ndarray, models: Models, first_slots: np.ndarray) -> np.ndarray:
     labels = np.frombuffer(block["labels"], np.uint8)
     folds = np.frombuffer(block["folds"], np.int16)
-    n_slots, sums = first_slots[-1], []
+    slots, n_slots, sums = np.add(bins.T, first_slots[:-1], order="C"), first_slots[-1], []
     for model, log_odds in zip(models, _current_log_odds(block, bins, models)):
-        seen = np.flatnonzero(folds != model.without_fold)
-        own_bins, own_labels = bins.take(seen, axis=1), labels[seen]
-        chance = 1 / (1 + np.exp(-log_odds[seen].astype(float)))
-        weight = np.where(own_labels, model.positive_weight, 1.0)
+        if model is None:
+            continue
+        first_cells = np.full(2**model.growing.depth, -1)
+        first_cells[model.summed] = np.arange(len(model.summed)) * n_slots
+        offsets = first_cells[model.growing.frontier(bins)]
+        is_wanted = (offsets >= 0) & (folds != (-1 if model.without_fold is None else model.without_fold))
+        if model.subsample < 1:
+            # A tree draws the same rows in each of its scans.
+            dice = np.random.default_rng([SEED, model.tree_no, zlib.crc32(block["bins"])])
+            is_wanted &= dice.random(len(labels)) < model.subsample
+        rows = np.flatnonzero(is_wanted)
+        chance = 1 / (1 + np.exp(-log_odds[rows].astype(float)))
+        weight = np.where(labels[rows], model.positive_weight, 1.0)
         # Gradient and curvature travel as one complex number, so that one scatter adds up both.
-        pairs = np.tile(weight * (chance - own_labels + 1j * chance * (1 - chance)), len(bins))
-        slots = own_bins + first_slots[:-1, None]
-        for tree_no, splits in model.growing.items():
-            nodes, n_nodes = splits.frontier(own_bins), 2**splits.depth
-            if model.subsample < 1:
-                # A tree draws the same rows in each of its scans; the others go to a spare node.
-                dice = np.random.default_rng([SEED, tree_no, zlib.crc32(block["bins"])])
-                nodes[dice.random(len(nodes)) >= model.subsample] = n_nodes
-            cells = np.zeros((n_nodes + 1) * n_slots, complex)
-            np.add.at(cells, (slots + nodes * n_slots).ravel(), pairs)
-            sums.append(cells[:-n_slots])
+        pairs = weight * (chance - labels[rows] + 1j * chance * (1 - chance))
+        cells = np.zeros(len(model.summed) * n_slots, complex)
+        np.add.at(cells, (slots.take(rows, 0) + offsets[rows, None]).ravel(), pairs.repeat(len(bins)))
+        sums.append(cells)
     return np.concatenate(sums).view(float)

@@ -69,7 +69,7 @@ class RiskModel:
         if self.classifier.n_features != len(self.feature_names):
             raise ValueError(
                 f"The model takes {self.classifier.n_features} features, "
-                f"but {len(self.feature_names)} feature names were saved with it"
+                f"but these were saved with it: {', '.join(self.feature_names)}"
             )
 
     @property
@@ -88,11 +88,15 @@ class RiskModel:
 
 
 class ModelFolder:
-    """The files of one training run, laid out as described above."""
+    """The files of one training run, laid out as described above.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Unless it is opened as ``lenient``, nothing loads while its feature list disagrees with the fit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lenient: bool = False):
         self.spark = spark
         self.path = path
+        self.lenient = lenient
 
     def save_scaler(self, scaler: Scaler) -> None:
         files.write_json(self.spark, f"{self.path}/{FEATURE_NAMES_FILE}", scaler.feature_names)
@@ -100,10 +104,17 @@ class ModelFolder:
 
     def load_scaler(self) -> Scaler:
         scaler = Scaler(**files.read_json(self.spark, f"{self.path}/{SCALER_FILE}"))
-        if files.read_json(self.spark, f"{self.path}/{FEATURE_NAMES_FILE}") != scaler.feature_names:
-            raise ValueError(f"The feature names in {self.path} aren't those the model was fit on")
+        if not self.lenient and (listed := self.listed_features()) != scaler.feature_names:
+            raise ValueError(
+                f"The feature names in {self.path} are {listed}, "
+                f"but the model was fit on {scaler.feature_names}"
+            )
         return scaler
 
+    def listed_features(self) -> list[str] | None:
+        path = f"{self.path}/{FEATURE_NAMES_FILE}"
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
+
     def save_metrics(self, metrics: DataFrame) -> None:
         """Write one row per model as the JSON list that the leaderboard and scoring read."""
         keys = {"precision_score": "precision", "recall_score": "recall"}
@@ -142,7 +153,8 @@ class ModelFolder:
                 return [restore(item) for item in part] if isinstance(part, list) else part
             kind = part.pop("kind")
             if kind == "Forest":
-                return Forest(RandomForestClassificationModel.load(self.forest_path(part["id"])))
+                saved = files.first_existing(self.spark, [self.forest_path(part["id"])])
+                return Forest(RandomForestClassificationModel.load(saved))
             return _KINDS[kind](**{name: restore(value) for name, value in part.items()})
 
         document = files.read_json(self.spark, f"{self.path}/{saved_name}{_MODEL_SUFFIX}")
@@ -199,9 +211,15 @@ def _load(spark: SparkSession, path: str) -> RiskModel:
     if path.endswith(_MODEL_SUFFIX):
         parent, _, file_name = files.qualified(spark, path).rpartition("/")
         return ModelFolder(spark, parent).load(file_name.removesuffix(_MODEL_SUFFIX))
+    folder = find_folder(spark, path)
+    return folder.load_best() if folder else load_coefficient_table(spark, path)
+
+
+def find_folder(spark: SparkSession, path: str, lenient: bool = False) -> ModelFolder | None:
+    """The run with saved models that a path stands for, if any."""
     if not files.is_file(spark, path):
         for output in (path, *(f"{path}/{name}" for name in FOLDER_PREFERENCE)):
-            folder = ModelFolder(spark, latest_run(spark, output) or output)
+            folder = ModelFolder(spark, latest_run(spark, output) or output, lenient)
             if folder.saved_names():
-                return folder.load_best()
-    return load_coefficient_table(spark, path)
+                return folder
+    return None

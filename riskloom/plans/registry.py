@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import display_name
-from riskloom.models.store import load_model
+from riskloom.models.store import find_folder, load_model
+from riskloom.operators.csv_records import headers
 from riskloom.operators.layout import where_computed
 from riskloom.operators.model_registry import METRICS, metrics_entries, served_models
 from riskloom.operators.ordering import is_first
-from riskloom.operators.small import small_frame
+from riskloom.operators.patients import NOT_FEATURES
+from riskloom.operators.scaling import Scaler
+from riskloom.operators.small import collect_small, small_frame
 from riskloom.sources.runs import Run
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
+
+__all__ = [
+    "resolve_served_model",
+    "model_leaderboard",
+    "model_metric_comparison",
+    "describe_model",
+    "model_info_report",
+]
 
-__all__ = ["resolve_served_model", "model_leaderboard", "model_metric_comparison", "describe_model"]
+log = logging.getLogger(__name__)
 
 FOLDER = ["run_id", "folder_name"]
 COMPARED_MODELS = (
@@ -105,3 +119,55 @@ def describe_model(spark: SparkSession, model_path: str) -> DataFrame:
         [(model.model_type, model.threshold, x, importances.get(x)) for x in model.feature_names],
         "model_type string, threshold double, feature_name string, importance double",
     )
+
+
+def model_info_report(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Describe the served model, and name the features on which each delivered file disagrees.
+
+    ``model_path`` may name a training job's output instead of the table ``served_model``. If that
+    holds a feature list, the list is compared in place of the files' headers. A mismatch is logged
+    and reported but stops nothing. Writes ``model_info.json``, with importances for tree models.
+    """
+    model_path = model_path or table_path(tables_dir, "served_model")
+    folder = find_folder(spark, model_path, lenient=True)
+    model = folder.load_best() if folder else load_model(spark, model_path)
+    listed = folder and folder.listed_features()
+    info = {
+        "model_type": model.model_type,
+        "optimal_threshold": model.threshold,
+        "has_scaler": not folder or model.scaler != Scaler.identity(model.feature_names),
+    }
+
+    def names(values: Sequence[str]) -> Column:
+        return F.lit(list(values)).cast("array<string>")
+
+    def lacking(entries: Column, others: Column) -> Column:
+        return F.filter(entries, lambda name: ~F.array_contains(others, name))
+
+    known = names(model.feature_names)
+    offered = lacking(F.col("column_names"), names(NOT_FEATURES)) if listed is None else names(listed)
+    gaps = {"missing_in_model": lacking(offered, known), "missing_in_columns": lacking(known, offered)}
+    per_file = headers(read_table(spark, tables_dir, "patient_csv_lines")).select(
+        "file_path",
+        *(F.lit(value).alias(name) for name, value in info.items()),
+        known.alias("model_features"),
+        F.size(offered).alias("feature_count"),
+        offered.alias("features"),
+        *(missing.alias(side) for side, missing in gaps.items()),
+    )
+    with Run(spark, output_dir) as run:
+        report = run.write("files", per_file)
+        info |= {"feature_count": len(model.feature_names), "features": model.feature_names}
+        if model.importances:
+            info["feature_importance"] = model.importances
+        run.write_json("model_info.json", info)
+        sides = report.unpivot([], list(gaps), "side", "names")
+        mismatches = sides.select("side", F.explode("names")).distinct()
+        for side, name in sorted(collect_small(mismatches)):
+            log.warning("The feature %r is %s", name, side.replace("_", " "))
+    return report

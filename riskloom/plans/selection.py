@@ -2,44 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from statistics import median
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.models.families import fit_on_all_rows
+from riskloom.models.forests import UNLIMITED_DEPTH
+from riskloom.models.selection import N_SELECTED, Selector, from_median_up
 from riskloom.models.store import FEATURE_NAMES_FILE
-from riskloom.models.training_set import TrainingSet
-from riskloom.operators.patients import assembled, trainable, with_level_code
+from riskloom.operators.patients import trainable, with_level_code
 from riskloom.operators.small import small_frame
-from riskloom.schemas import FEATURES, KEY, LABEL
+from riskloom.schemas import FEATURES
 from riskloom.sources.runs import Run
 from riskloom.sources.tables import read_table
 
 __all__ = ["select_features_by_importance", "recursive_feature_elimination"]
 
-FOREST = {"n_trees": 100, "max_depth": 10}
-
 
-def _all_patients(spark: SparkSession, tables_dir: str) -> TrainingSet:
+def _selector(spark: SparkSession, tables_dir: str, max_depth: int) -> Selector:
     patients = with_level_code(trainable(read_table(spark, tables_dir, "patients")))
-    return TrainingSet.of(patients.select(KEY, LABEL, assembled(FEATURES)), len(FEATURES))
-
-
-def _importances(data: TrainingSet, names: Sequence[str]) -> dict[str, float]:
-    chosen = F.array(*(F.col("features")[FEATURES.index(name)] for name in names))
-    narrowed = replace(data, rows=data.rows.withColumn("features", chosen), n_features=len(names))
-    return dict(zip(names, fit_on_all_rows(narrowed, "random_forest", **FOREST).importances))
+    return Selector.of(patients, FEATURES, max_depth)
 
 
 def select_features_by_importance(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = UNLIMITED_DEPTH,
 ) -> DataFrame:
     """Rank the features by one forest, and save those at or above the median importance."""
-    importances = _importances(_all_patients(spark, tables_dir), FEATURES)
-    selected = [name for name in FEATURES if importances[name] >= median(importances.values())]
+    importances = _selector(spark, tables_dir, max_depth).importances(FEATURES)
+    selected = from_median_up(importances)
     with Run(spark, output_dir) as run:
         run.write_json(FEATURE_NAMES_FILE, selected)
     ranked = enumerate(sorted(FEATURES, key=lambda name: (-importances[name], name)), start=1)
@@ -51,24 +41,23 @@ def select_features_by_importance(
 
 
 def recursive_feature_elimination(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, n_selected: int = 10
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    n_selected: int = N_SELECTED,
+    max_depth: int = UNLIMITED_DEPTH,
 ) -> DataFrame:
     """Drop the least important feature and refit until ``n_selected`` remain, and save those.
 
     Selected features have ranking 1; the earlier one was dropped, the higher its ranking. A
     feature's importance is that in the last forest which held it.
     """
-    data = _all_patients(spark, tables_dir)
-    importances = _importances(data, FEATURES)
-    dropped = []
-    while len(importances) > n_selected:
-        weakest = min(importances, key=importances.get)
-        dropped.append((weakest, False, len(importances) - n_selected + 1, importances[weakest]))
-        importances = _importances(data, [name for name in importances if name != weakest])
+    selector = _selector(spark, tables_dir, max_depth)
+    dropped = dict(selector.eliminate(n_selected))
+    selected = selector.importances([name for name in FEATURES if name not in dropped])
     with Run(spark, output_dir) as run:
-        run.write_json(FEATURE_NAMES_FILE, list(importances))
-    return small_frame(
-        spark,
-        [*((name, True, 1, share) for name, share in importances.items()), *reversed(dropped)],
-        "feature_name string, selected boolean, ranking int, importance double",
-    )
+        run.write_json(FEATURE_NAMES_FILE, list(selected))
+    rows = [(name, True, 1, share) for name, share in selected.items()]
+    rows += [(name, False, rank, dropped[name]) for rank, name in enumerate(reversed(dropped), 2)]
+    layout = "feature_name string, selected boolean, ranking int, importance double"
+    return small_frame(spark, rows, layout)

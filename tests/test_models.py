@@ -1,5 +1,6 @@
 import json
 import math
+from dataclasses import asdict
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from riskloom.models import boosting, scans, shapley
+from riskloom.models.binned_rows import bin_edges
 from riskloom.models.classifiers import VECTOR, Calibrated, Logistic, SoftVote
 from riskloom.models.families import fit_forests, fit_on_all_rows
 from riskloom.models.logistic import fit_logistic
@@ -16,9 +18,9 @@ from riskloom.models.store import ModelFolder, load_model
 from riskloom.models.training_set import Fit, TrainingSet
 from riskloom.operators.calibration import Isotonic, Sigmoid
 from riskloom.operators.scaling import Scaler
-from riskloom.plans.registry import describe_model
+from riskloom.plans.registry import describe_model, model_info_report
 from riskloom.sources.runs import Run
-from tests.support import pair_auc
+from tests.support import pair_auc, read_json, write_tables
 
 WIDTH = 4
 BOOSTING = {"n_rounds": 20, "learning_rate": 0.3, "max_depth": 3}
@@ -95,6 +97,38 @@ def test_every_leaf_is_the_newton_step_given_all_earlier_trees(boosted, data, sa
     assert sum(boosted.importances) == pytest.approx(1) and boosted.importances[-1] == 0
 
 
+def test_bins_are_even_over_all_rows_and_few_values_get_one_each(data, sample):
+    x, _, _ = sample
+    first, _, code, constant = bin_edges(data, max_bins=8)
+    assert first.tolist() == np.sort(x[:, 0])[374:-1:375].tolist()
+    assert (code.tolist(), constant.tolist()) == ([0, 1], [])
+
+
+def test_every_split_is_that_of_a_greedy_search_given_all_earlier_trees(boosted, data, sample):
+    x, labels, _ = sample
+    cuts = [(feature, edge) for feature, own in enumerate(bin_edges(data, 32)) for edge in own]
+    weights, log_odds = 1.0 + labels, np.full(len(x), boosted.base_log_odds)
+
+    def loss_saved(rows):
+        return gradient[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+
+    def gain(rows, left):
+        sides = rows[left], rows[~left]
+        is_allowed = min(curvature[side].sum() for side in sides) >= 1
+        return is_allowed * (sum(map(loss_saved, sides)) - loss_saved(rows))
+
+    for features, thresholds in zip(boosted.split_features, boosted.thresholds):
+        p = 1 / (1 + np.exp(-log_odds))
+        gradient, curvature, nodes = weights * (p - labels), weights * p * (1 - p), [np.arange(len(x))]
+        for rows, feature, threshold in zip(nodes, features, thresholds):
+            choices = [np.ones(len(rows), bool), *(x[rows, own] <= edge for own, edge in cuts)]
+            left = max(choices, key=lambda choice: gain(rows, choice))
+            assert np.array_equal(x[rows, feature] <= threshold, left)
+            nodes += [rows[left], rows[~left]]
+        for rows in nodes[7:]:
+            log_odds[rows] -= 0.3 * gradient[rows].sum() / (curvature[rows].sum() + 1)
+
+
 def test_boosting_is_as_accurate_as_mllibs_on_unseen_rows(data, sample):
     _, labels, folds = sample
     (own,) = boosting.fit_boosted_trees(data, [Fit(BOOSTING, without_fold=1)])
@@ -152,9 +186,18 @@ def test_a_subsampled_tree_learns_from_its_share_of_the_rows(data):
     assert part / whole == pytest.approx(0.7, abs=0.04)
 
 
-def test_a_forests_size_is_bounded_at_any_depth(data):
-    deep = fit_on_all_rows(data, "random_forest", n_trees=3, max_depth=30, max_leaves=20)
-    assert max(tree.numNodes for tree in deep.model.trees) < 2 * 20
+def test_deep_trees_grow_until_their_leaves_are_pure(spark):
+    dice = np.random.default_rng(0)
+    noise = training_set(spark, dice.normal(size=(9_000, 4)), dice.integers(0, 2, 9_000), np.ones(9_000, int))
+    deep = fit_on_all_rows(noise, "random_forest", n_trees=2, max_depth=30)
+    assert min(tree.numNodes for tree in deep.model.trees) > 2 * 1_024
+
+
+def test_fold_fits_keep_all_partitions_and_only_the_stated_bound_thins_their_rows(data):
+    sizes = data.for_mllib(without_fold=1).rdd.glom().map(len).collect()
+    assert len(sizes) == 4 and min(sizes) > 400 and sum(sizes) == 2_000
+    assert data.for_mllib(1, max_rows=2_000).count() == 2_000
+    assert data.for_mllib(1, max_rows=500).count() == pytest.approx(500, rel=0.15)
 
 
 def test_the_search_measures_each_fold_with_the_fit_that_left_it_out(data, sample):
@@ -197,13 +240,18 @@ def test_shapley_values_equal_their_definition(spark, boosted, data, sample):
         assert values == pytest.approx([by_definition(row, i) for i in range(WIDTH)], abs=1e-9)
 
 
-def test_a_forests_shapley_values_add_up_to_its_probability(spark, forest, data, tmp_path):
+@pytest.mark.parametrize(("max_nodes", "n_parts"), [(10_000, 1), (1, 5)])
+def test_a_forests_shapley_values_add_up_to_its_probability(
+    spark, forest, data, tmp_path, monkeypatch, max_nodes, n_parts
+):
+    monkeypatch.setattr(shapley, "MAX_NODES_AT_ONCE", max_nodes)
     folder = ModelFolder(spark, str(tmp_path))
     folder.save({"forest": forest})
-    leaves = shapley.forest_leaves(spark, forest, folder.forest_path(forest.model.uid))
-    explained = forest.score(data.rows, "p").select("p", shapley.shapley_values(spark, leaves))
-    for chance, values in explained.collect():
-        assert leaves.base_value + sum(values) == pytest.approx(chance, abs=1e-9)
+    parts = list(shapley.forest_leaves(spark, forest, folder.forest_path(forest.model.uid)))
+    explained = shapley.with_contributions(forest.score(data.rows, "p"), parts)
+    assert len(parts) == n_parts
+    for chance, base_value, values in explained.select("p", "base_value", "contributions").collect():
+        assert base_value + sum(values) == pytest.approx(chance, abs=1e-9)
         assert values[-1] == pytest.approx(0, abs=1e-12)
 
 
@@ -250,3 +298,22 @@ def test_the_preferred_output_and_its_best_loadable_model_are_served(spark, boos
     assert describe_model(spark, str(tmp_path)).collect() == [
         ("gradient_boosting", 0.4, *feature) for feature in zip("abcd", boosted.importances)
     ]
+
+
+@pytest.mark.parametrize(("listed", "unknown", "absent"), [(None, "z", "bcd"), ("dcbx", "x", "a")])
+def test_a_folder_is_compared_with_its_feature_list_or_else_with_the_files(
+    spark, boosted, tmp_path, listed, unknown, absent
+):
+    tables = write_tables(tmp_path, patient_csv_lines=[("one.csv", 1, "id,a,z")])
+    saved, output = tmp_path / "saved", str(tmp_path / "output")
+    with pytest.raises(FileNotFoundError):
+        model_info_report(spark, tables, output, str(saved))
+    ModelFolder(spark, str(saved)).save({"best_model_weighted_boosting": boosted})
+    (saved / "scaler.json").write_text(json.dumps(asdict(Scaler.identity("abcd"))))
+    if listed:
+        (saved / "feature_names.json").write_text(json.dumps(list(listed)))
+    (row,) = model_info_report(spark, tables, output, str(saved)).collect()
+    assert row[:5] == ("one.csv", "weighted_boosting", 0.5, False, list("abcd"))
+    assert (row.missing_in_model, row.missing_in_columns) == (list(unknown), list(absent))
+    info = read_json(output, "run-000001/model_info.json")
+    assert info["feature_importance"] == dict(zip("abcd", boosted.importances))

@@ -1,4 +1,4 @@
-"""The training jobs end to end. Small grids keep them quick; the paths taken are the same."""
+"""The training jobs end to end, on small grids. ``test_default_settings`` runs the full ones."""
 
 import json
 
@@ -120,6 +120,11 @@ def test_the_ensemble_job_saves_what_scoring_needs(spark, sample_tables, tmp_pat
     requests = table_path(sample_tables, "score_requests")
     assert scoring.score_requests(spark, requests, output).count() > 2_000
 
+    explained = attribution.explain_models(spark, output, candidates[1], f"{output}/why").collect()
+    assert {row.model_name for row in explained} == set(GRIDS)
+    assert max(abs(r.base_value + sum(r.contributions) - r.model_output) for r in explained) < 1e-6
+    assert len(read_json(output, "why/run-000001/report.json")["skipped"]) == 6
+
 
 def test_calibrated_models_predict_the_real_disease_rate(spark, sample_tables, tmp_path):
     grids = {name: GRIDS[name] for name in training.CALIBRATED_GRIDS}
@@ -175,3 +180,26 @@ def test_elimination_drops_the_weakest_features_first(spark, sample_tables, tmp_
     assert sum(row.importance for row in rows if row.selected) == pytest.approx(1)
     saved = read_json(tmp_path, "run-000001/feature_names.json")
     assert saved == [row.feature_name for row in rows[:12]]
+
+
+def test_training_on_features_selected_by_importance(spark, tiny_tables, tmp_path):
+    grids = {"logistic_regression": GRIDS["logistic_regression"]}
+    scored = training.select_then_train(spark, tiny_tables, str(tmp_path), "importance", grids=grids)
+    selected = scored.first().selected_features
+    assert len(selected) == 7 and load_model(spark, str(tmp_path)).feature_names == selected
+    with pytest.raises(ValueError, match="not 'luck'"):
+        training.select_then_train(spark, tiny_tables, selection="luck")
+
+
+def test_no_synthetic_row_has_a_parent_in_another_fold(spark, tiny_tables, monkeypatch):
+    make, seen = training.synthetic_rows, []
+
+    def recording(rows, *others):
+        seen.append((dict(rows.select("id", "fold").collect()), make(rows, *others)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(training, "synthetic_rows", recording)
+    grids = {"logistic_regression": GRIDS["logistic_regression"]}
+    training.select_then_train(spark, tiny_tables, selection="none", grids=grids)
+    ((folds, synthetic),) = seen
+    assert {folds[row.base_id] - folds[row.neighbour_id] for row in synthetic.collect()} == {0}
