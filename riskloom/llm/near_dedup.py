@@ -5,8 +5,8 @@ candidates; the sketch of their union filters them, and their full shingle sets
 the groups are wanted, not every link, so no list is ever expanded into all its pairs:
 
 - Exact copies stand in the lists once.
-- A text stands only under its rarer values, and only where it could still share enough with a
-  partner. A count-min sketch tells the rarity. Boilerplate thus makes no long lists.
+- A text is sketched by levels of rarity, which a count-min sketch tells, and stands only in the
+  lists where it could still share enough with a partner. Boilerplate thus makes no long lists.
 - A list's members are first tried against one pivot, which joins any number of near copies.
 - Then the pairs of a list are tried whose groups still differ and whose sizes allow a link. Long
   lists are cut into tiles for that, and nothing is capped.
@@ -22,18 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of
-from riskloom.llm.corpus import stored, text_hash
+from riskloom.llm.corpus import text_hash
 from riskloom.llm.count_min import BLOCK_BYTES, Blocks, CountMin, Levels
-from riskloom.llm.shingles import Similarity
+from riskloom.llm.shingles import Retained, Similarity
 from riskloom.operators.components import connected_components
 from riskloom.operators.layout import sized
-from riskloom.session import cut_lineage
+from riskloom.session import cut_lineage, stored
 
 TILE_SIDE = 2_000
 
 _PROFILE = (
     "doc_id bigint, node bigint, n_shingles bigint, digest binary, sketch binary, text binary, "
-    "values array<bigint>, reaches array<bigint>"
+    "value array<bigint>, reach array<bigint>, slack array<bigint>"
 )
 
 
@@ -61,15 +61,15 @@ def near_duplicate_groups(
     distinct = cut_lineage(
         listed.groupBy("digest").agg(F.min("node").alias("node"), F.min("name").alias("name"))
     )
-    entries = cut_lineage(
-        listed.join(distinct, "node", "left_semi").select(
-            "node", "n_shingles", F.inline(F.arrays_zip("values", "reaches")).alias("value", "reach")
-        )
-    )
-
-    tried = cut_lineage(_pairs_with_pivots(entries, similarity))
-    roots = connected_components(_confirmed(tried, listed, similarity))
-    remaining = _pairs_across_groups(_with_root(entries, roots), similarity, tile_side)
+    retained = F.inline(F.arrays_zip(*Retained._fields))
+    entries = listed.join(distinct, "node", "left_semi").select("node", "n_shingles", retained)
+    lists = cut_lineage(_inverted_lists(entries, similarity))
+
+    per_pivot = lists.where("node != pivot").groupBy("node", F.col("pivot").alias("partner"))
+    met = cut_lineage(per_pivot.agg(F.bool_or("fits_pivot").alias("fits")))
+    roots = connected_components(_confirmed(met.where("fits"), listed, similarity))
+    unsettled = _with_root(_unsettled(lists, met, roots), roots)
+    remaining = _pairs_across_groups(cut_lineage(unsettled), similarity, tile_side)
     further_links = cut_lineage(_confirmed(cut_lineage(remaining), listed, similarity))
     if not further_links.isEmpty():
         roots = connected_components(roots.union(further_links))
@@ -94,21 +94,18 @@ def _profiles(block: pa.Table, levels_of: Levels, similarity: Similarity) -> pa.
     all_levels = np.split(levels_of(np.concatenate(sets)), bounds[1:-1])
 
     def listing(text: pa.Scalar, hashes: np.ndarray, levels: np.ndarray) -> dict:
-        least_shared = similarity.percent * len(hashes) / 100
-        if np.count_nonzero(levels > 1) < max(least_shared, 1):
+        if np.count_nonzero(levels > 1) < max(similarity.percent * len(hashes) / 100, 1):
             return {}
-        sketch, reaches = hashes[: similarity.sketch_size], similarity.reaches(levels, hashes)
-        content, is_listed = text.as_buffer().to_pybytes().lower(), reaches >= least_shared
+        words = text.as_buffer().to_pybytes().lower().split()
         return {
-            "digest": hashlib.sha256(b" ".join(content.split())).digest(),
-            "sketch": (sketch >> 32).astype(np.uint32).tobytes(),
-            "values": sketch[is_listed].view(np.int64),
-            "reaches": reaches[is_listed],
+            "digest": hashlib.sha256(b" ".join(words)).digest(),
+            "sketch": (hashes[: similarity.sketch_size] >> 32).astype(np.uint32).tobytes(),
+            **similarity.retained(hashes, levels)._asdict(),
         }
 
     listings = list(map(listing, block["text"], sets, all_levels))
     kinds = dict.fromkeys(("digest", "sketch"), pa.binary())
-    kinds |= dict.fromkeys(("values", "reaches"), pa.list_(pa.int64()))
+    kinds |= dict.fromkeys(Retained._fields, pa.list_(pa.int64()))
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -124,22 +121,38 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _candidates(pairs: DataFrame, differ_in: str, similarity: Similarity) -> DataFrame:
-    """Of entries joined to an ``other``, the distinct pairs whose sizes allow a link."""
-    most_shared = F.least("reach", "other.reach")
-    fits = similarity.suffices(most_shared, F.col("n_shingles"), F.col("other.n_shingles"))
-    wanted = pairs.where(fits & (F.col(differ_in) != F.col(f"other.{differ_in}")))
-    return wanted.select("node", F.col("other.node").alias("partner")).distinct()
+def _could_link(other: str, similarity: Similarity) -> Column:
+    """Whether an entry and the one in the struct ``other`` can share enough shingles."""
+    most_shared = F.expr(f"least(reach, {other}.reach) + slack + {other}.slack")
+    return similarity.suffices(most_shared, F.col("n_shingles"), F.col(f"{other}.n_shingles"))
 
 
-def _pairs_with_pivots(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """A list's pivot is the member with the fewest shingles of its own, then the shortest."""
-    own = (F.col("n_shingles") - F.col("reach")).alias("own")
-    lists = entries.groupBy("value").agg(
-        F.min(F.struct(own, "n_shingles", "node", "reach")).alias("other"), F.count("*").alias("n")
+def _inverted_lists(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that could link within their list, each with the list's ``pivot``.
+
+    That is the member with the fewest rarer shingles, and among those the shortest.
+    """
+    rarer = (F.col("n_shingles") - F.col("reach")).alias("rarer")
+    extremes = {"n_shingles": F.min, "reach": F.max, "slack": F.max}
+    summaries = entries.groupBy("value").agg(
+        F.min(F.struct(rarer, "n_shingles", "node", "reach", "slack")).alias("first"),
+        F.struct(*(best(name).alias(name) for name, best in extremes.items())).alias("ideal"),
+        F.count("*").alias("n_members"),
     )
-    pivots = cut_lineage(lists.where("n > 1").drop("n"))
-    return _candidates(entries.join(pivots, "value"), "node", similarity)
+    members = entries.join(cut_lineage(summaries.where("n_members > 1")), "value")
+    return members.where(_could_link("ideal", similarity)).select(
+        *entries.columns,
+        F.col("first.node").alias("pivot"),
+        _could_link("first", similarity).alias("fits_pivot"),
+    )
+
+
+def _unsettled(lists: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists of those pivots that have met a text outside their own group."""
+    both = _with_root(met, roots).join(roots.toDF("partner", "partner_root"), "partner", "left")
+    apart = both.where("root != coalesce(partner_root, partner)")
+    pivots = cut_lineage(apart.selectExpr("partner AS pivot").distinct())
+    return lists.join(sized(pivots, pivots.count()), "pivot", "left_semi")
 
 
 def _pairs_across_groups(entries: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
@@ -160,14 +173,16 @@ def _pairs_across_groups(entries: DataFrame, similarity: Similarity, tile_side:
         return F.explode(F.sequence(F.lit(0), n - 1))
 
     outsiders = members.where("root != largest.root").select(
-        F.struct("node", "root", "n_shingles", "reach").alias("other"),
+        F.struct("node", "root", "n_shingles", "reach", "slack").alias("other"),
         "value",
         one_of(n_rows).alias("row"),
         each_of(n_columns).alias("column"),
     )
     everyone = members.select("*", each_of(n_rows).alias("row"), one_of(n_columns).alias("column"))
+    is_wanted = F.expr("root != other.root AND (root = largest.root OR node < other.node)")
     pairs = everyone.join(outsiders, ["value", "row", "column"])
-    return _candidates(pairs.where("root = largest.root OR node < other.node"), "root", similarity)
+    candidates = pairs.where(is_wanted & _could_link("other", similarity))
+    return candidates.select("node", F.col("other.node").alias("partner")).distinct()
 
 
 def _confirmed(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:

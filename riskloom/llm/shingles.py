@@ -5,22 +5,29 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import changes, rolling_hashes
+from riskloom.llm.arrays import bounds_of, changes, rolling_hashes
 from riskloom.llm.words import split_words
 
 
+class Retained(NamedTuple):
+    value: np.ndarray
+    reach: np.ndarray
+    slack: np.ndarray
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are linked: their shingle sets share ``percent`` of their union, or more.
 
     A to Z are read as a to z. A text of fewer than ``shingle_words`` words is one shingle, and one
-    without words has none. Each sketch filter loses a given link with at most ``miss_chance``.
+    without words has none. A sketch loses a given link with about ``miss_chance`` at most.
     """
 
     percent: int = 75
@@ -42,21 +49,25 @@ class Similarity:
                 sets.append(own[changes(own)])
         return sets
 
-    def reaches(self, levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Per sketch value, the most shingles shared with a text that shares no rarer value.
+    def retained(self, hashes: np.ndarray, levels: np.ndarray) -> Retained:
+        """A text's bottom-k values at each level of rarity, as far as a link could rest on them.
 
-        Order a text's shingles from rare to common. If a value is the first that two sketches
-        share, the texts share no shingles before it, but for a few that the sketches passed over,
-        and they never share one that occurs only once.
+        Order the shingles from rare to common, then by hash. If a value is the first that two texts
+        both retain, they share at most the shingles from there on, its ``reach``. Before it they
+        share only what slipped through the sketch of a level with more than k shingles, which is
+        at most the ``slack`` of the two. Shingles at level 1 occur nowhere else.
         """
-        size = len(hashes)
-        rarity = levels.astype(np.int64) << 32 | hashes.astype(np.uint32)
-        ranks = np.searchsorted(np.sort(rarity), rarity[: self.sketch_size])
-        largest_union = 100 * size / self.percent
-        passed_over = 0
-        if largest_union > self.sketch_size:
-            passed_over = math.ceil(-math.log(self.miss_chance) * largest_union / self.sketch_size)
-        return np.minimum(size - ranks + passed_over, np.count_nonzero(levels > 1))
+        order = np.argsort(levels, kind="stable")
+        ranks, levels, sizes = np.arange(len(order)), levels[order], np.bincount(levels)
+        slipping = 1 - self.miss_chance ** (1 / self.sketch_size)
+        slipped = np.ceil(slipping * sizes * (sizes > self.sketch_size)).astype(np.int64)
+        slipped[:2] = 0
+        most_unshared = len(order) * (100 / self.percent - 1)
+        least_reach = len(order) * self.percent / 100 - most_unshared * slipping / (1 - slipping)
+        reaches, in_sketch = len(order) - ranks, ranks - bounds_of(sizes)[levels] < self.sketch_size
+        kept = in_sketch & (levels > 1) & (reaches >= least_reach)
+        slacks = bounds_of(slipped)[levels[kept]]
+        return Retained(hashes[order[kept]].view(np.int64), reaches[kept], slacks)
 
     def suffices(self, shared, one_size, other_size):
         """Whether sets of these sizes are linked by so many shingles; for numbers or columns."""
