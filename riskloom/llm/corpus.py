@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw
 from riskloom.schemas import SEED
-from riskloom.session import shared_folder
 from riskloom.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,14 +59,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return texts_of(docs).join(F.broadcast(drawn), "doc_id")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute wide rows once, into a table in the shared folder that is read column by column."""
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def dealt(rows: DataFrame, group: str, n_tasks: int) -> GroupedData:
     """Group by a column of consecutive numbers, dealt in turn so that all tasks get as many."""
     return rows.repartitionById(n_tasks, group).groupBy(group)

@@ -141,7 +141,7 @@ class HashIndex:
         with Run(self.spark, self.folder) as run:
             entries = _owners_entries(rows, directory, loads, page_bytes)
             entries.write.parquet(run.path("entries"), partitionBy="overflows", compression="zstd")
-            directory.runs.append(run.folder.rpartition("/")[2])
+            directory.runs.append(run.name)
             files.write_json(self.spark, run.path(_DIRECTORY), asdict(directory), indent=None)
 
     def entries(self) -> DataFrame:

@@ -65,17 +65,16 @@ class TokenLedger:
         tables = read_report(self.spark, previous)["tables"] if previous else []
         held, totals = self._read(tables), self.totals()
         with Run(self.spark, self.folder) as run:
-            name = run.folder.rpartition("/")[2]
-            files.write_text(self.spark, f"{self._attempts(batch_id)}/{name}", "")
+            files.write_text(self.spark, f"{self._attempts(batch_id)}/{run.name}", "")
             added = run.write("added", held.limit(0) if docs is None else _counts(docs, encoder))
             withdrawn = run.write("withdrawn", _withdrawals(held, added, deleted))
             deltas = added.union(withdrawn)
             run.write("totals", _net(totals.union(deltas.drop("doc_id")), GROUP))
 
-            tables = [*tables, f"{name}/added", f"{name}/withdrawn"]
+            tables = [*tables, f"{run.name}/added", f"{run.name}/withdrawn"]
             if len(tables) > 2 * BATCHES_PER_SNAPSHOT:
                 run.write("snapshot", _net(held.union(deltas), ("doc_id", *GROUP)))
-                tables = [f"{name}/snapshot"]
+                tables = [f"{run.name}/snapshot"]
             run.report(batch_id=batch_id, tokenizer=encoder.version, tables=tables)
         return True
 

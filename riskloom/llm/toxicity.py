@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, changes, from_blobs, span_hashes, to_blobs
-from riskloom.llm.corpus import labelled_sample, stored
+from riskloom.llm.corpus import labelled_sample
 from riskloom.llm.descent import Adam, sigmoid
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.words import in_slices, per_text, split_terms
+from riskloom.session import stored
 
 MAX_TRAINING_ROWS = 20_000
 MAX_CUES = 2_048
