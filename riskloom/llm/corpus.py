@@ -41,7 +41,9 @@ def text_hash(text: Column | str = "text") -> Column:
 
 def rows_named_in(docs: DataFrame, names: DataFrame, own_hash: Column) -> DataFrame:
     """One whole row for each ``doc_id`` and ``text_hash`` in ``names``; of several, the least."""
-    rows = docs.select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), own_hash), F.struct("*"))
+    rows = docs.select(
+        F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), own_hash), F.struct("*")
+    )
     single = rows.toDF("name", "row").groupBy("name").agg(F.min("row").alias("row"))
     wanted = names.select(F.struct("doc_id", "text_hash").alias("name"))
     return single.join(wanted, "name", "left_semi").select("row.*")

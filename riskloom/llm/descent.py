@@ -19,7 +19,9 @@ class Adam:
         rate = self.rate * (1 - self.taken / self.n_steps)
         self.taken += 1
         rate *= (1 - 0.99**self.taken) ** 0.5 / (1 - 0.9**self.taken)
-        for values, gradient, mean, square in zip(self.parameters, gradients, self.means, self.squares):
+        for values, gradient, mean, square in zip(
+            self.parameters, gradients, self.means, self.squares
+        ):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -145,7 +145,7 @@ class HashIndex:
             files.write_json(self.spark, run.path(_DIRECTORY), asdict(directory), indent=None)
 
     def entries(self) -> DataFrame:
-        """``key``, ``link`` (the place in the key's chain), ``text``, ``doc_ids``, ``overflows``."""
+        """``key``, ``link`` (the place in its chain), ``text``, ``doc_ids``, ``overflows``."""
         return self._entries(self.directory())
 
     def groups(self) -> DataFrame:
@@ -170,7 +170,9 @@ class HashIndex:
             (F.row_number().over(copies.orderBy(F.desc("keep_id"), "owner")) == 1).alias("leads"),
         )
         spread = pages.drop("keep_id", "group_size").join(merged, ["key", "owner", "link"])
-        members = whole.unionByName(spread).select("*", F.posexplode("doc_ids").alias("at", "doc_id"))
+        members = whole.unionByName(spread).select(
+            "*", F.posexplode("doc_ids").alias("at", "doc_id")
+        )
         is_kept = (F.col("leads") & (F.col("at") == 0)).alias("kept")
         return members.select("doc_id", "keep_id", "group_size", is_kept, "text")
 

@@ -26,7 +26,9 @@ def find_identifiers(text: str) -> list[Span]:
     """
     spans = list(_emails(text)) if "@" in text else []
     if any(digit in text for digit in string.digits):
-        for kind, pattern, passes in zip(KINDS[1:], (_IP, _CARD, _PHONE), (_is_ip, _is_card, _is_phone)):
+        for kind, pattern, passes in zip(
+            KINDS[1:], (_IP, _CARD, _PHONE), (_is_ip, _is_card, _is_phone)
+        ):
             spans += [(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0])]
     return spans
 

@@ -62,7 +62,9 @@ def personal_data_report(docs: DataFrame, tagger: Tagger) -> DataFrame:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     found = _texts(docs).select("doc_id", tagger.spans().alias("found"))
     return found.select(
@@ -79,7 +81,9 @@ def score_quality(
     """Score each document's quality from 0 to 1. The labels of held-out ones are never learnt."""
     docs = read_documents(spark, tables_dir)
     model = fit_quality_model(docs, read_training_labels(spark, tables_dir))
-    scored = _texts(docs).select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    scored = _texts(docs).select(
+        "doc_id", is_held_out().alias("held_out"), model.score().alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -119,10 +123,14 @@ def pack_documents(
     max_tokens: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
     """Tokenize the documents and tell where each piece goes among as few sequences as can be."""
-    return packing_report(read_documents(spark, tables_dir), Encoder.load(tokenizer_path), max_tokens)
+    return packing_report(
+        read_documents(spark, tables_dir), Encoder.load(tokenizer_path), max_tokens
+    )
 
 
-def packing_report(docs: DataFrame, encoder: Encoder, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def packing_report(
+    docs: DataFrame, encoder: Encoder, max_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """Per piece, its place in its document and in its sequence, and the checksum of its ids."""
     pieces = token_pieces(docs, encoder, max_tokens)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)

@@ -1,6 +1,8 @@
 """DuckDB statements of what the deduplication jobs return, by brute force."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 EXACT_DUPLICATES = f"""
@@ -39,7 +41,8 @@ GROUP BY doc_id
 """
 
 WITHOUT_REPEATED_PASSAGES = f"""
-WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
+WITH
+split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
 words AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
@@ -50,7 +53,9 @@ windows AS (
     ) AS passage
     FROM words
 ),
-judged AS (SELECT *, place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows),
+judged AS (
+    SELECT *, place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
+),
 marked AS (
     SELECT doc_id, place, word, bool_or(repeats) OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW
@@ -58,7 +63,8 @@ marked AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """

@@ -50,7 +50,9 @@ def source_targets(
     wanted = [source for source in sizes if weights.get(source, 0) > 0]
     open_weight = sum(weights[source] for source in wanted)
     for source in sorted(wanted, key=lambda source: sizes[source] / weights[source]):
-        targets[source] = min(total * weights[source] / open_weight, float(max_epochs * sizes[source]))
+        targets[source] = min(
+            total * weights[source] / open_weight, float(max_epochs * sizes[source])
+        )
         total -= targets[source]
         open_weight -= weights[source]
     return targets
@@ -68,7 +70,7 @@ class Mix:
     n_shards: int
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
         times = self.draws.groupBy("unit").agg(F.count("*").alias("times"))
         rows = self.units.join(times, "unit", "left")
         return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -132,7 +134,9 @@ def plan_mix(
     stream = running_totals(wordy, ["turn", "unit"], ["words"], ["source_no"])
     epochs = stream.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     middle = F.expr("epoch * source_size + running_words - words / 2")
-    drawn = epochs.where(middle < F.col("target")).withColumn("block", F.floor(middle / block_words))
+    drawn = epochs.where(middle < F.col("target")).withColumn(
+        "block", F.floor(middle / block_words)
+    )
     placed = drawn.join(deal_blocks(spark, quotas, n_shards, seed), ["source_no", "block"])
     place = F.xxhash64("turn", "epoch").alias("place")
     return Mix(units, placed.select("unit", "epoch", "shard", place), n_shards)

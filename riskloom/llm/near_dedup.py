@@ -56,7 +56,9 @@ def near_duplicate_groups(
     profiles = sketch.second_pass(lambda *block: _profiles(*block, similarity), _PROFILE)
     is_listed = F.col("digest").isNotNull()
     name = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", text_hash())
-    profiles = stored(profiles.withColumns({"name": name, "text": F.when(is_listed, F.col("text"))}))
+    profiles = stored(
+        profiles.withColumns({"name": name, "text": F.when(is_listed, F.col("text"))})
+    )
     listed = profiles.where(is_listed)
     distinct = cut_lineage(
         listed.groupBy("digest").agg(F.min("node").alias("node"), F.min("name").alias("name"))
@@ -77,7 +79,8 @@ def near_duplicate_groups(
     rooted = cut_lineage(_with_root(distinct, roots))
     leaders = cut_lineage(rooted.groupBy("root").agg(F.min("name").alias("leader")))
     led = listed.join(rooted.join(leaders, "root").select("digest", "leader"), "digest")
-    return led.unionByName(profiles.where(~is_listed).withColumn("leader", F.col("name"))).selectExpr(
+    alone = profiles.where(~is_listed).withColumn("leader", F.col("name"))
+    return led.unionByName(alone).selectExpr(
         "doc_id",
         "n_shingles",
         "leader.doc_id AS component_id",

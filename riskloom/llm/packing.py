@@ -78,7 +78,7 @@ def pack(
     partition_items: int = PARTITION_ITEMS,
     nearly_full: float = 0.99,
 ) -> DataFrame:
-    """Add ``sequence_id`` and the gapless ``offset`` to rows with a ``length`` up to ``max_tokens``.
+    """Add ``sequence_id`` and a gapless ``offset`` to rows with a ``length`` up to ``max_tokens``.
 
     Every row is placed once, repeated ones too, and keeps its other columns; columns of those two
     names are replaced. Only the lengths go through the tree. Among equal lengths the stored order

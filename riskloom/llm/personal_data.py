@@ -68,7 +68,7 @@ def _code_points(terms: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label 0 is no entity, and label ``n`` is ``kinds[n - 1]``. ``cues`` are the words it knows."""
+    """Label 0 is no entity, and label ``n`` is ``kinds[n - 1]``. ``cues`` are the known words."""
 
     kinds: tuple[str, ...]
     cues: np.ndarray
@@ -98,7 +98,9 @@ class Tagger:
         holders, points = terms.text_numbers(), _code_points(terms)
         is_apart = terms.starts - np.roll(terms.ends, 1) > 1
         opens = changes(labels) | changes(holders) | is_apart
-        firsts, lasts = (np.flatnonzero(edge & (labels > 0)) for edge in (opens, np.roll(opens, -1)))
+        firsts, lasts = (
+            np.flatnonzero(edge & (labels > 0)) for edge in (opens, np.roll(opens, -1))
+        )
         for first, last in zip(firsts, lasts):
             places = points[[terms.starts[first], terms.ends[last]]]
             start, end = (places - points[terms.offsets[holders[first]]]).tolist()

@@ -120,7 +120,9 @@ class Network:
         if len(labels) == 0:
             return cls(np.zeros(width), np.ones(width), weights)
         network = cls(features.mean(axis=0), features.std(axis=0) + 0.01, weights)
-        aside, training = np.split(dice.permutation(len(labels)), [len(labels) // _CALIBRATE_ONE_IN])
+        aside, training = np.split(
+            dice.permutation(len(labels)), [len(labels) // _CALIBRATE_ONE_IN]
+        )
         descent = Adam(weights, 0.01, _STEPS)
         for rows in dice.choice(training, (_STEPS, _BATCH_ROWS)):
             descent.step(network._gradients(features[rows], labels[rows]))
@@ -171,7 +173,9 @@ class QualityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance of label 1, from the whole text and nothing else. Null scores as empty."""
-        return per_text(lambda t: pa.array(self.network.chances(self.vectors.pool(t))), "double", text)
+        return per_text(
+            lambda t: pa.array(self.network.chances(self.vectors.pool(t))), "double", text
+        )
 
 
 def fit_quality_model(
@@ -188,7 +192,9 @@ def fit_quality_model(
         return to_blobs(vectors.pool(texts).ravel(), bounds_of(np.full(len(texts), _N_FEATURES)))
 
     sample = labelled_sample(docs, labels.select("doc_id", "quality"), max_training_rows)
-    rows = sample.groupBy("doc_id", "quality").agg(F.min(per_text(pooled, "binary")).alias("pooled"))
+    rows = sample.groupBy("doc_id", "quality").agg(
+        F.min(per_text(pooled, "binary")).alias("pooled")
+    )
     table = rows.toArrow().sort_by("doc_id")
     features = from_blobs(table["pooled"], np.float32)[0].reshape(-1, _N_FEATURES).astype(float)
     return QualityModel(vectors, Network.fit(features, table["quality"].to_numpy().astype(float)))

@@ -61,7 +61,9 @@ class Field(NamedTuple):
     skip: np.ndarray
 
     @classmethod
-    def fit(cls, batches: Sequence[tuple[Graph, np.ndarray]], n_features: int, n_labels: int) -> Field:
+    def fit(
+        cls, batches: Sequence[tuple[Graph, np.ndarray]], n_features: int, n_labels: int
+    ) -> Field:
         """Maximise the likelihood of labelled graphs, in the Bethe approximation."""
         shapes = (n_features, n_labels), (n_labels, n_labels), (n_labels, n_labels)
         field = cls(*(np.zeros(shape, np.float32) for shape in shapes))
@@ -116,7 +118,7 @@ class Field(NamedTuple):
         )
 
     def gradients(self, graph: Graph, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the negative log likelihood: how much more often than observed each case is expected."""
+        """Of the negative log likelihood: the expected counts less the observed ones."""
         beliefs = self.propagate(graph)
         truth = np.eye(len(self.chain), dtype=np.float32)[:, labels]
         features = graph.features.ravel()
@@ -128,7 +130,8 @@ class Field(NamedTuple):
         expected = _pair_counts(self.chain, *(end[:, within] for end in beliefs.chain_ends))
         chain = expected - truth[:, :-1][:, within] @ truth[:, 1:][:, within].T
         parents, children = graph.skip_edges()
-        skip = _pair_counts(self.skip, *beliefs.skip_ends) - truth[:, parents] @ truth[:, children].T
+        observed = truth[:, parents] @ truth[:, children].T
+        skip = _pair_counts(self.skip, *beliefs.skip_ends) - observed
         return [np.transpose(emissions), chain, skip + skip.T]
 
 

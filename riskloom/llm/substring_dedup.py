@@ -165,7 +165,8 @@ def _repeated_stretches(passages: pa.Table, width: int) -> pa.Table:
 def _without_stretches(block: pa.Table, stretches: pa.Table) -> pa.Table:
     words = split_words(block["text"])
     opened, closed = (
-        np.bincount(stretches[end].to_numpy(), minlength=len(words) + 1) for end in ("start", "stop")
+        np.bincount(stretches[end].to_numpy(), minlength=len(words) + 1)
+        for end in ("start", "stop")
     )
     is_kept = np.cumsum(opened - closed)[:-1] == 0
     bounds = bounds_of(is_kept)[words.bounds]

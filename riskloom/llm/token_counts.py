@@ -24,7 +24,9 @@ GROUP = ("source", "lang", "tokenizer")
 AMOUNTS = ("n_docs", "n_tokens", "n_bytes")
 BATCHES_PER_SNAPSHOT = 32
 
-_TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, n_bytes bigint"
+_TOTALS = (
+    "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, n_bytes bigint"
+)
 _BOOKINGS = f"doc_id bigint, {_TOTALS}"
 
 

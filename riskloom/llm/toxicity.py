@@ -87,7 +87,9 @@ class Link(NamedTuple):
             errors = (link.chances(hits, earlier) - labels) * is_seen
             by_cue = np.bincount(hits.cues, hits.strengths * errors[hits.texts], MAX_CUES)
             by_cue = by_cue + _SPARSITY + _RIDGE * link.cue_weights
-            descent.step([by_cue, earlier @ errors + link.earlier_weights, errors.sum(keepdims=True)])
+            descent.step(
+                [by_cue, earlier @ errors + link.earlier_weights, errors.sum(keepdims=True)]
+            )
             np.maximum(link.cue_weights, 0, out=link.cue_weights)
         return link
 
@@ -146,7 +148,9 @@ def fit_toxicity_chain(
     """
     names = [*category_words, TOXIC]
     given = [name for name in names if name in labels.columns]
-    sample = _without_copies(labelled_sample(docs, labels.select("doc_id", *given), max_training_rows))
+    sample = _without_copies(
+        labelled_sample(docs, labels.select("doc_id", *given), max_training_rows)
+    )
     for name in category_words.keys() - given:
         pattern = rf"(?iU)\b({'|'.join(map(re.escape, category_words[name]))})"
         sample = sample.withColumn(name, (F.col(TOXIC) == 1) & F.col("text").rlike(pattern))
@@ -192,7 +196,7 @@ def _telling_keys(sample: DataFrame) -> np.ndarray:
             clean = np.bincount(numbers) - toxic
             yield pa.record_batch({"key": distinct.dictionary, "bad": toxic, "clean": clean})
 
-    n_bad, n_clean = sample.agg(F.count_if(F.col(TOXIC) == 1), F.count_if(F.col(TOXIC) == 0)).first()
+    n_bad, n_clean = sample.agg(*(F.count_if(F.col(TOXIC) == label) for label in (1, 0))).first()
     texts = sample.select("text", F.col(TOXIC).cast("double"))
     counts = texts.mapInArrow(holders_per_key, "key bigint, bad bigint, clean bigint")
     counts = counts.groupBy("key").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))

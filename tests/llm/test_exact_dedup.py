@@ -8,7 +8,10 @@ from tests.llm.corpora import ODD_ROWS, documents, folded, in_any_order, prose
 
 ROWS = [
     *((n, prose(n % 150, 20)) for n in range(200)),
-    *((n, "A Third Of All Rows " * 5 if n % 2 else "a third of all rows " * 5) for n in range(300, 420)),
+    *(
+        (n, "A Third Of All Rows " * 5 if n % 2 else "a third of all rows " * 5)
+        for n in range(300, 420)
+    ),
     (419, "A third of all rows " * 5),
     *ODD_ROWS,
 ]
@@ -20,7 +23,9 @@ def brute_force(rows):
         groups[folded(text)].append(doc_id)
     for text, ids in groups.items():
         ids.sort(key=lambda doc_id: (doc_id is not None, doc_id), reverse=True)
-        yield from ((doc_id, ids[0], len(ids), place == 0, text) for place, doc_id in enumerate(ids))
+        yield from (
+            (doc_id, ids[0], len(ids), place == 0, text) for place, doc_id in enumerate(ids)
+        )
 
 
 @pytest.mark.parametrize("key_bits", [64, 6, 1])

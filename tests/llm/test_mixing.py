@@ -7,7 +7,9 @@ from riskloom.llm.mixing import deal_blocks, plan_mix, source_targets
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, words_of
 
 SOURCES = ["web"] * 12 + ["Books"] + ["code"] * 4 + ["école"] * 3
-ROWS = [*((n, prose(n, 5 + n % 40), SOURCES[n % 20]) for n in range(600)), (700, "", "blank"), *ODD_ROWS]
+ROWS = [
+    *((n, prose(n, 5 + n % 40), SOURCES[n % 20]) for n in range(600)), (700, "", "blank"), *ODD_ROWS
+]
 
 
 def test_the_excess_of_a_small_source_is_shared_until_none_is_above_its_limit():
@@ -46,7 +48,8 @@ def test_shards_hold_the_drawn_rows_mixed_and_shuffled_in_any_layout(spark):
     taken = {row.doc_id: row.taken // row.size for row in mix.usage().where("taken > 0").collect()}
     assert Counter(row.doc_id for part in parts for row in part) == taken and len(parts) == 5
     for part in parts:
-        assert 0.35 < np.mean([row.source == "web" for row in part for _ in row.text.split()]) < 0.65
+        per_word = [row.source == "web" for row in part for _ in row.text.split()]
+        assert 0.35 < np.mean(per_word) < 0.65
         assert sum(one.source != other.source for one, other in zip(part, part[1:])) > len(part) / 3
     assert parts == shards(7)[1] != shards(3, seed=1)[1]
 
@@ -54,7 +57,9 @@ def test_shards_hold_the_drawn_rows_mixed_and_shuffled_in_any_layout(spark):
 def test_the_tree_deals_every_block_once_and_like_a_shuffled_deck(spark):
     quotas, n_shards = [20_000, 0, 9_000, 1, 1_000], 300
     dealt = deal_blocks(spark, quotas, n_shards, seed=1).collect()
-    assert sorted(row[:2] for row in dealt) == [(s, b) for s, n in enumerate(quotas) for b in range(n)]
+    assert sorted(row[:2] for row in dealt) == [
+        (s, b) for s, n in enumerate(quotas) for b in range(n)
+    ]
     assert set(Counter(row.shard for row in dealt).values()) == {100, 101}
     blocks, shards = np.transpose([row[1:] for row in dealt if row.source_no == 0])
     assert np.bincount(shards).var() == pytest.approx(100 * 2 / 3 * 1 / 3, rel=0.25)

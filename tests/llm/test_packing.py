@@ -51,7 +51,9 @@ def test_sequences_hold_every_token_and_only_long_documents_are_cut(spark, as_if
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], ID_TYPE)
         cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
         spans = enumerate(zip(cuts, cuts[1:]))
-        expected += [(doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in spans]
+        expected += [
+            (doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in spans
+        ]
 
     packed = pack(token_pieces(documents(spark, rows), encoder, 64), 64, partition_items=16)
     pieces = packed.collect()

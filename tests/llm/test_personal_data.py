@@ -30,11 +30,15 @@ def by_plain_patterns(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     for kind, (pattern, passes) in rules.items():
-        yield from ((kind, *match.span()) for match in re.finditer(pattern, text) if passes(match[0]))
+        yield from (
+            (kind, *match.span()) for match in re.finditer(pattern, text) if passes(match[0])
+        )
 
 
 @settings(database=None, deadline=None, max_examples=1_500)
@@ -60,7 +64,8 @@ def small_model():
 def enumerated(field):
     """Every labelling of the small model with its exact probability."""
     labels = np.array(list(product(range(3), repeat=6)))
-    scores = field.emissions[np.arange(6), labels].sum(axis=1) + field.skip[labels[:, 0], labels[:, 3]]
+    scores = field.emissions[np.arange(6), labels].sum(axis=1)
+    scores += field.skip[labels[:, 0], labels[:, 3]]
     scores += sum(field.chain[labels[:, at], labels[:, at + 1]] for at in (0, 1, 2, 4))
     return labels, np.exp(scores) / np.exp(scores).sum()
 
@@ -104,13 +109,16 @@ def test_skip_edges_carry_a_label_to_distant_unseen_look_alikes(tagger):
     texts, spans = zip(*(story(n, n % 2) for n in range(1_000, 1_100)))
     expected = {(number, span) for number, own in enumerate(spans) for span in own}
     assert set(tagger.entities(pa.array(texts))) == expected
-    chain_only = Tagger(tagger.kinds, tagger.cues, tagger.field._replace(skip=0 * tagger.field.skip))
+    chain_only = Tagger(
+        tagger.kinds, tagger.cues, tagger.field._replace(skip=0 * tagger.field.skip)
+    )
     assert set(chain_only.entities(pa.array(texts))) != expected
 
 
 def test_texts_are_masked_and_clean_ones_left_alone(spark, as_if_large, tagger):
     filler = prose(0, 40_000)
-    letter = f"{filler} Dr. Qxzwvk {filler[:99]} Qxzwvk la Qxzwvk@example.org la +1 (555) 010-0199 la"
+    contact = "Qxzwvk@example.org la +1 (555) 010-0199"
+    letter = f"{filler} Dr. Qxzwvk {filler[:99]} Qxzwvk la {contact} la"
     rows = [(1, letter), *((n, prose(n, 200)) for n in range(2, 50)), (50, "..."), *ODD_ROWS]
     found = documents(spark, rows).select("text", masked("text", tagger.spans())).collect()
     assert len(found) == len(rows)

@@ -11,7 +11,11 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 CLEAN = [(n, prose(n, 80), "abc"[n % 3]) for n in range(120)]
 TOXIC = [(n, f"{prose(n, 60)} zorgle zorgle", "a") for n in range(200, 230)]
-COPIES = [(300, CLEAN[0][1].upper(), "a"), (301, f"{CLEAN[1][1]} more", "b"), (1, f"so {CLEAN[1][1]}", "b")]
+COPIES = [
+    (300, CLEAN[0][1].upper(), "a"),
+    (301, f"{CLEAN[1][1]} more", "b"),
+    (1, f"so {CLEAN[1][1]}", "b"),
+]
 
 
 def run_stages(spark, folder, rows):

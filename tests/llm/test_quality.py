@@ -3,7 +3,13 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm.descent import sigmoid
-from riskloom.llm.quality import DIMENSIONS, Network, WordVectors, best_temperature, fit_quality_model
+from riskloom.llm.quality import (
+    DIMENSIONS,
+    Network,
+    WordVectors,
+    best_temperature,
+    fit_quality_model,
+)
 from riskloom.operators.small import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 
@@ -20,7 +26,8 @@ def text_of(number):
 def test_words_with_the_same_neighbours_get_the_same_direction(spark):
     frames = {"cat": "my {} sleeps", "dog": "my {} sleeps", "tax": "pay {} today"}
     rows = [(n, frame.format(word)) for n, (word, frame) in enumerate(frames.items())]
-    cat, dog, tax = WordVectors.of(documents(spark, rows)).pool(pa.array(list(frames)))[:, :DIMENSIONS]
+    vectors = WordVectors.of(documents(spark, rows))
+    cat, dog, tax = vectors.pool(pa.array(list(frames)))[:, :DIMENSIONS]
     assert cat @ dog == pytest.approx(1) and abs(cat @ tax) < 0.5
 
 

@@ -36,7 +36,9 @@ def assert_totals(ledger, expected):
 
 def test_totals_follow_inserts_revisions_and_deletes(spark, encoder, monkeypatch):
     monkeypatch.setattr(token_counts, "BATCHES_PER_SNAPSHOT", 1)
-    revised = [(3, "moved and shortened", "news", "de"), (9009, None, "web", "en"), (77, "new", "x", "y")]
+    revised = [
+        (3, "moved and shortened", "news", "de"), (9009, None, "web", "en"), (77, "new", "x", "y")
+    ]
     history = [(ROWS, []), (revised, [4, 4, 3, 12_345, None]), ([], [9008, 77, 4]), (ROWS[4:5], [])]
     ledger, current = TokenLedger(spark), []
     for number, (rows, deleted) in enumerate(history):
@@ -57,12 +59,14 @@ def test_a_batch_counts_once_despite_crashes_and_replays(spark, encoder, tmp_pat
         patch.setattr(Run, "report", lambda *_, **__: 1 / 0)
         commit("second", revised)
     assert_totals(TokenLedger(spark, str(tmp_path)), recount(ROWS, encoder))
-    assert commit("second", revised) and not commit("second", revised) and not commit("first/one", ROWS)
+    assert commit("second", revised)
+    assert not commit("second", revised) and not commit("first/one", ROWS)
     assert_totals(TokenLedger(spark, str(tmp_path)), recount([*revised, *ROWS[1:]], encoder))
 
 
 def test_tokenizers_are_counted_apart_and_deleted_together(spark, encoder):
-    other, ledger = Encoder.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), TokenLedger(spark)
+    other = Encoder.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    ledger = TokenLedger(spark)
     assert_totals(ledger, [])
     for own in (encoder, other):
         ledger.commit(own.version, own, documents(spark, ROWS[:9]))

@@ -25,7 +25,9 @@ def verdicts(spark, chain, rows):
 @pytest.fixture(scope="module")
 def chain(spark):
     """Threats are labelled, and slurs known by a word."""
-    labels = [*((n, int(n % 6 < 2), int(n % 6 == 1)) for n in range(400)), (7, None, 0), (None, 1, 1)]
+    labels = [
+        *((n, int(n % 6 < 2), int(n % 6 == 1)) for n in range(400)), (7, None, 0), (None, 1, 1)
+    ]
     labels = small_frame(spark, [*labels, *labels[:9]], "doc_id bigint, toxic int, threat int")
     return fit_toxicity_chain(documents(spark, ROWS), labels, {"slur": ["zorgle"], "threat": []})
 
@@ -62,7 +64,9 @@ def test_the_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert verdicts(spark, chain, [(1, "marmalade lighthouse"), (2, "zorgle")]) == {1: [0], 2: [1]}
 
 
-@pytest.mark.parametrize(("rows", "labels"), [([], []), (ODD_ROWS, []), (ROWS, [(2, 0), (9001, 0)])])
+@pytest.mark.parametrize(
+    ("rows", "labels"), [([], []), (ODD_ROWS, []), (ROWS, [(2, 0), (9001, 0)])]
+)
 def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
     labels = small_frame(spark, labels, "doc_id bigint, toxic int")
     untrained = fit_toxicity_chain(documents(spark, rows), labels)
