@@ -149,7 +149,9 @@ def _current_log_odds(block: dict, bins: np.ndarray, models: Models) -> np.ndarr
     return log_odds
 
 
-def _histograms(block: dict, bins: np.ndarray, models: Models, first_slots: np.ndarray) -> np.ndarray:
+def _histograms(
+    block: dict, bins: np.ndarray, models: Models, first_slots: np.ndarray
+) -> np.ndarray:
     labels = np.frombuffer(block["labels"], np.uint8)
     folds = np.frombuffer(block["folds"], np.int16)
     slots, n_slots, sums = np.add(bins.T, first_slots[:-1], order="C"), first_slots[-1], []
@@ -159,7 +161,9 @@ def _histograms(block: dict, bins: np.ndarray, models: Models, first_slots: np.n
         first_cells = np.full(2**model.growing.depth, -1)
         first_cells[model.summed] = np.arange(len(model.summed)) * n_slots
         offsets = first_cells[model.growing.frontier(bins)]
-        is_wanted = (offsets >= 0) & (folds != (-1 if model.without_fold is None else model.without_fold))
+        is_wanted = (offsets >= 0) & (
+            folds != (-1 if model.without_fold is None else model.without_fold)
+        )
         if model.subsample < 1:
             # A tree draws the same rows in each of its scans.
             dice = np.random.default_rng([SEED, model.tree_no, zlib.crc32(block["bins"])])
@@ -170,6 +174,8 @@ def _histograms(block: dict, bins: np.ndarray, models: Models, first_slots: np.n
         # Gradient and curvature travel as one complex number, so that one scatter adds up both.
         pairs = weight * (chance - labels[rows] + 1j * chance * (1 - chance))
         cells = np.zeros(len(model.summed) * n_slots, complex)
-        np.add.at(cells, (slots.take(rows, 0) + offsets[rows, None]).ravel(), pairs.repeat(len(bins)))
+        np.add.at(
+            cells, (slots.take(rows, 0) + offsets[rows, None]).ravel(), pairs.repeat(len(bins))
+        )
         sums.append(cells)
     return np.concatenate(sums).view(float)

@@ -26,7 +26,7 @@ DEFAULT_ROLE = "user"
 # The most characters that an account's fields may have.
 MAX_USERNAME, MAX_EMAIL, MAX_ROLE = 100, 255, 20
 
-# Anything but what a browser takes for white space: Unicode's separators and the byte order mark too.
+# Anything but what a browser takes for white space, which includes Unicode's separators.
 _VISIBLE = r"[^\t-\r\p{Z}\x{FEFF}]"
 
 

@@ -68,7 +68,9 @@ def decode_resize_images(
     :func:`read_resized_images` reads the pixels back.
     """
     files = read_table(spark, tables_dir, "image_files")
-    tables = {"images": images.resized_images(files), "unreadable": images.unreadable_bitmaps(files)}
+    tables = {
+        "images": images.resized_images(files), "unreadable": images.unreadable_bitmaps(files)
+    }
     with Run(spark, output_dir) as run:
         resized, unreadable = run.write_all(tables).values()
     measures = ("width", "height", "channel_means", "resized_means", "top_means")
@@ -78,7 +80,7 @@ def decode_resize_images(
 
 
 def read_resized_images(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``file_path`` and ``pixels``: 3 x 128 x 128 values from 0 to 1, by channel, row and column."""
+    """``file_path`` and ``pixels``: 3 x 128 x 128 values from 0 to 1 by channel, row, column."""
     stored = read_latest(spark, output_dir, "images")
     return stored.select("file_path", images.unit_values("pixels").alias("pixels"))
 

@@ -150,8 +150,11 @@ def model_info_report(
         return F.filter(entries, lambda name: ~F.array_contains(others, name))
 
     known = names(model.feature_names)
-    offered = lacking(F.col("column_names"), names(NOT_FEATURES)) if listed is None else names(listed)
-    gaps = {"missing_in_model": lacking(offered, known), "missing_in_columns": lacking(known, offered)}
+    from_header = lacking(F.col("column_names"), names(NOT_FEATURES))
+    offered = from_header if listed is None else names(listed)
+    gaps = {
+        "missing_in_model": lacking(offered, known), "missing_in_columns": lacking(known, offered)
+    }
     per_file = headers(read_table(spark, tables_dir, "patient_csv_lines")).select(
         "file_path",
         *(F.lit(value).alias(name) for name, value in info.items()),

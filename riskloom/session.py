@@ -63,9 +63,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def lasting_folder(spark: SparkSession) -> str:
     """A place for results: the shared folder, unless that is a temporary one and goes at exit."""
-    folder, context = shared_folder(spark), spark.sparkContext
-    is_shared = spark.conf.get("spark.checkpoint.dir", None) or not context.master.startswith("local")
-    return folder if is_shared else tempfile.mkdtemp(prefix="riskloom-results-")
+    is_local = spark.sparkContext.master.startswith("local")
+    if is_local and not spark.conf.get("spark.checkpoint.dir", None):
+        return tempfile.mkdtemp(prefix="riskloom-results-")
+    return shared_folder(spark)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def test_a_long_chain_alternates_between_granted_and_refused(spark, as_if_large,
 
 def test_independent_chains_are_replayed_in_several_tasks(spark, as_if_large):
     links = ("string(id DIV 2) AS name", "string((id + 1) DIV 2) AS mail")
-    claims, fields = spark.range(2_000).where("id % 10 < 8").selectExpr("id", *links), ["name", "mail"]
+    claims = spark.range(2_000).where("id % 10 < 8").selectExpr("id", *links)
+    fields = ["name", "mail"]
     chained = in_chains(claims, fields)
     per_task = replay(chained, fields, ["id"]).rdd.glom().collect()
     assert chained.select("chain").distinct().count() == 200

@@ -32,7 +32,8 @@ def result(results, name):
 @pytest.mark.parametrize("name", [f"tune_{family}" for family in FAMILIES])
 def test_tuned_models_generalise(result):
     held_out = result[result.split == "test"]
-    assert 0.7 < result.cv_auc[0] < 0.9 and 0.7 < pair_auc(held_out.cardio, held_out.probability) < 0.9
+    assert 0.7 < result.cv_auc[0] < 0.9
+    assert 0.7 < pair_auc(held_out.cardio, held_out.probability) < 0.9
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,6 @@ All requests, users and broken texts here are made up for the tests.
 import json
 from datetime import date, datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -42,7 +41,9 @@ def log(*pairs):
 
 
 def test_no_reader_takes_more_or_less_than_one_json_value(run_job):
-    *broken, sound = run_job("parse_requests", score_requests=requests(*NOT_JSON, '{"x":[1],"age":3}'))
+    *broken, sound = run_job(
+        "parse_requests", score_requests=requests(*NOT_JSON, '{"x":[1],"age":3}')
+    )
     assert {(row.status, row.age) for row in broken} == {("malformed", None)}
     assert (sound.status, sound.age) == ("ok", 3)
     logged = [(str(n), "ada", text, text) for n, text in enumerate(NOT_JSON)]
@@ -53,7 +54,9 @@ def test_no_reader_takes_more_or_less_than_one_json_value(run_job):
 
 def test_spliced_texts_are_judged_as_by_pythons_parser(spark):
     texts = set()
-    parts = [*'[]{},:"\\ 1', '{"age":50}', '{"age":', '"age"', '{"_seal":""}', '[""]', "null", "[1]"]
+    parts = [
+        *'[]{},:"\\ 1', '{"age":50}', '{"age":', '"age"', '{"_seal":""}', '[""]', "null", "[1]"
+    ]
 
     @settings(database=None, deadline=None, max_examples=3_000, derandomize=True)
     @given(st.lists(st.sampled_from(parts), max_size=7))
@@ -68,19 +71,44 @@ def test_spliced_texts_are_judged_as_by_pythons_parser(spark):
 
     gather()
     rows = small_frame(spark, [(text,) for text in texts], "text string")
-    parsed = with_elements(with_fields(rows, "text", {"age": Kind.NUMBER}, "is_object"), "text", "list")
+    parsed = with_elements(
+        with_fields(rows, "text", {"age": Kind.NUMBER}, "is_object"), "text", "list"
+    )
     verdicts = parsed.selectExpr("text", "is_object", "list IS NOT NULL").collect()
-    assert [row for row in verdicts if row[1:] != (kind_of(row[0]) is dict, kind_of(row[0]) is list)] == []
+    for text, *verdict in verdicts:
+        assert verdict == [kind_of(text) is dict, kind_of(text) is list], text
 
 
 def test_result_pages_decode_numbers_and_texts_alike(run_job):
     first = (
         {"cardio": 1, "probability": 0.00125, "risk_level": "Very High", "model_type": "rf_é"},
-        {"gender": "1", "smoke": 1.0, "alco": "yes", "active": True, "cholesterol": "2nd", "gluc": 7.0},
+        {
+            "gender": "1",
+            "smoke": 1.0,
+            "alco": "yes",
+            "active": True,
+            "cholesterol": "2nd",
+            "gluc": 7.0,
+        },
+    )
+    second = (
+        {"cardio": "1", "probability": "0.5", "risk_level": "high", "model_type": ""},
+        {"gender": 3},
     )
-    second = {"cardio": "1", "probability": "0.5", "risk_level": "high", "model_type": ""}, {"gender": 3}
     assert run_job("result_pages", predictions=log(first, second)) == [
-        ("p0", "Present", "0.13%", "Very High", "RF_É", "Female", "Yes", "No", None, "Above Normal", "7"),
+        (
+            "p0",
+            "Present",
+            "0.13%",
+            "Very High",
+            "RF_É",
+            "Female",
+            "Yes",
+            "No",
+            None,
+            "Above Normal",
+            "7",
+        ),
         ("p1", "Absent", None, "Other", None, "Male", None, None, None, None, None),
     ]
 
@@ -99,15 +127,20 @@ def test_each_level_has_its_reason_and_advice(run_job):
     assert reasons == (
         reason(45, "Normal", "and other factors, you have a low risk"),
         reason(40.5, "Unknown", "and other health indicators, you have a moderate risk"),
-        reason(0, "Hypertensive Crisis", "cholesterol level, and other risk factors, you have a high risk"),
+        reason(
+            0,
+            "Hypertensive Crisis",
+            "cholesterol level, and other risk factors, you have a high risk",
+        ),
     )
     assert advice == (
         "Consider the following actions: Continue maintaining a healthy lifestyle with regular "
         "exercise and a balanced diet.",
         "Consider the following actions: Schedule a check-up with your doctor, consider lifestyle "
         "modifications, and monitor your blood pressure regularly.",
-        "Consider the following actions: Consult with a healthcare professional as soon as possible, "
-        "follow a heart-healthy diet, exercise regularly, and consider medication if prescribed.",
+        "Consider the following actions: Consult with a healthcare professional as soon as "
+        "possible, follow a heart-healthy diet, exercise regularly, and consider medication if "
+        "prescribed.",
     )
 
 
@@ -116,7 +149,11 @@ def test_itemised_texts_list_only_what_applies(run_job):
     assert run_job("factor_explanation_text", predictions=EXPLAINED) == [
         ("p0", f"You have good habits, such as {habits}", 2),
         ("p1", "Based on your input data, including", 0),
-        ("p2", "Based on your input data, including alcohol consumption, lack of physical activity", 2),
+        (
+            "p2",
+            "Based on your input data, including alcohol consumption, lack of physical activity",
+            2,
+        ),
     ]
     assert run_job("factor_advice_text", predictions=EXPLAINED)[1:] == [
         ("p1", "Consider the following actions:"),
@@ -126,7 +163,13 @@ def test_itemised_texts_list_only_what_applies(run_job):
 
 USERS = [("ada", "Ada", "ada@example.org"), ("bo", "Bo", "bo@example.org")]
 LOG = [
-    ("b", "ada", '{"prediction":1,"cardio":1,"probability":0.75,"risk_level":"High"}', '{"bmi":25}', NOON),
+    (
+        "b",
+        "ada",
+        '{"prediction":1,"cardio":1,"probability":0.75,"risk_level":"High"}',
+        '{"bmi":25}',
+        NOON,
+    ),
     ("a", "ada", '{"prediction":"1","risk_level":"High"}', '{"ap_lo":80,"age_years":40}', NOON),
     ("c", "ada", '{"probability":0.25,"risk_level":"low"}', "{}", NOON.replace(hour=0)),
     ("d", "ada", "{cut off", '{"ap_hi":129,"bmi":24.9,"age_years":40.5}', None),
@@ -157,7 +200,9 @@ def test_reports_count_known_users_and_take_gaps_as_zero(run_job):
 
 
 def test_streams_band_ages_and_break_ties_by_the_smallest_id(run_job):
-    assert run_job("stream_user_profiles", predictions=LOG)[0] == ("ada", 4, 1, "a", NOON, "High", None)
+    assert run_job("stream_user_profiles", predictions=LOG)[0] == (
+        "ada", 4, 1, "a", NOON, "High", None
+    )
     rows = run_job("stream_prediction_statistics", predictions=LOG, app_users=USERS)
     ages = {row.item: row.n for row in rows if row.topic == "age"}
     assert ages == {"< 30": 2, "30-40": 1, "41-50": 1, "51-60": 0, "> 60": 0}
@@ -166,7 +211,8 @@ def test_streams_band_ages_and_break_ties_by_the_smallest_id(run_job):
 def test_a_lookup_ignores_case_but_not_spaces(run_job):
     call = {"called_at": NOON, "call_kind": "get_prediction"}
     calls = [call | {"call_id": n, "prediction_id": key} for n, key in enumerate(["E", "e ", None])]
-    assert [row[:3] for row in run_job("lookup_predictions", account_calls=calls * 2, predictions=LOG)] == [
+    answers = run_job("lookup_predictions", account_calls=calls * 2, predictions=LOG)
+    assert [row[:3] for row in answers] == [
         (0, True, "nobody"),
         (1, False, None),
         (2, False, None),

@@ -43,7 +43,9 @@ def test_a_score_on_a_threshold_is_positive_and_the_lowest_best_threshold_wins(r
     assert sweep["tied", 15] == pytest.approx((2, 2, 0, 0.5, 1, 2 / 3, False))
     assert sweep["tied", 60][:3] == (2, 1, 0) and sweep["tied", 65][:3] == (1, 0, 1)
     assert sweep["one class", 10] == (0, 0, 0, 0, 0, 0, True)
-    assert [key for key in sweep if sweep[key][-1]] == [("inverted", 10), ("one class", 10), ("tied", 20)]
+    assert [key for key in sweep if sweep[key][-1]] == [
+        ("inverted", 10), ("one class", 10), ("tied", 20)
+    ]
 
 
 def test_bands_include_their_lower_bound_and_may_be_empty(run_job):
@@ -133,7 +135,9 @@ def test_the_test_report_averages_over_all_nine_classes(run_job):
 def test_one_class_against_the_rest_with_ties_and_absent_classes(run_job):
     aucs = run_job("one_vs_rest_auc", image_logits=LOGITS)
     assert len(aucs) == 3 * 9
-    assert [row[2:] for row in aucs[:3]] == about((0, 3, 1, 5 / 6), (1, 1, 3, 5 / 6), (2, 0, 4, None))
+    assert [row[2:] for row in aucs[:3]] == about(
+        (0, 3, 1, 5 / 6), (1, 1, 3, 5 / 6), (2, 0, 4, None)
+    )
     curves = run_job("one_vs_rest_roc_curves", image_logits=LOGITS)
     points = {row[2:4]: row[4:] for row in curves if row.phase == "test"}
     assert [points[0, 50], points[0, 51], points[2, 1]] == about(

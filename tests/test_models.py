@@ -119,7 +119,8 @@ def test_every_split_is_that_of_a_greedy_search_given_all_earlier_trees(boosted,
 
     for features, thresholds in zip(boosted.split_features, boosted.thresholds):
         p = 1 / (1 + np.exp(-log_odds))
-        gradient, curvature, nodes = weights * (p - labels), weights * p * (1 - p), [np.arange(len(x))]
+        gradient, curvature = weights * (p - labels), weights * p * (1 - p)
+        nodes = [np.arange(len(x))]
         for rows, feature, threshold in zip(nodes, features, thresholds):
             choices = [np.ones(len(rows), bool), *(x[rows, own] <= edge for own, edge in cuts)]
             left = max(choices, key=lambda choice: gain(rows, choice))
@@ -188,7 +189,9 @@ def test_a_subsampled_tree_learns_from_its_share_of_the_rows(data):
 
 def test_deep_trees_grow_until_their_leaves_are_pure(spark):
     dice = np.random.default_rng(0)
-    noise = training_set(spark, dice.normal(size=(9_000, 4)), dice.integers(0, 2, 9_000), np.ones(9_000, int))
+    noise = training_set(
+        spark, dice.normal(size=(9_000, 4)), dice.integers(0, 2, 9_000), np.ones(9_000, int)
+    )
     deep = fit_on_all_rows(noise, "random_forest", n_trees=2, max_depth=30)
     assert min(tree.numNodes for tree in deep.model.trees) > 2 * 1_024
 
@@ -250,7 +253,7 @@ def test_a_forests_shapley_values_add_up_to_its_probability(
     parts = list(shapley.forest_leaves(spark, forest, folder.forest_path(forest.model.uid)))
     explained = shapley.with_contributions(forest.score(data.rows, "p"), parts)
     assert len(parts) == n_parts
-    for chance, base_value, values in explained.select("p", "base_value", "contributions").collect():
+    for *_, chance, values, base_value in explained.collect():
         assert base_value + sum(values) == pytest.approx(chance, abs=1e-9)
         assert values[-1] == pytest.approx(0, abs=1e-12)
 

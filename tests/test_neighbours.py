@@ -79,7 +79,9 @@ def test_only_seekers_get_neighbours_but_all_points_can_be_one(spark, difficult_
     rows = [(n, point, n % 40 == 7) for n, point in enumerate(difficult_points.tolist())]
     frame = spark.createDataFrame(rows, "id bigint, point array<double>, seeks boolean")
     found = sorted(neighbours.nearest_neighbours(frame, max_group=60).collect())
-    assert [row.distance for row in found] == pytest.approx(nearest(difficult_points)[7::40].ravel())
+    assert [row.distance for row in found] == pytest.approx(
+        nearest(difficult_points)[7::40].ravel()
+    )
 
 
 def test_slack_bounds_the_error_of_every_distance(spark, difficult_points):
@@ -129,7 +131,9 @@ def test_synthetic_patients_lie_between_near_neighbours(
     spark, sample_tables, minority, tmp_path, slack, true_share
 ):
     ids, measures, points = minority
-    rows = sorted(sampling.oversample_minority(spark, sample_tables, str(tmp_path), slack).collect())
+    rows = sorted(
+        sampling.oversample_minority(spark, sample_tables, str(tmp_path), slack).collect()
+    )
     distances, fifth, is_true = all_distances(points), nearest(points)[:, -1], []
     for row in rows:
         base, other = measures.loc[[row.base_id, row.neighbour_id]].to_numpy()

@@ -184,7 +184,9 @@ def test_elimination_drops_the_weakest_features_first(spark, sample_tables, tmp_
 
 def test_training_on_features_selected_by_importance(spark, tiny_tables, tmp_path):
     grids = {"logistic_regression": GRIDS["logistic_regression"]}
-    scored = training.select_then_train(spark, tiny_tables, str(tmp_path), "importance", grids=grids)
+    scored = training.select_then_train(
+        spark, tiny_tables, str(tmp_path), "importance", grids=grids
+    )
     selected = scored.first().selected_features
     assert len(selected) == 7 and load_model(spark, str(tmp_path)).feature_names == selected
     with pytest.raises(ValueError, match="not 'luck'"):
