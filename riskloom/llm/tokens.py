@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +22,9 @@ from riskloom.llm.words import in_slices, per_text
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded together, the more of its words are repeats that cost nothing.
-ENCODE_BYTES = 12 * 2**20
+ENCODE_BYTES = 3 * 2**20
 
+_MAX_REMEMBERED_BYTES = 8 * 2**20
 _BYTES_PER_CALL = 2**17
 _WORDS_PER_LINE = 256
 
@@ -50,21 +51,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each whole text's ids, without special tokens, as little-endian 32-bit numbers."""
-        # Spark runs a task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         if self.token_bytes is None:
-            return to_blobs(*_encode_each(tokenizer, texts))
-
+            return to_blobs(*_encode_each(self._memory.tokenizer, texts))
         data, offsets = from_blobs(texts, np.uint8)
         is_cut = _token_must_start(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_blobs(data, cuts).dictionary_encode()
-        per_word = self._encode_words(tokenizer, words.dictionary)
-        ids, bounds = from_blobs(per_word.take(words.indices), ID_TYPE)
+        ids, bounds = from_blobs(self._memory.ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return to_blobs(ids, bounds[np.searchsorted(cuts, offsets)])
 
     def count(self, text: Column | str = "text") -> Column:
@@ -75,12 +69,39 @@ class Encoder:
 
         return per_text(n_tokens, "bigint", text, ENCODE_BYTES)
 
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(self.definition, self.token_bytes)
+
+
+class _WordMemory:
+    """One task's tokenizer, with the ids of the first few megabytes of distinct words it meets."""
+
+    def __init__(self, definition: str, token_bytes: np.ndarray | None):
+        # Spark runs a task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.token_bytes = Tokenizer.from_str(definition), token_bytes
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words = self.ids = pa.array([], pa.binary())
+
+    def ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        asked_at = pc.index_in(self.words, distinct_words).fill_null(-1).to_numpy()
+        places = np.full(len(distinct_words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new_words = distinct_words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self.ids, self._encode(new_words)])
+        if self.words.nbytes < _MAX_REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
+        return ids.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
         """A call per word is slow, so words are strung into lines wherever that changes no id."""
         data, offsets = from_blobs(words, np.uint8)
         ends_line = ~_token_must_start(data)[offsets]
         ends_line[::_WORDS_PER_LINE] = True
-        ids, _ = _encode_each(tokenizer, to_blobs(data, offsets[ends_line]).cast(pa.string()))
+        ids, _ = _encode_each(self.tokenizer, to_blobs(data, offsets[ends_line]).cast(pa.string()))
         return to_blobs(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), offsets))
 
 
@@ -92,7 +113,9 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(
+            token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added
+        )
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
     if not treats_words_alone:

@@ -19,6 +19,7 @@ SLICE_BYTES = 2**19
 
 # Polynomial hashes have known collisions among very long strings.
 _LONG_WORD_BYTES = 128
+_WORDS_AT_ONCE = 2**15
 
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _IS_TERM_BYTE = bytes(byte > 127 or bytes([byte]).isalnum() or byte == 95 for byte in range(256))
@@ -64,7 +65,11 @@ class Words:
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash per word; ``fold_case`` reads A to Z as a to z."""
         data = np.frombuffer(self.data.tobytes().lower(), np.uint8) if fold_case else self.data
-        hashes = span_hashes(data, self.starts, self.ends)
+        hashes = np.empty(len(self), np.uint64)
+        for first in range(0, len(self), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            starts, ends, origin = self.starts[some], self.ends[some], self.starts[first]
+            hashes[some] = span_hashes(data[origin : ends[-1]], starts - origin, ends - origin)
         for word in np.flatnonzero(self.ends - self.starts >= _LONG_WORD_BYTES):
             digest = hashlib.blake2b(data[self.starts[word] : self.ends[word]], digest_size=8)
             hashes[word] = int.from_bytes(digest.digest())
