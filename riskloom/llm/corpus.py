@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.draws import draw
+from riskloom.functions.draws import uniform
 from riskloom.schemas import SEED
 from riskloom.sources.tables import table_path
 
@@ -49,6 +49,15 @@ def rows_named_in(docs: DataFrame, names: DataFrame, own_hash: Column) -> DataFr
     return single.join(wanted, "name", "left_semi").select("row.*")
 
 
+def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, drawn by the hash of a key.
+
+    The rows are thinned out first, or else every partition would send ``max_rows`` to one task.
+    """
+    lot = uniform(key, "bounded sample", SEED)
+    return rows.where(lot < 2 * max_rows / max(rows.count(), 1)).orderBy(lot).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The texts of at most ``max_rows`` labelled ids, drawn by hash, with all label columns.
 
@@ -57,8 +66,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     largest = (F.max(name).alias(name) for name in labels.columns if name != "doc_id")
     per_id = labels.dropna().groupBy("doc_id").agg(*largest)
     present = per_id.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(draw("doc_id", "labelled sample", SEED)).limit(max_rows)
-    return texts_of(docs).join(F.broadcast(drawn), "doc_id")
+    return texts_of(docs).join(F.broadcast(bounded_sample(present, "doc_id", max_rows)), "doc_id")
 
 
 def dealt(rows: DataFrame, group: str, n_tasks: int) -> GroupedData:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, changes, scaled, span_hashes
+from riskloom.llm.corpus import bounded_sample
 from riskloom.llm.identifiers import Span, find_identifiers
 from riskloom.llm.skip_chain import Field, Graph
 from riskloom.llm.words import DIGIT, UPPER, Words, in_slices, per_text, split_terms
@@ -119,7 +120,7 @@ def fit_tagger(
     """
     usable = annotated.where(F.length("text").between(1, max_training_chars))
     rows = usable.select("text", F.col("spans").cast(SPANS)).distinct()
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_training_rows).toArrow()
+    sample = bounded_sample(rows, F.struct("text", "spans"), max_training_rows).toArrow()
     texts = sample["text"].combine_chunks()
     spans = [[tuple(span.values()) for span in own or ()] for own in sample["spans"].to_pylist()]
     kinds = tuple(sorted({kind for own in spans for kind, _, _ in own}))
