@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import uniform
+from riskloom.operators.layout import sized
 from riskloom.schemas import SEED
+from riskloom.session import cut_lineage
 from riskloom.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,14 +41,22 @@ def text_hash(text: Column | str = "text") -> Column:
     return F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash")
 
 
-def rows_named_in(docs: DataFrame, names: DataFrame, own_hash: Column) -> DataFrame:
-    """One whole row for each ``doc_id`` and ``text_hash`` in ``names``; of several, the least."""
-    rows = docs.select(
-        F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), own_hash), F.struct("*")
-    )
-    single = rows.toDF("name", "row").groupBy("name").agg(F.min("row").alias("row"))
-    wanted = names.select(F.struct("doc_id", "text_hash").alias("name"))
-    return single.join(wanted, "name", "left_semi").select("row.*")
+def surviving_rows(docs: DataFrame, verdicts: DataFrame, own_hash: Column) -> DataFrame:
+    """The whole rows that ``verdicts`` keep: ``doc_id``, ``text_hash`` and ``kept`` for each row.
+
+    Of rows alike in id and text, the least stays. Only the exceptions are joined, so texts are
+    shuffled only if these are too many for a broadcast.
+    """
+    per_name = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("name"))
+    judged = per_name.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = cut_lineage(judged.where("NOT kept OR n_rows > 1"))
+    name = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), own_hash).alias("name")
+    rows = docs.select(name, F.struct("*").alias("row"))
+    survivors = rows.join(sized(exceptions, exceptions.count()), "name", "left_anti")
+    if n_repeated := exceptions.where("kept").count():
+        repeated = rows.join(sized(exceptions.where("kept"), n_repeated), "name", "left_semi")
+        survivors = survivors.union(repeated.groupBy("name").agg(F.min("row")))
+    return survivors.select("row.*")
 
 
 def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:
