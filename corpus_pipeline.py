@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import read_documents, read_training_labels, rows_named_in, text_hash
+from riskloom.llm.corpus import read_documents, read_training_labels, surviving_rows, text_hash
 from riskloom.llm.exact_dedup import exact_duplicate_groups, fold_ascii_case
 from riskloom.llm.jobs import SOURCE_WEIGHTS, TOXICITY_THRESHOLD, packing_report
 from riskloom.llm.mixing import plan_mix
@@ -31,14 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts keep one row, with the largest id. Null and empty texts are equal."""
-    kept = exact_duplicate_groups(docs).where("kept").select("doc_id", text_hash())
-    return rows_named_in(docs, kept, text_hash(fold_ascii_case(F.col("text"))))
+    verdicts = exact_duplicate_groups(docs).select("doc_id", text_hash(), "kept")
+    return surviving_rows(docs, verdicts, text_hash(fold_ascii_case(F.col("text"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of linked texts keep one row, with the least id. Texts without words are never linked."""
-    kept = near_duplicate_groups(docs).where("leads").select("doc_id", "text_hash")
-    return rows_named_in(docs, kept, text_hash())
+    verdicts = near_duplicate_groups(docs).selectExpr("doc_id", "text_hash", "leads AS kept")
+    return surviving_rows(docs, verdicts, text_hash())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
