@@ -27,6 +27,12 @@ class _Powers:
 _RISING, _FALLING = _Powers(_BASE), _Powers(pow(_BASE, -1, 2**64))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would keep the most each needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

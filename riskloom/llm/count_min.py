@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import changes, from_blobs, scaled, scrambled, to_blobs
+from riskloom.llm.arrays import changes, from_blobs, release_memory, scaled, scrambled, to_blobs
 from riskloom.llm.corpus import dealt, texts_of
 from riskloom.operators.layout import shuffle_width
 
@@ -64,6 +64,7 @@ class Blocks:
 
 
 def _in_order(block: pa.Table) -> pa.Table:
+    release_memory()
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 

@@ -13,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import changes, from_blobs, ranges, span_hashes, to_blobs
+from riskloom.llm.arrays import changes, from_blobs, ranges, release_memory, span_hashes, to_blobs
 
 SLICE_BYTES = 2**19
 
 # Polynomial hashes have known collisions among very long strings.
 _LONG_WORD_BYTES = 128
 _WORDS_AT_ONCE = 2**15
+_LARGE_BATCH_BYTES = 2**22
 
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _IS_TERM_BYTE = bytes(byte > 127 or bytes([byte]).isalnum() or byte == 95 for byte in range(256))
@@ -113,7 +114,9 @@ def in_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``max_bytes`` each, which bounds a task's working memory."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = [*np.flatnonzero(changes(ends // max_bytes)).tolist(), len(texts)]
-    return (slice(*pair) for pair in pairwise(cuts))
+    yield from (slice(*pair) for pair in pairwise(cuts))
+    if ends[-1:].sum() > _LARGE_BATCH_BYTES:
+        release_memory()
 
 
 def per_text(
