@@ -22,8 +22,8 @@ MAX_TRAINING_CHARS = 10_000
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_TEMPLATE_VALUES, _N_TEMPLATES = 1_024, 9
-_LEAST_CUE_COUNT = 5
+_TEMPLATE_VALUES, _N_TEMPLATES = 1_024, 11
+_LEAST_CUE_COUNT = 12
 _BATCH_BYTES = 2**15
 
 
@@ -32,7 +32,8 @@ def _graph(terms: Words, cues: np.ndarray) -> Graph:
     first, others = terms.classes()
     lengths = np.minimum(np.frexp(terms.ends - terms.starts)[1], 6)
     shapes = 1 + (np.frexp(first)[1] * 16 + others) * 8 + lengths
-    known = 1 + pc.index_in(terms.hashes(fold_case=True), pa.array(cues)).fill_null(-1).to_numpy()
+    hashes = terms.hashes(fold_case=True)
+    known = 1 + pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
     holders = terms.text_numbers()
     openers = np.flatnonzero(changes(holders))
 
@@ -48,9 +49,11 @@ def _graph(terms: Words, cues: np.ndarray) -> Graph:
 
     gap_starts = np.maximum(before(terms.ends), terms.offsets[holders])
     gaps = scaled(span_hashes(terms.data, gap_starts, terms.starts), _TEMPLATE_VALUES)
-    previous = before(known)
-    templates = [shapes, before(shapes), after(shapes), gaps, after(gaps)]
-    templates += [known, previous, before(previous), after(known)]
+    stutters = (hashes == before(hashes)) | (hashes == after(hashes))
+    templates = [shapes, before(shapes), after(shapes), gaps, after(gaps), stutters]
+    templates += [after(known), known]
+    for _ in range(3):
+        templates.append(before(templates[-1]))
     features = np.stack(templates) + _TEMPLATE_VALUES * np.arange(_N_TEMPLATES)[:, None]
 
     # Look-alikes hold a capital or a digit, and are equal but for case and up to four last digits.
@@ -142,14 +145,17 @@ def _labels(terms: Words, spans: Sequence[Sequence[Span]], kinds: Sequence[str])
 
 
 def _cues(labelled: Sequence[tuple[Words, np.ndarray]]) -> np.ndarray:
-    """The commonest words in and around entities."""
-    nearby = [np.empty(0, np.uint64)]
+    """The commonest of the words that stand in or next to an entity at least half the time."""
+    hashes, is_near = [np.empty(0, np.uint64)], [np.empty(0, bool)]
     for terms, labels in labelled:
-        is_near = sum(np.roll(labels, shift) for shift in (-2, -1, 0, 1)) > 0
-        nearby.append(terms.hashes(fold_case=True)[is_near])
-    words, counts = np.unique(np.concatenate(nearby), return_counts=True)
-    commonest = np.argsort(-counts, kind="stable")[: _TEMPLATE_VALUES - 1]
-    return words[commonest[counts[commonest] >= _LEAST_CUE_COUNT]]
+        hashes.append(terms.hashes(fold_case=True))
+        is_near.append(sum(np.roll(labels, shift) for shift in (-1, 0, 1, 2)) > 0)
+    words, numbers, totals = np.unique(
+        np.concatenate(hashes), return_inverse=True, return_counts=True
+    )
+    near = np.bincount(numbers, np.concatenate(is_near), len(words))
+    telling = np.flatnonzero((near >= _LEAST_CUE_COUNT) & (2 * near >= totals))
+    return words[telling[np.argsort(-near[telling], kind="stable")[: _TEMPLATE_VALUES - 1]]]
 
 
 def masked(text: Column | str, spans: Column | str) -> Column:
