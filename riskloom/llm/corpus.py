@@ -13,10 +13,19 @@ from riskloom.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 HELD_OUT_ONE_IN = 5
+ARROW_BATCH_BYTES = 6_000_000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    Also makes Arrow batches small, unless the session has chosen their size. A batch of texts is
+    held several times over outside the executor's heap, and by default it may reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
