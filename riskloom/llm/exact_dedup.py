@@ -36,7 +36,7 @@ MAX_DEPTH = 20
 _DIRECTORY = "directory.json"
 _ENTRIES = "key bigint, link int, text string, doc_ids array<bigint>, overflows int"
 _ROW_OVERHEAD_BYTES = 64
-_BITS_PER_SURVEY = 6
+_BITS_PER_COUNT = 6
 _PAGES_PER_BUCKET = 8
 
 
@@ -203,9 +203,9 @@ def _grow(directory: Directory, loads: DataFrame, page_bytes: int) -> None:
     """Split buckets until all fit. A key counts with one page at most, as the rest overflows."""
     load = F.sum(F.least("n_bytes", F.lit(page_bytes)))
     while True:
-        bits = min(directory.depth + _BITS_PER_SURVEY, MAX_DEPTH)
-        survey = dict(collect_small(loads.groupBy(_first_bits(bits)).agg(load), 2**bits))
-        all_fit = directory.split_overfull(survey, bits, _PAGES_PER_BUCKET * page_bytes)
+        bits = min(directory.depth + _BITS_PER_COUNT, MAX_DEPTH)
+        counted = dict(collect_small(loads.groupBy(_first_bits(bits)).agg(load), 2**bits))
+        all_fit = directory.split_overfull(counted, bits, _PAGES_PER_BUCKET * page_bytes)
         if all_fit or bits == MAX_DEPTH:
             return
 

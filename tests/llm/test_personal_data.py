@@ -127,6 +127,11 @@ def test_texts_are_masked_and_clean_ones_left_alone(spark, as_if_large, tagger):
     ]
 
 
+@pytest.mark.parametrize("texts", [[""], ["", "…", " "], ["7"], ["A"]])
+def test_a_batch_with_hardly_a_term_has_no_entities(tagger, texts):
+    assert list(tagger.entities(pa.array(texts))) == []
+
+
 def test_without_annotations_only_identifiers_are_found(spark):
     untrained = fit_tagger(small_frame(spark, [], f"text string, spans {SPANS}"))
     docs = documents(spark, [(1, "Dr. Qxzwvk at 10.0.0.1")])
