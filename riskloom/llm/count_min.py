@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import changes, from_blobs, release_memory, scaled, scrambled, to_blobs
+from riskloom.llm.copies import numbered_copies
 from riskloom.llm.corpus import dealt, texts_of
 from riskloom.operators.layout import shuffle_width
+from riskloom.session import cut_lineage
 
 BLOCK_BYTES = 4 * 2**20
 MAX_BLOCKS_PER_TASK = 64
@@ -32,6 +34,7 @@ DEPTH = 4
 COUNTERS_PER_KEY = 6
 
 _ROW_OVERHEAD_BYTES = 64
+_CROWD_SHARE_OF_BLOCK = 0.25
 
 Levels = Callable[[np.ndarray], np.ndarray]
 
@@ -40,17 +43,24 @@ class Blocks:
     """A corpus in numbered blocks of about equal size, each a table of ``doc_id`` and ``text``.
 
     A block's rows and their order follow from their content alone, so a place within a block means
-    the same in every pass and every retry. All passes of one query share a single shuffle.
+    the same in every pass and every retry. All passes of one query share a single shuffle. Rows
+    alike in id and text that would crowd their block are numbered, and spread by their numbers.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        texts = texts_of(docs)
-        (n_bytes,) = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()
+        texts = texts_of(docs).withColumn("name", F.xxhash64("doc_id", "text"))
+        load = F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)
+        is_crowd = (F.count("*") > 1) & (load > _CROWD_SHARE_OF_BLOCK * block_bytes)
+        loads = texts.groupBy("name").agg(load.alias("n_bytes"), is_crowd.alias("is_crowd"))
+        n_bytes, has_crowds = loads.agg(F.sum("n_bytes"), F.bool_or("is_crowd")).first()
         needed = (n_bytes or 1) / block_bytes
         self.n_tasks = max(shuffle_width(texts), math.ceil(needed / MAX_BLOCKS_PER_TASK))
         self.n_blocks = self.n_tasks * math.ceil(needed / self.n_tasks)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_blocks)).cast("int")
-        self._texts = dealt(texts.withColumn("block", block), "block", self.n_tasks)
+        if has_crowds:
+            crowds = cut_lineage(loads.where("is_crowd").select("name"))
+            texts = numbered_copies(texts, crowds).withColumn("name", F.xxhash64("name", "copy"))
+        block = F.pmod("name", F.lit(self.n_blocks)).cast("int").alias("block")
+        self._texts = dealt(texts.select("doc_id", "text", block), "block", self.n_tasks)
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return self._texts.applyInArrow(lambda block: work(_in_order(block)), schema)
