@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw
 from riskloom.llm.arrays import ranges, scrambled
+from riskloom.llm.copies import numbered_copies, unfolded
 from riskloom.llm.corpus import WORD
 from riskloom.operators.layout import sized
 from riskloom.operators.ordering import running_totals
@@ -38,6 +39,7 @@ _LEVELS_PER_STAGE = 6
 # The hypergeometric sampler takes fewer than a billion items.
 _MAX_BLOCKS = 900_000_000
 _NODE = "first_shard int, n_shards int, first_ranks array<bigint>, quotas array<bigint>"
+_COPY = ["unit", "copy"]
 
 Source = str | None
 
@@ -60,20 +62,21 @@ def source_targets(
 
 @dataclass(frozen=True)
 class Mix:
-    """A plan that holds no texts. Identical rows are one *unit*, and are drawn together.
+    """A plan that holds no texts. Rows alike in id, source and text are copies of one *unit*.
 
-    ``units`` has a row per unit, and ``draws`` one for each time that a unit is taken.
+    ``units`` has a row per copy, and ``draws`` one for each time that a copy is taken.
+    ``repeated`` lists the units with more than one copy.
     """
 
     units: DataFrame
+    repeated: DataFrame
     draws: DataFrame
     n_shards: int
 
     def usage(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
-        times = self.draws.groupBy("unit").agg(F.count("*").alias("times"))
-        rows = self.units.join(times, "unit", "left")
-        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        times = self.draws.groupBy(_COPY).agg(F.count("*").alias("times"))
+        return self.units.join(times, _COPY, "left").select(
             "unit.doc_id",
             "size",
             "source_size",
@@ -84,8 +87,9 @@ class Mix:
 
     def shards(self, docs: DataFrame) -> DataFrame:
         """The drawn rows of the planned ``docs``: a partition per shard, in shuffled order."""
-        rows = docs.select(_unit(), F.struct("*").alias("row")).join(self.draws, "unit")
-        laid_out = rows.repartitionById(self.n_shards, "shard").sortWithinPartitions("place")
+        rows = docs.select(_unit(), F.struct("*").alias("row"))
+        drawn = numbered_copies(rows, self.repeated).join(self.draws, _COPY)
+        laid_out = drawn.repartitionById(self.n_shards, "shard").sortWithinPartitions("place")
         return laid_out.select("row.*")
 
 
@@ -108,13 +112,14 @@ def plan_mix(
     Documents are taken whole, and a source meets its target to within half a document. No document
     is taken more than ``max_epochs`` times, or twice more often than another of its source. One
     without words, or of a source without weight, is never taken. Null is a source like any other.
-    The plan depends on the rows and the seed only, and is empty for an empty table.
+    Repeated rows are drawn one by one. The plan depends on the rows and the seed only, and is empty
+    for an empty table.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-    units = docs.select(_unit(), size).groupBy("unit", "size").agg(F.count("*").alias("copies"))
-    units = cut_lineage(units.withColumn("words", F.col("size") * F.col("copies")))
-    totals = collect_small(units.groupBy("unit.source").agg(F.sum("words")))
+    alike = docs.select(_unit(), size).groupBy("unit", "size")
+    counted = cut_lineage(alike.agg(F.count("*").alias("copies")))
+    totals = collect_small(counted.groupBy("unit.source").agg(F.expr("sum(size * copies)")))
     sizes = dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
     by_source = weights if isinstance(weights, Mapping) else dict(zip(sizes, cycle(weights)))
     targets = source_targets(sizes, by_source, share * sum(sizes.values()), max_epochs)
@@ -127,19 +132,20 @@ def plan_mix(
         (({"source": name}, no, sizes[name], targets[name]) for no, name in enumerate(sizes)),
         "origin struct<source: string>, source_no int, source_size bigint, target double",
     )
-    units = units.withColumn("origin", F.struct("unit.source"))
+    units = unfolded(counted, "unit").drop("copies").withColumn("origin", F.struct("unit.source"))
     units = units.join(sized(sources, len(sizes)), "origin").drop("origin")
 
-    wordy = units.where("words > 0").withColumn("turn", draw("unit", "mix order", seed))
-    stream = running_totals(wordy, ["turn", "unit"], ["words"], ["source_no"])
+    wordy = units.where("size > 0").withColumn("turn", draw(F.struct(_COPY), "mix order", seed))
+    stream = running_totals(wordy, ["turn", *_COPY], ["size"], ["source_no"])
     epochs = stream.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    middle = F.expr("epoch * source_size + running_words - words / 2")
+    middle = F.expr("epoch * source_size + running_size - size / 2")
     drawn = epochs.where(middle < F.col("target")).withColumn(
         "block", F.floor(middle / block_words)
     )
     placed = drawn.join(deal_blocks(spark, quotas, n_shards, seed), ["source_no", "block"])
     place = F.xxhash64("turn", "epoch").alias("place")
-    return Mix(units, placed.select("unit", "epoch", "shard", place), n_shards)
+    repeated = counted.where("copies > 1").select("unit")
+    return Mix(units, repeated, placed.select(*_COPY, "epoch", "shard", place), n_shards)
 
 
 class _Node(NamedTuple):
