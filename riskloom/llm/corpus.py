@@ -53,8 +53,8 @@ def text_hash(text: Column | str = "text") -> Column:
 def surviving_rows(docs: DataFrame, verdicts: DataFrame, own_hash: Column) -> DataFrame:
     """The whole rows that ``verdicts`` keep: ``doc_id``, ``text_hash`` and ``kept`` for each row.
 
-    Of rows alike in id and text, the least stays. Only the exceptions are joined, so texts are
-    shuffled only if these are too many for a broadcast.
+    Of rows alike in id and text, the least as JSON stays. Only the exceptions are joined, so texts
+    are shuffled only if these are too many for a broadcast.
     """
     per_name = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("name"))
     judged = per_name.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -64,7 +64,7 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame, own_hash: Column) -> Da
     survivors = rows.join(sized(exceptions, exceptions.count()), "name", "left_anti")
     if n_repeated := exceptions.where("kept").count():
         repeated = rows.join(sized(exceptions.where("kept"), n_repeated), "name", "left_semi")
-        survivors = survivors.union(repeated.groupBy("name").agg(F.min("row")))
+        survivors = survivors.union(repeated.groupBy("name").agg(F.min_by("row", F.to_json("row"))))
     return survivors.select("row.*")
 
 
