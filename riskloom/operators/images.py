@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.arrays import from_matrix
-from riskloom.functions.bitmaps import decode_bitmap, resize
+from riskloom.functions.bitmaps import decode_bitmap, pack_pixels, resize, unit_pixels
 from riskloom.operators.layout import join_lookup, spread
 from riskloom.operators.ordering import numbered
 from riskloom.operators.splitting import TRAIN, ordered_folds
@@ -122,20 +122,16 @@ def unit_values(pixels: Column | str) -> Column:
     return scale(pixels)
 
 
-def _unit_pixels(pixels: np.ndarray, side: int) -> np.ndarray:
-    return resize(pixels, side).astype(float).ravel() / 255
-
-
-def bitmap_features(files: DataFrame, side: int) -> DataFrame:
-    """``file_path`` and ``features``, the resized pixels from 0 to 1, of every readable bitmap."""
+def bitmap_pixels(files: DataFrame, side: int) -> DataFrame:
+    """``file_path`` and ``pixels``, packed for resizing to a side, of every readable bitmap."""
     described = _map_bitmaps(
-        files, lambda pixels: {"features": _unit_pixels(pixels, side)}, "features array<double>"
+        files, lambda pixels: {"pixels": pack_pixels(pixels, side)}, "pixels binary"
     )
     return described.where("problem IS NULL").drop("problem")
 
 
-def decoded_features(decoded: DataFrame, side: int) -> DataFrame:
-    """The same features from an ``image`` column of Spark's image source."""
+def decoded_pixels(decoded: DataFrame, side: int) -> DataFrame:
+    """The same from an ``image`` column of Spark's image source."""
 
     def as_rgb(image: pa.StructScalar) -> np.ndarray:
         height, width = image["height"].as_py(), image["width"].as_py()
@@ -143,8 +139,18 @@ def decoded_features(decoded: DataFrame, side: int) -> DataFrame:
         # Spark stores grey, or blue, green, red and perhaps opacity.
         return stored.transpose(2, 0, 1)[[0, 0, 0] if stored.shape[2] == 1 else [2, 1, 0]]
 
+    @F.arrow_udf("binary")
+    def pack(batch: pa.Array) -> pa.Array:
+        return pa.array([pack_pixels(as_rgb(image), side) for image in batch], pa.binary())
+
+    return decoded.select("file_path", pack("image").alias("pixels"))
+
+
+def decoded_features(decoded: DataFrame, side: int) -> DataFrame:
+    """``file_path`` and ``features``: the resized pixels from 0 to 1 that the classifier sees."""
+
     @F.arrow_udf("array<double>")
     def features(batch: pa.Array) -> pa.Array:
-        return from_matrix(np.array([_unit_pixels(as_rgb(image), side) for image in batch]))
+        return from_matrix(unit_pixels(batch.to_pylist(), side))
 
-    return decoded.select("file_path", features("image").alias("features"))
+    return decoded_pixels(decoded, side).select("file_path", features("pixels").alias("features"))

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import first_largest
+from riskloom.models.softmax import Softmax, fit_per_fold
 from riskloom.operators import images, multiclass, roc
-from riskloom.operators.small import collect_small, count_by, hold
+from riskloom.operators.small import collect_small, hold
 from riskloom.operators.splitting import TEST, TRAIN
-from riskloom.session import cut_lineage, in_parallel
+from riskloom.session import cut_lineage, stored
 from riskloom.sources.image_folders import list_image_files, read_decoded_images
 from riskloom.sources.runs import Run, read_latest
 from riskloom.sources.tables import read_table
@@ -95,7 +94,7 @@ def train_image_classifier(
     matrix and ROC curves.
     """
     files = images.in_class_folders(read_table(spark, tables_dir, "image_files"))
-    return _train(images.bitmap_features(files, side), side, output_dir)
+    return _train(images.bitmap_pixels(files, side), side, output_dir)
 
 
 def train_on_image_folders(
@@ -107,27 +106,26 @@ def train_on_image_folders(
 ) -> DataFrame:
     """Like :func:`train_image_classifier`, for real folders of JPEG, PNG or BMP files by class."""
     decoded = read_decoded_images(spark, train_dir, test_dir)
-    return _train(images.decoded_features(decoded, side), side, output_dir)
+    return _train(images.decoded_pixels(decoded, side), side, output_dir)
 
 
-def _train(resized: DataFrame, side: int, output_dir: str | None) -> DataFrame:
-    spark = resized.sparkSession
-    labelled = cut_lineage(images.in_class_folders(resized))
+def _train(packed: DataFrame, side: int, output_dir: str | None) -> DataFrame:
+    spark = packed.sparkSession
+    labelled = stored(images.in_class_folders(packed))
     classes = hold(images.class_list(labelled))
     names = [row.class_name for row in sorted(classes.collect(), key=lambda row: row.class_index)]
     indexed = images.with_class_and_fold(labelled, classes, N_FOLDS)
-    examples = cut_lineage(indexed.withColumnRenamed("class_index", "true_class").hint("rebalance"))
+    examples = stored(indexed.withColumnRenamed("class_index", "true_class"))
     training = examples.where(F.col("split") == TRAIN)
 
     with Run(spark, output_dir) as run:
         run.report(classes={name: index for index, name in enumerate(names)}, side=side)
-        models = _fit_per_fold(training)
-        best = _write_fold_results(run, training, models, len(names))
+        models = fit_per_fold(training, side, REGULARISATION)
+        best = _write_fold_results(run, training, models, side, len(names))
         run.report(best_fold=best.fold, val_accuracy=best.accuracy)
-        models[best.fold].save(run.path("model"))
 
-        model = LogisticRegressionModel.load(run.path("model"))
-        classified = _classify(examples.where(F.col("split") == TEST), model, len(names))
+        model = Softmax.from_table(run.write("model", models[best.fold].as_table(spark)))
+        classified = _classify(examples.where(F.col("split") == TEST), model, side, len(names))
         classified = run.write("test_predictions", classified.withColumn("fold", F.lit(best.fold)))
         write_test_evaluation(run, classified.where("true_class IS NOT NULL"), len(names))
     return classified.select(
@@ -140,37 +138,21 @@ def _train(resized: DataFrame, side: int, output_dir: str | None) -> DataFrame:
     )
 
 
-def _fit_per_fold(training: DataFrame) -> dict[int, LogisticRegressionModel]:
-    folds = list(count_by(training, "fold"))
-    if len(folds) < 2:
-        raise ValueError("Cross-validation needs a class with at least two readable images")
-
-    def fit_without(fold: int) -> LogisticRegressionModel:
-        estimator = LogisticRegression(
-            labelCol="true_class", family="multinomial", regParam=REGULARISATION, tol=1e-4
-        )
-        others = training.where(F.col("fold") != fold)
-        return estimator.fit(others.withColumn("features", array_to_vector("features")))
-
-    return dict(zip(folds, in_parallel(training.sparkSession, fit_without, folds)))
-
-
-def _classify(examples: DataFrame, model: LogisticRegressionModel, n_classes: int) -> DataFrame:
+def _classify(examples: DataFrame, model: Softmax, side: int, n_classes: int) -> DataFrame:
     # A model knows the classes only up to the last one that its folds contained.
-    unseen = F.array_repeat(F.lit(0.0), n_classes - model.numClasses)
-    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
-    return scored.select(
-        *examples.drop("features").columns,
-        F.concat(vector_to_array("probability"), unseen).alias("probabilities"),
+    unseen = F.array_repeat(F.lit(0.0), n_classes - len(model.intercepts))
+    return examples.select(
+        *examples.drop("pixels").columns,
+        F.concat(model.probabilities(side), unseen).alias("probabilities"),
     ).withColumn("predicted_class", first_largest("probabilities"))
 
 
 def _write_fold_results(
-    run: Run, training: DataFrame, models: Mapping[int, LogisticRegressionModel], n_classes: int
+    run: Run, training: DataFrame, models: Mapping[int, Softmax], side: int, n_classes: int
 ) -> Row:
     """Validate each fold's model; return the metrics of the most accurate, the first on ties."""
     validated = (
-        _classify(training.where(F.col("fold") == fold), model, n_classes)
+        _classify(training.where(F.col("fold") == fold), model, side, n_classes)
         for fold, model in models.items()
     )
     cells = hold(multiclass.confusion_cells(reduce(DataFrame.union, validated), ["fold"]))
