@@ -5,7 +5,7 @@ import pytest
 from riskloom.models import forests, large_forests, shapley, tree_nodes
 from riskloom.models.families import fit_on_all_rows
 from riskloom.models.store import ModelFolder
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import Fit, TrainingSet
 from riskloom.operators.patients import assembled
 from riskloom.operators.scaling import Scaler
 
@@ -79,3 +79,12 @@ def test_a_saved_deep_forest_scores_like_its_leaves(spark, deep, data, tmp_path,
         assert row.fitted == row.reloaded
         assert row.base_value + sum(row.contributions) == pytest.approx(row.fitted, abs=1e-9)
     assert np.mean([(row.fitted > 0.5) == row.cardio for row in explained]) > 0.9
+
+
+def test_depths_share_their_trees_and_a_left_out_fold_stays_out(data):
+    fits = [Fit({"n_trees": 3, "max_depth": depth}, without_fold=1) for depth in (1, 2)]
+    stumps, deeper = forests.fit_forests(data, fits)
+    assert stumps.branches is None and deeper.branches is None
+    for stump, tree in zip(stumps.trunks, deeper.trunks):
+        assert np.array_equal(stump["counts"], tree["counts"][:3])
+        assert tree["counts"][0].sum() == pytest.approx(N_ROWS / 2, rel=0.05)
