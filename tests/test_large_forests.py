@@ -88,3 +88,12 @@ def test_depths_share_their_trees_and_a_left_out_fold_stays_out(data):
     for stump, tree in zip(stumps.trunks, deeper.trunks):
         assert np.array_equal(stump["counts"], tree["counts"][:3])
         assert tree["counts"][0].sum() == pytest.approx(N_ROWS / 2, rel=0.05)
+
+
+def test_rows_in_open_nodes_are_counted_where_they_lie():
+    drawn = np.array([[3, 4, 5, 6], [7, 8, 9, 9], [0, 1, 1, 1], [1, 2, 3, 4]], np.uint8)
+    rules = tree_nodes.Rules(2, 1, max_depth=30, min_leaf_rows=1, positive_weight=1.0)
+    inside = tree_nodes.within(np.array([True, False, True]), np.arange(4), np.array([0, 1, 2, 2]))
+    (counts,) = rules.histogram(drawn, *inside, np.array([[0], [1]]))
+    assert np.argwhere(counts).tolist() == [[0, 0, 3], [1, 1, 9]]
+    assert counts[counts > 0].tolist() == [1, 7]
