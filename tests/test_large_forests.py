@@ -97,3 +97,31 @@ def test_rows_in_open_nodes_are_counted_where_they_lie():
     (counts,) = rules.histogram(drawn, *inside, np.array([[0], [1]]))
     assert np.argwhere(counts).tolist() == [[0, 0, 3], [1, 1, 9]]
     assert counts[counts > 0].tolist() == [1, 7]
+
+
+def test_folds_that_split_alike_count_each_drawn_row_once(monkeypatch):
+    dice, counted, histogram = np.random.default_rng(2), [], tree_nodes.Rules.histogram
+    rows = np.array([dice.integers(0, top, 900) for top in (32, 2, 3, 1)], np.uint8)
+    rows[2].sort()
+
+    def recording(rules, drawn, positions, *others):
+        counted.extend(positions.tolist())
+        return histogram(rules, drawn, positions, *others)
+
+    monkeypatch.setattr(tree_nodes.Rules, "histogram", recording)
+    rules, root = tree_nodes.Rules(1, 1, 5, 1, 1.0), tree_nodes.new_leaves(0, np.zeros((1, 2)))
+    folds, block = [0, 2, None], large_forests._Block(0, rows)
+    plans = [(large_forests.Seedling(rules, fold, 7), root, np.ones(1, bool)) for fold in folds]
+    found = dict(large_forests._histograms([block], dict(enumerate(plans))))
+    assert sorted(counted) == np.flatnonzero(block.drawn[-1]).tolist()
+    for tree, fold in enumerate(folds):
+        expected = np.bincount(rows[0] + 32 * rows[1], block.drawn[-1] * (rows[2] != fold), 64)
+        assert found[tree].ravel().tolist() == expected.tolist()
+
+
+def test_other_folds_and_fewer_tasks_change_no_tree(data, monkeypatch):
+    fits = [Fit({"n_trees": 2, "max_depth": 3}, fold) for fold in (1, 2, None)]
+    (alone,) = forests.fit_forests(data, fits[:1])
+    monkeypatch.setattr(large_forests, "full_waves", lambda data: 3)
+    together, *_ = forests.fit_forests(data, fits)
+    assert all(map(np.array_equal, alone.trunks, together.trunks))
