@@ -1,3 +1,6 @@
+from dataclasses import replace
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -64,3 +67,14 @@ def test_blocks_of_many_batches_give_the_same_trees_and_explanations(spark, monk
     assert np.array(bundled.leaf_values) == pytest.approx(np.array(plain.leaf_values))
     assert len(rows) == 2_500
     assert max(abs(row.base_value + sum(row.contributions) - row.output) for row in rows) < 1e-9
+
+
+def test_all_families_share_one_count_of_a_sets_values(spark, monkeypatch):
+    rows = spark.range(12_000).selectExpr("id", "array(double(id)) features", "int(id % 2) cardio")
+    data, counting = TrainingSet.of(rows, 1), Mock(wraps=binned_rows.running_totals)
+    monkeypatch.setattr(binned_rows, "running_totals", counting)
+    fit_on_all_rows(data, "random_forest", n_trees=1, max_depth=1)
+    fit_on_all_rows(data, "weighted_boosting", n_rounds=1, max_depth=1)
+    assert counting.call_count == 1
+    (edges,) = binned_rows.bin_edges(replace(data, rows=data.rows.where("id < 3")), 32)
+    assert edges.tolist() == [0, 1]
