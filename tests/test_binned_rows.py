@@ -5,10 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.models import binned_rows, shapley
+from riskloom.models import binned_rows, boosting, shapley
 from riskloom.models.binned_rows import Progress, Splits
 from riskloom.models.families import fit_on_all_rows
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import Fit, TrainingSet
 from tests.support import settings
 
 SIZES = [32, 2, 30, 3, 1, 17]
@@ -78,3 +78,20 @@ def test_all_families_share_one_count_of_a_sets_values(spark, monkeypatch):
     assert counting.call_count == 1
     (edges,) = binned_rows.bin_edges(replace(data, rows=data.rows.where("id < 3")), 32)
     assert edges.tolist() == [0, 1]
+
+
+def test_scans_shed_finished_models_and_trees_and_grow_the_same_ones(spark, monkeypatch):
+    columns = ("array(sin(id), cos(id * id)) AS features", "int(sin(id) > cos(7 * id)) AS cardio")
+    data = TrainingSet.of(spark.range(500).selectExpr("id", *columns), 2)
+    fits = [Fit({"n_rounds": 1, "max_depth": 2}), Fit({"n_rounds": 6, "max_depth": 1})]
+    expected = boosting.fit_boosted_trees(data, fits)
+    seen, scan = [], boosting.BinnedRows.histograms
+
+    def recording(rows, models):
+        seen.append([len(model.finished) for model in models])
+        return scan(rows, models)
+
+    monkeypatch.setattr(boosting.BinnedRows, "histograms", recording)
+    monkeypatch.setattr(boosting, "MAX_REPLAYED_TREES", 1)
+    assert boosting.fit_boosted_trees(data, fits) == expected
+    assert seen == [[0, 0], [0, 1], [0], [1], [0], [1]]
