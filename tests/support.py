@@ -133,3 +133,15 @@ def pair_auc(labels, scores) -> float:
 def about(*rows) -> list:
     """Rows to compare with, up to the rounding of doubles."""
     return [pytest.approx(row) for row in rows]
+
+
+def counting_reads(rows):
+    """The same rows, and an accumulator that counts each time one of them is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read

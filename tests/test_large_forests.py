@@ -125,3 +125,27 @@ def test_other_folds_and_fewer_tasks_change_no_tree(data, monkeypatch):
     monkeypatch.setattr(large_forests, "full_waves", lambda data: 3)
     together, *_ = forests.fit_forests(data, fits)
     assert all(map(np.array_equal, alone.trunks, together.trunks))
+
+
+def test_trunks_that_differ_elsewhere_count_the_rows_of_their_common_nodes_once(monkeypatch):
+    dice, counted, histogram = np.random.default_rng(4), [], tree_nodes.Rules.histogram
+    rows = np.array([dice.integers(0, top, 900) for top in (32, 2, 3, 1)], np.uint8)
+    rows[2].sort()
+
+    def recording(rules, drawn, positions, *others):
+        counted.extend(positions[rows[0, positions] <= 15].tolist())
+        return histogram(rules, drawn, positions, *others)
+
+    monkeypatch.setattr(tree_nodes.Rules, "histogram", recording)
+    rules, last_splits, plans = tree_nodes.Rules(1, 1, 5, 1, 1.0), {0: 20, 2: 25, None: 20}, []
+    for fold, last_bin in last_splits.items():
+        trunk = tree_nodes.new_leaves(2, np.ones((7, 2)))
+        trunk["feature"][:3], trunk["bin"][:3], trunk["level"][:3] = 0, (15, 7, last_bin), (0, 1, 1)
+        plans.append((large_forests.Seedling(rules, fold, 7), trunk, trunk["level"] == 2))
+    block = large_forests._Block(0, rows)
+    found = dict(large_forests._histograms([block], dict(enumerate(plans))))
+    assert sorted(counted) == np.flatnonzero(block.drawn[-1] * (rows[0] <= 15)).tolist()
+    for tree, (fold, last_bin) in enumerate(last_splits.items()):
+        cells = rows[0] + 32 * np.searchsorted([7, 15, last_bin], rows[0]) + 128 * rows[1]
+        expected = np.bincount(cells, block.drawn[-1] * (rows[2] != fold), 256)
+        assert found[tree].ravel().tolist() == expected.tolist()

@@ -7,7 +7,7 @@ import pytest
 from riskloom.operators import splitting
 from riskloom.plans import exploration, sampling
 from riskloom.sources.runs import read_latest
-from tests.support import assert_same_rows, read_rows, records
+from tests.support import assert_same_rows, counting_reads, read_rows, records
 
 
 def people(spark, class_sizes):
@@ -81,3 +81,10 @@ def test_the_sample_is_about_one_percent_of_unchanged_patients(spark, sample_tab
     sample = records(exploration.sample_patients(spark, sample_tables))
     assert abs(len(sample) - len(patients) / 100) <= 4 * math.sqrt(0.0099 * len(patients)) + 1
     assert_same_rows(sample, [patients[key] for key in {row["id"] for row in sample}], ["id"])
+
+
+def test_all_passes_that_find_the_cuts_share_one_read_of_the_rows(spark):
+    rows, n_read = counting_reads(spark.range(20_000).selectExpr("id", "int(id % 2) AS label"))
+    folded = splitting.shuffled_folds(rows, "label", 5)
+    assert n_read.value == 20_000
+    assert [row["count"] for row in folded.groupBy("fold").count().collect()] == [4_000] * 5
